@@ -14,9 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import streaming
 from .operators import cleaning, enrich
+from .operators import insights as ins
+from .operators import profile as prof
 from .operators import reports as rep
+from .operators import views
 from .operators import zones as zn
+from .plans import monthly, stages
+from .session import work_dir
 from .sources.trips import normalize_columns, read_raw_trips, read_trip_table
 from .sources.zones import read_zones as _read_zones
 
@@ -228,3 +234,177 @@ def passenger_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return zn.top_zone_series(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
+
+
+# --- derived figures ------------------------------------------------------------
+
+def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ins.payment_share(featured(spark, data_dir))
+
+
+def borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ins.borough_share(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
+
+
+def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ins.peak_periods(featured(spark, data_dir))
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ins.report_reconciliation(featured(spark, data_dir), zones(spark, data_dir))
+
+
+# --- profiling ------------------------------------------------------------------
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.file_inventory(spark, _dir(data_dir), RAW_PATTERN)
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {"trips": legacy_trips(spark, data_dir),
+              "trips_recent": read_trip_table(spark, f"{_dir(data_dir)}/{CURRENT_FILE}")}
+    z = zones(spark, data_dir)
+    if z is not None:
+        tables["zones"] = z
+    return prof.row_counts(tables)
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {"trips": legacy_trips(spark, data_dir).schema,
+              "trips_recent": read_trip_table(spark, f"{_dir(data_dir)}/{CURRENT_FILE}").schema}
+    z = zones(spark, data_dir)
+    if z is not None:
+        tables["zones"] = spark.read.parquet(f"{_dir(data_dir)}/{ZONES_FILE}").schema
+    return prof.schema_profile(spark, tables)
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.partition_profile(legacy_trips(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.null_counts(legacy_trips(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.null_profile(legacy_trips(spark, data_dir))
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.sample_rows(legacy_trips(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.preview(legacy_trips(spark, data_dir))
+
+
+def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.distinct_trips(raw_trips(spark, data_dir))
+
+
+def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.duplicate_rate(raw_trips(spark, data_dir))
+
+
+def duplicate_rate_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.duplicate_rate_sampled(raw_trips(spark, data_dir))
+
+
+def profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-table, per-column NULL profile; the other figures are logged."""
+    p = stages.profile_raw_trips(spark, _dir(data_dir), RAW_PATTERN,
+                                 f"{_dir(data_dir)}/{ZONES_FILE}")
+    stages.log_profile(p)
+    return p.nulls
+
+
+# --- stage jobs -----------------------------------------------------------------
+
+def clean_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table under a new work folder and return it as written."""
+    out = f"{work_dir(spark, 'clean_raw_trips')}/clean"
+    stages.clean_stage(spark, _dir(data_dir), RAW_PATTERN, out)
+    return spark.read.parquet(out)
+
+
+def build_featured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean and featured tables under a new work folder; return the featured one."""
+    root = work_dir(spark, "build_featured_trips")
+    stages.clean_stage(spark, _dir(data_dir), RAW_PATTERN, f"{root}/clean")
+    stages.features_stage(spark, f"{root}/clean", f"{root}/featured")
+    return spark.read.parquet(f"{root}/featured")
+
+
+def analyze_trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.analyze_trip_reports(featured(spark, data_dir), zones(spark, data_dir))
+
+
+def export_trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{work_dir(spark, 'export_trip_reports')}/reports"
+    return stages.export_trip_reports(featured(spark, data_dir), zones(spark, data_dir), out)
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_dir(spark, "run_all_stages")
+    return stages.run_all_stages(spark, _dir(data_dir), RAW_PATTERN,
+                                 f"{_dir(data_dir)}/{ZONES_FILE}", out)
+
+
+DEMO_SQL = """
+SELECT pickup_hour, COUNT(*) AS trip_count,
+       ROUND(SUM(total_amount), 2) AS total_revenue_usd,
+       ROUND(AVG(fare_amount), 2) AS avg_fare_usd
+FROM taxi_trips
+GROUP BY pickup_hour
+ORDER BY pickup_hour
+"""
+
+
+def sql_over_trip_views(spark: SparkSession, data_dir: str, query: str = DEMO_SQL) -> DataFrame:
+    """Register ``taxi_trips`` and ``taxi_zones`` and answer ``query`` over them."""
+    return views.sql_over_trip_views(spark, featured(spark, data_dir), zones(spark, data_dir),
+                                     query)
+
+
+def hourly_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demo's hourly query over a cached, narrow copy of the featured trips."""
+    return views.cached_hourly_brief(featured(spark, data_dir))
+
+
+# --- incremental jobs -----------------------------------------------------------
+
+STREAM_SOURCES = [(LEGACY_FILE, "legacy"), (CURRENT_FILE, "current")]
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_clean_trips")
+    streaming.stream_clean_trips(spark, _dir(data_dir), STREAM_SOURCES,
+                                 f"{root}/clean", f"{root}/checkpoint")
+    return streaming.read_clean_table(spark, f"{root}/clean")
+
+
+def stream_featured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_featured_trips")
+    streaming.stream_featured_trips(spark, _dir(data_dir), STREAM_SOURCES,
+                                    f"{root}/featured", f"{root}/checkpoint")
+    return streaming.read_featured_table(spark, f"{root}/featured")
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_hourly_demand")
+    streaming.stream_hourly_demand(spark, _dir(data_dir), STREAM_SOURCES,
+                                   f"{root}/hourly", f"{root}/checkpoint")
+    return streaming.read_report(spark, f"{root}/hourly", rep.HOURLY_ANALYSIS)
+
+
+def stream_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_overall_metrics")
+    streaming.stream_overall_metrics(spark, _dir(data_dir), STREAM_SOURCES,
+                                     f"{root}/overall", f"{root}/checkpoint")
+    return streaming.read_report(spark, f"{root}/overall", rep.OVERALL_METRICS)
+
+
+def upsert_monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the trip files in, one after the other, into a stored monthly report."""
+    files = [f"{_dir(data_dir)}/{LEGACY_FILE}", f"{_dir(data_dir)}/{CURRENT_FILE}"]
+    return monthly.upsert_monthly_analysis(spark, files, work_dir(spark, "upsert_monthly_analysis"))

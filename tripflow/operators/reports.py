@@ -247,23 +247,23 @@ def _set_id(keys: tuple[str, ...]) -> int:
     return sum(1 << (width - 1 - i) for i, k in enumerate(CUBE_KEYS) if k not in keys)
 
 
-def report_cube(featured: DataFrame, with_zones: bool = True) -> DataFrame:
-    """Totals of all report groups in one pass: ``set`` names the grouping set.
+def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Totals of many report groupings in one pass; ``set`` names the grouping set.
 
     Spark expands each trip once per grouping set inside the same codegen
-    stage and combines per task, so the shuffle carries a few hundred rows per
-    task whatever the input size. ``with_zones=False`` leaves out the
-    per-zone set when there is no zone lookup or no pickup location column.
+    stage and combines per task, so the shuffle carries at most a few hundred
+    rows per task whatever the input size. ``sets`` picks grouping sets from
+    :data:`CUBE_SETS` (all by default).
     """
-    sets = {name: keys for name, keys in CUBE_SETS.items() if with_zones or name != "zone"}
+    chosen = {name: CUBE_SETS[name] for name in (sets or CUBE_SETS)}
     if "PULocationID" not in featured.columns:
         featured = featured.withColumn("PULocationID", F.lit(None).cast("bigint"))
     gid = F.grouping_id(*[F.col(k) for k in CUBE_KEYS])
     label = None
-    for name, keys in sets.items():
+    for name, keys in chosen.items():
         cond = gid == _set_id(keys)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    grouped = featured.groupingSets([[F.col(k) for k in keys] for keys in sets.values()],
+    grouped = featured.groupingSets([[F.col(k) for k in keys] for keys in chosen.values()],
                                     *[F.col(k) for k in CUBE_KEYS])
     return grouped.agg(*partial_aggs(MEASURED), label.alias("set"))
 

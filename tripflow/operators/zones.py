@@ -113,14 +113,18 @@ def unmatched_pickup_trips(featured: DataFrame, zones: DataFrame) -> DataFrame:
     ).orderBy(F.col("pickup_location_id").asc_nulls_first())
 
 
-def top_zone_series(featured: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+def top_zone_series_from(totals: DataFrame, k: int = 10) -> DataFrame:
     """The chart series of the ``k`` busiest pickup zones: rank, id, name and pickups.
 
     The window runs over the ``k`` rows left after the top-k cut only.
     """
-    top = top_pickup_zones(featured, zones, k)
+    top = top_pickup_zones_from(totals, k)
     order = Window.orderBy(F.col("pickup_trip_count").desc(), F.col("location_id").asc())
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "location_id", "zone_name", "pickup_trip_count",
     ).orderBy("rank")
+
+
+def top_zone_series(featured: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    return top_zone_series_from(zone_totals(featured, zones, TOP_PICKUP_ZONES.sources), k)
