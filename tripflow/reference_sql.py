@@ -385,3 +385,65 @@ UNION ALL SELECT 'zones', count(*) FROM zones
 """
 
 READ_ZONES_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM zones"
+
+# Incremental jobs end with the same tables as their batch counterparts.
+STREAM_CLEAN_TRIPS_SQL = CLEAN_RAW_TRIPS_SQL
+STREAM_FEATURED_TRIPS_SQL = BUILD_FEATURED_TRIPS_SQL
+STREAM_HOURLY_DEMAND_SQL = HOURLY_ANALYSIS_SQL
+STREAM_OVERALL_METRICS_SQL = OVERALL_METRICS_SQL
+UPSERT_MONTHLY_ANALYSIS_SQL = MONTHLY_ANALYSIS_SQL
+REWRITE_FEATURED_MONTHS_SQL = BUILD_FEATURED_TRIPS_SQL
+
+_PERIODS = f"""
+SELECT 'hour' AS period, CAST(pickup_hour AS BIGINT) AS sort_key,
+       CAST(pickup_hour AS VARCHAR) AS period_value, count(*) AS trips,
+       {_total2('total_amount')} AS revenue
+FROM {_FEATURED} GROUP BY pickup_hour
+UNION ALL
+SELECT 'weekday', CAST(pickup_day_num AS BIGINT), any_value(pickup_day_of_week), count(*),
+       {_total2('total_amount')}
+FROM {_FEATURED} GROUP BY pickup_day_num
+UNION ALL
+SELECT 'month', CAST(pickup_year AS BIGINT) * 100 + pickup_month,
+       {_YEAR_MONTH}, count(*), {_total2('total_amount')}
+FROM {_FEATURED} GROUP BY pickup_year, pickup_month
+"""
+
+PEAK_PERIODS_SQL = f"""
+WITH p AS ({_PERIODS}),
+m AS (
+  SELECT period, sort_key, period_value, 'trips' AS measure, CAST(trips AS DOUBLE) AS value FROM p
+  UNION ALL
+  SELECT period, sort_key, period_value, 'revenue', revenue FROM p
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY period, measure ORDER BY value DESC NULLS LAST, sort_key) AS high,
+            row_number() OVER (PARTITION BY period, measure ORDER BY value ASC NULLS LAST, sort_key) AS low
+  FROM m
+),
+d AS (
+  SELECT period, measure, 'highest' AS direction, high AS rank, period_value, value FROM r WHERE high <= 3
+  UNION ALL
+  SELECT period, measure, 'lowest', low, period_value, value FROM r WHERE low <= 3
+)
+SELECT period, measure, direction, CAST(rank AS INTEGER) AS rank, period_value, value
+FROM d
+ORDER BY CASE period WHEN 'hour' THEN 0 WHEN 'weekday' THEN 1 ELSE 2 END, measure DESC, direction, rank
+"""
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT * FROM {_FEATURED}),
+o AS (SELECT count(*) AS n, sum({_d4('total_amount')}) AS s FROM t),
+g AS (
+  SELECT 1 AS pos, 'hourly_analysis' AS report, count(*) AS n, sum({_d4('total_amount')}) AS s FROM t
+  UNION ALL SELECT 2, 'daily_analysis', count(*), sum({_d4('total_amount')}) FROM t
+  UNION ALL SELECT 3, 'monthly_analysis', count(*), sum({_d4('total_amount')}) FROM t
+  UNION ALL SELECT 4, 'payment_analysis', count(*), sum({_d4('total_amount')}) FROM t
+  UNION ALL SELECT 5, 'passenger_analysis', count(*), sum({_d4('total_amount')}) FROM t
+  UNION ALL SELECT 6, 'borough_analysis', count(*), sum({_d4('t.total_amount')})
+            FROM t JOIN zones z ON t.PULocationID = z.LocationID
+)
+SELECT g.report, g.n AS group_trips, o.n AS overall_trips, o.n - g.n AS missing_trips,
+       round(g.s, 2)::DOUBLE AS group_revenue, round(o.s, 2)::DOUBLE AS overall_revenue
+FROM g, o ORDER BY g.pos
+"""
