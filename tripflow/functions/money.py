@@ -1,14 +1,24 @@
 """Exact sums, means and ratios with half-up rounding to two decimals.
 
 Summing doubles drifts: the same revenue added up per weekday and overall can
-differ by cents. Report measures are therefore taken to four decimals as
-``decimal(18,4)``, summed exactly as decimals, and only the final figure is
-rounded half away from zero to two decimals and returned as a double. NULL,
-NaN and values outside the decimal range are skipped by the sums and counts.
+differ by cents. Report measures are therefore taken to four decimals, held
+as whole numbers of 1/10000 units (``bigint``), summed exactly as integers,
+and only the final figure is rounded half away from zero to two decimals and
+returned as a double. NULL, NaN, infinities and values beyond
+``decimal(18,4)`` are skipped by the sums and counts.
+
+"Taken to four decimals" means half away from zero on the value's shortest
+decimal form, which is what Spark's double-to-decimal cast does; the cast
+builds a ``BigDecimal`` from text for every value. :func:`units` computes the
+same result with plain double arithmetic, which Spark compiles into the
+scan's generated code, and takes the cast only for the rare value that sits
+within a billionth of a unit of a rounding tie, where double arithmetic could
+land on the wrong side. The result is identical to the cast for every input;
+only the cost differs.
 
 Means and percentages are rounded with integer arithmetic on the exact
-numerator and denominator, so no intermediate decimal scale can shift a
-value that sits just below a half-cent boundary.
+numerator and denominator, so no intermediate scale can shift a value that
+sits just below a half-cent boundary.
 """
 
 from __future__ import annotations
@@ -18,21 +28,52 @@ from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(18,4)"
 WIDE_TYPE = "decimal(38,4)"
+UNITS_PER_DOLLAR = 10_000
 
+# Relative and absolute width of the band around a rounding tie where double
+# arithmetic is not trusted; far wider than the error of one multiplication.
+_TIE_BAND = 1e-9
+
+
+def _col(col: str | Column) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
-def exact(col: str | Column) -> Column:
-    """The value taken to four decimals; NULL for NULL, NaN, infinity or overflow."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(EXACT_TYPE)
 
+def _half_up_scaled(x: Column, scale: float) -> tuple[Column, Column]:
+    """``x * scale`` rounded half away from zero, and whether that is trustworthy."""
+    y = x * scale
+    a = F.abs(y)
+    frac = a - F.floor(a)
+    safe = (a < 1e15) & (F.abs(frac - 0.5) >= a * _TIE_BAND + _TIE_BAND)
+    return F.signum(y) * F.floor(a + 0.5), safe
 
-def round2(col: Column) -> Column:
+
+def round2(col: str | Column) -> Column:
     """Round half away from zero to two decimals on the value's shortest decimal form.
 
-    Spark's ``round`` on a double works on the decimal form of the value,
-    so 1.005 becomes 1.01.
+    1.005 becomes 1.01 (the double closest to 1.005 is a little below it, but
+    its shortest form is 1.005). This is Spark's own ``round``; it reads its
+    input once, so it stays small when Catalyst substitutes nested features
+    into a pushed-down filter.
     """
-    return F.round(col, 2)
+    return F.round(_col(col), 2)
+
+
+def units(col: str | Column) -> Column:
+    """The value taken to four decimals, as a bigint count of 1/10000 units.
+
+    NULL for NULL, NaN, infinity or a value outside ``decimal(18,4)``. Equal
+    to ``try_cast(x as decimal(18,4))`` scaled by 10000.
+    """
+    x = _col(col)
+    scaled, safe = _half_up_scaled(x, float(UNITS_PER_DOLLAR))
+    slow = (x.try_cast(EXACT_TYPE) * UNITS_PER_DOLLAR).cast("bigint")
+    return F.when(safe, scaled.cast("bigint")).otherwise(slow)
+
+
+def exact(col: str | Column) -> Column:
+    """The value taken to four decimals as ``decimal(18,4)`` (the slow, reference form)."""
+    return _col(col).try_cast(EXACT_TYPE)
 
 
 def ratio2(num: Column, den: Column, scale: int = 1) -> Column:
@@ -49,11 +90,11 @@ def ratio2(num: Column, den: Column, scale: int = 1) -> Column:
     return (sign * hundredths / 100.0).cast("double")
 
 
-def total2(exact_sum: Column) -> Column:
-    """An exact decimal sum rounded half away from zero to two decimals, as a double."""
-    return F.round(exact_sum, 2).cast("double")
+def total2(unit_sum: Column) -> Column:
+    """A sum of 1/10000 units as dollars rounded half away from zero, as a double."""
+    return ratio2(unit_sum, F.lit(UNITS_PER_DOLLAR))
 
 
-def mean2(exact_sum: Column, count: Column) -> Column:
-    """The exact mean ``sum / count`` rounded half away from zero; NULL for no values."""
-    return ratio2(exact_sum, count)
+def mean2(unit_sum: Column, count: Column) -> Column:
+    """The exact mean of values summed in 1/10000 units, rounded; NULL for no values."""
+    return ratio2(unit_sum, count * UNITS_PER_DOLLAR)

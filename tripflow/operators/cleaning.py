@@ -43,9 +43,8 @@ def clean_trips(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 
 
 def _with_speed(df: DataFrame) -> DataFrame:
-    return df.withColumn("trip_duration_min", feat.rounded_minutes()).withColumn(
-        "trip_speed_mph", feat.speed_mph()
-    )
+    from .enrich import with_speed
+    return with_speed(df)
 
 
 def rule_outcomes(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:

@@ -11,12 +11,7 @@ from ..functions.rules import DEFAULT, Thresholds
 
 
 def feature_columns() -> dict:
-    """The feature expressions over a clean trip, in output order.
-
-    ``trip_speed_mph`` uses the rounded ``trip_duration_min``, and the speed
-    rule tests the rounded speed: 1.7 miles in 61 seconds is 1.02 minutes and
-    exactly 100.0 mph.
-    """
+    """The calendar features of a clean trip, in output order."""
     return {
         "pickup_hour": feat.hour_of("pickup_datetime"),
         "dropoff_hour": feat.hour_of("dropoff_datetime"),
@@ -24,15 +19,26 @@ def feature_columns() -> dict:
         "pickup_day_num": feat.day_num("pickup_datetime"),
         "pickup_month": feat.month_of("pickup_datetime"),
         "pickup_year": feat.year_of("pickup_datetime"),
-        "trip_duration_min": feat.rounded_minutes("trip_duration_minutes"),
     }
 
 
+def with_speed(df: DataFrame) -> DataFrame:
+    """Append ``trip_duration_min`` and ``trip_speed_mph`` to rows with ``trip_duration_minutes``.
+
+    ``trip_speed_mph`` uses the rounded ``trip_duration_min``, and the speed
+    rule tests the rounded speed: 1.7 miles in 61 seconds is 1.02 minutes and
+    exactly 100.0 mph.
+    """
+    return (
+        df.withColumn("trip_duration_min", feat.rounded_minutes("trip_duration_minutes"))
+        .withColumn("trip_speed_mph", feat.speed_mph("trip_distance", "trip_duration_min"))
+    )
+
+
 def add_features(clean: DataFrame) -> DataFrame:
     """Append the ten feature columns to clean trips, without the speed filter."""
     return (
-        clean.withColumns(feature_columns())
-        .withColumn("trip_speed_mph", feat.speed_mph())
+        with_speed(clean.withColumns(feature_columns()))
         .withColumns({
             "tip_percentage": feat.tip_percentage(),
             "payment_type_name": feat.payment_name(),
@@ -47,12 +53,9 @@ def featured_trips(clean: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 
 def speed_check(clean: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Clean trips kept by the speed rule, with the columns that decide it."""
-    df = clean.select(
-        "pickup_datetime",
-        "trip_distance",
-        feat.rounded_minutes("trip_duration_minutes").alias("trip_duration_min"),
-    ).withColumn("trip_speed_mph", feat.speed_mph())
-    return df.where(rules.valid_speed(t))
+    df = with_speed(clean.select("pickup_datetime", "trip_distance", "trip_duration_minutes"))
+    return df.select("pickup_datetime", "trip_distance", "trip_duration_min",
+                     "trip_speed_mph").where(rules.valid_speed(t))
 
 
 def year_months(featured: DataFrame) -> DataFrame:

@@ -141,10 +141,10 @@ def report_reconciliation(featured: DataFrame, zones: DataFrame | None) -> DataF
     # window keeps the plan free of cross joins.
     marked = rows.select("report", "group_n", "group_s",
                          F.lit(None).cast("bigint").alias("overall_n"),
-                         F.lit(None).cast("decimal(28,4)").alias("overall_s")).unionByName(
+                         F.lit(None).cast("bigint").alias("overall_s")).unionByName(
         overall.select(F.lit(None).cast("string").alias("report"),
                        F.lit(None).cast("bigint").alias("group_n"),
-                       F.lit(None).cast("decimal(28,4)").alias("group_s"),
+                       F.lit(None).cast("bigint").alias("group_s"),
                        "overall_n", "overall_s"))
     spread = marked.select(
         "report", "group_n", "group_s",

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
-from ..functions.money import exact, mean2, total2
+from ..functions.money import mean2, total2, units
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,21 @@ MEASURED = ["total_amount", "fare_amount", "trip_distance", "trip_duration_min",
             "tip_amount", "tip_percentage"]
 
 
+def with_units(df: DataFrame, keys: list[str], sources: list[str]) -> DataFrame:
+    """The group keys and, per measured column ``x``, ``u_x``: its value in 1/10000 units."""
+    return df.select(*[F.col(k) for k in keys], *[units(s).alias(f"u_{s}") for s in sources])
+
+
 def partial_aggs(sources: list[str]) -> list[Column]:
-    """Exact, re-addable totals: ``n`` and ``s_x``/``c_x`` for each measured column."""
+    """Exact, re-addable totals over :func:`with_units` columns.
+
+    ``n`` counts rows; ``s_x`` sums the 1/10000 units of ``x`` and ``c_x``
+    counts its non-NULL values.
+    """
     aggs = [F.count(F.lit(1)).alias("n")]
     for s in sources:
-        aggs.append(F.sum(exact(s)).alias(f"s_{s}"))
-        aggs.append(F.count(exact(s)).alias(f"c_{s}"))
+        aggs.append(F.sum(f"u_{s}").alias(f"s_{s}"))
+        aggs.append(F.count(f"u_{s}").alias(f"c_{s}"))
     return aggs
 
 
@@ -159,9 +168,11 @@ def merge_aggs(sources: list[str]) -> list[Column]:
 
 
 def partials(df: DataFrame, keys: list[str] | tuple[str, ...], sources: list[str]) -> DataFrame:
+    """Exact totals per group of ``keys`` (one row overall when there are no keys)."""
+    prepared = with_units(df, list(keys), sources)
     if keys:
-        return df.groupBy(*keys).agg(*partial_aggs(sources))
-    return df.agg(*partial_aggs(sources))
+        return prepared.groupBy(*keys).agg(*partial_aggs(sources))
+    return prepared.agg(*partial_aggs(sources))
 
 
 def measure_column(m: Measure) -> Column:
@@ -263,7 +274,8 @@ def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None =
     for name, keys in chosen.items():
         cond = gid == _set_id(keys)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    grouped = featured.groupingSets([[F.col(k) for k in keys] for keys in chosen.values()],
+    prepared = with_units(featured, CUBE_KEYS, MEASURED)
+    grouped = prepared.groupingSets([[F.col(k) for k in keys] for keys in chosen.values()],
                                     *[F.col(k) for k in CUBE_KEYS])
     return grouped.agg(*partial_aggs(MEASURED), label.alias("set"))
 

@@ -18,6 +18,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import total2
 from .reports import (BOROUGH_ANALYSIS, MEASURED, TOP_PICKUP_ZONES, Report, finish,
                       merge_aggs, partials)
 
@@ -109,7 +110,7 @@ def unmatched_pickup_trips(featured: DataFrame, zones: DataFrame) -> DataFrame:
     return unmatched.select(
         F.col("PULocationID").alias("pickup_location_id"),
         F.col("n").alias("trip_count"),
-        F.round(F.col("s_total_amount"), 2).cast("double").alias("total_revenue_usd"),
+        total2(F.col("s_total_amount")).alias("total_revenue_usd"),
     ).orderBy(F.col("pickup_location_id").asc_nulls_first())
 
 

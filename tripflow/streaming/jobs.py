@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import cleaning, enrich
-from ..operators.reports import HOURLY_ANALYSIS, OVERALL_METRICS, Report, finish, partial_aggs
+from ..operators.reports import (HOURLY_ANALYSIS, OVERALL_METRICS, Report, finish, partial_aggs,
+                                 with_units)
 from ..schema import CLEAN_TRIP_SCHEMA, FEATURED_TRIP_SCHEMA, TRIP_LAYOUTS
 from ..sources.trips import to_raw_layout
 
@@ -93,8 +94,8 @@ def _running_report(spark: SparkSession, folder: str, sources: Sequence[tuple[st
                     report: Report, result_path: str, checkpoint: str, once: bool) -> StreamingQuery:
     featured = enrich.featured_trips(cleaning.clean_trips(raw_trip_stream(spark, folder, sources)))
     keys = list(report.keys)
-    grouped = featured.groupBy(*keys) if keys else featured.groupBy()
-    totals = grouped.agg(*partial_aggs(report.sources))
+    totals = with_units(featured, keys, report.sources).groupBy(*keys).agg(
+        *partial_aggs(report.sources))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch, report, ordered=False).coalesce(1).write.mode("overwrite").parquet(result_path)
