@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.money import ratio2, total2
 from .reports import (DAILY_ANALYSIS, HOURLY_ANALYSIS, MONTHLY_ANALYSIS, from_cube, partials,
                       report_cube)
+from ..session import materialize
 from .zones import bounded_broadcast
 
 
@@ -60,7 +61,7 @@ def peak_periods(featured: DataFrame, k: int = 3) -> DataFrame:
     Values are the figures of the hourly, daily and monthly reports (revenue
     as rounded there); ties go to the period's own order.
     """
-    cube = report_cube(featured, PERIOD_SETS)
+    cube = materialize(report_cube(featured, PERIOD_SETS))
     hourly = from_cube(cube, HOURLY_ANALYSIS, ordered=False).select(
         F.lit("hour").alias("period"), F.col("pickup_hour").cast("bigint").alias("sort_key"),
         F.col("pickup_hour").cast("string").alias("period_value"),
@@ -121,7 +122,7 @@ def report_reconciliation(featured: DataFrame, zones: DataFrame | None) -> DataF
     trips has ``missing_trips`` 0 and the same revenue to the cent; the
     borough report falls short by the trips with no matching zone.
     """
-    cube = report_cube(featured)
+    cube = materialize(report_cube(featured))
     per_set = cube.groupBy("set").agg(
         F.sum("n").alias("group_n"), F.sum("s_total_amount").alias("group_s"))
     names = F.create_map(*[x for report, s in RECONCILED for x in (F.lit(s), F.lit(report))])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans.stages import materialize
+from ..session import materialize
 from .reports import HOURLY_BRIEF, run_report
 
 TRIPS_VIEW = "taxi_trips"

@@ -24,7 +24,7 @@ from ..operators import profile as prof
 from ..operators.reports import ALL_REPORTS, TRIP_REPORTS, from_cube, report_cube
 from ..operators.zones import (borough_analysis_from, top_pickup_zones_from, top_zone_series_from,
                                zone_totals)
-from ..session import checkpoint_root
+from ..session import materialize
 from ..sources.sinks import write_report_csv, write_table, written_count
 from ..sources.trips import file_paths, group_by_schema, read_layouts
 from ..sources.zones import read_zones
@@ -32,12 +32,6 @@ from ..sources.zones import read_zones
 log = logging.getLogger(__name__)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder (lineage cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # --- profile -------------------------------------------------------------------
 
 @dataclass
@@ -180,19 +174,33 @@ def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
                    for name, df in reports.items()])
 
 
+def report_lines(reports: dict[str, DataFrame]) -> DataFrame:
+    """Every row of every report as ``report, line`` (the row as JSON), in report order."""
+    return _union([df.select(F.lit(name).alias("report"),
+                             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("line"))
+                   for name, df in reports.items()])
+
+
 def analyze_trip_reports(featured: DataFrame, zones: DataFrame | None, top_k: int = 15,
                          log_rows: bool = True) -> DataFrame:
-    """Compute the eight reports from one scan of ``featured``; log them; count their rows."""
+    """Compute the eight reports from one scan of ``featured``; log them; count their rows.
+
+    The reports are small aggregates (a row per hour, weekday, month, payment
+    type, passenger count, borough, and the top zones), so logging them reads
+    a few hundred rows in one job over the checkpointed totals.
+    """
     with_locations = _has_locations(featured)
     sets = None if (zones is not None and with_locations) else [
         "overall", "hour", "weekday", "month", "payment", "passengers"]
     cube = materialize(report_cube(featured, sets))
     reports = build_reports(cube, zones, top_k, with_locations)
-    if log_rows:
-        for name, df in reports.items():
-            for row in df.collect():
-                log.info("%s: %s", name, row.asDict())
-    return report_rows(reports)
+    if not log_rows:
+        return report_rows(reports)
+    counts = dict.fromkeys(reports, 0)
+    for row in report_lines(reports).collect():
+        counts[row.report] += 1
+        log.info("%s: %s", row.report, row.line)
+    return featured.sparkSession.createDataFrame(list(counts.items()), "report string, rows bigint")
 
 
 def chart_series(reports: dict[str, DataFrame], zone_totals_df: DataFrame | None) -> dict:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tripflow",
@@ -59,3 +59,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for aggregates that feed several outputs: each output reads the
+    checkpoint instead of scanning the trips again, and the lineage is cut, so
+    a lost executor does not recompute the scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
