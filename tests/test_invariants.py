@@ -36,7 +36,8 @@ def test_revenue_is_exact_across_groupings(spark, sf001):
     featured = catalog.featured(spark, sf001)
     total = Decimal(str(rep.overall_metrics(featured).first().total_revenue_usd))
     per_hour = rep.partials(featured, ["pickup_hour"], ["total_amount"]).collect()
-    assert round(sum(r.s_total_amount for r in per_hour), 2) == total
+    units = sum(r.s_total_amount for r in per_hour)
+    assert (Decimal(units) / 10000).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP") == total
 
 
 def test_same_result_after_repartition(spark, sf001):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, enrich
 from ..operators.reports import MONTHLY_ANALYSIS, finish, merge_aggs, partials
 from ..schema import FEATURED_COLUMNS, FEATURED_TRIP_SCHEMA
-from ..sources.trips import read_layouts, group_by_schema
+from ..sources.trips import group_by_schema, read_layouts
 
 log = logging.getLogger(__name__)
 

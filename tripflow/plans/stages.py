@@ -26,7 +26,7 @@ from ..operators.zones import (borough_analysis_from, top_pickup_zones_from, top
                                zone_totals)
 from ..session import materialize
 from ..sources.sinks import write_report_csv, write_table, written_count
-from ..sources.trips import file_paths, group_by_schema, read_layouts
+from ..sources.trips import layout_groups, read_layouts
 from ..sources.zones import read_zones
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,7 @@ def profile_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parque
     layout. The duplicate rate is exact unless ``sample_fraction`` asks for the
     cheaper sampled estimate.
     """
-    paths = file_paths(spark, folder, pattern)
-    groups = group_by_schema(spark, paths)
+    groups = layout_groups(spark, folder, pattern)
     nulls, counts, schemas = [], [], {}
     for schema, group_paths in groups:
         df = spark.read.schema(schema).parquet(*group_paths)
@@ -134,7 +133,7 @@ def log_profile(p: Profile) -> int:
 def clean_stage(spark: SparkSession, folder: str, pattern: str, out_path: str,
                 files: int | None = None) -> int:
     """Validate all raw trips and replace the clean table; returns the rows written."""
-    raw = read_layouts(spark, group_by_schema(spark, file_paths(spark, folder, pattern)))
+    raw = read_layouts(spark, layout_groups(spark, folder, pattern))
     write_table(cleaning.clean_trips(raw), out_path, files)
     rows = written_count(spark, out_path)
     log.info("clean trips written to %s: %d rows", out_path, rows)

@@ -35,19 +35,19 @@ def _strip_scheme(path: str) -> str:
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """The files directly inside ``folder`` whose name matches ``pattern``.
 
-    Returns ``path, name, length`` without reading any file content: the
+    Returns ``path, name, length, modified`` without reading any file content: the
     listing runs through Spark's ``binaryFile`` source with the content column
     pruned. Files in subfolders are skipped. A missing or empty folder gives
     no rows.
     """
-    schema = "path string, name string, length bigint"
+    schema = "path string, name string, length bigint, modified timestamp"
     try:
         listed = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true")
             .load(folder)
-            .select("path", "length")
+            .select("path", "length", F.col("modificationTime").alias("modified"))
         )
     except Exception as err:  # a folder that does not exist lists nothing
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -60,13 +60,24 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") ->
         "path",
         F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
         F.col("length"),
+        F.col("modified"),
     )
 
 
+# Footer schemas already read, by (path, size, modification time): a file that
+# has not changed keeps its schema, so a second job over the same feed in one
+# session reads no footer again.
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str) -> list[tuple]:
+    rows = list_files(spark, folder, pattern).collect()
+    return sorted((r.path, r.length, r.modified) for r in rows)
+
+
 def file_paths(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
     """Paths of the matching files, sorted. Only file metadata reaches the driver."""
-    rows = list_files(spark, folder, pattern).select("path").collect()
-    return sorted(r.path for r in rows)
+    return [path for path, _, _ in _listing(spark, folder, pattern)]
 
 
 def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
@@ -135,6 +146,26 @@ def read_layouts(spark: SparkSession, groups: Iterable[tuple[T.StructType | None
     return out
 
 
+def layout_groups(spark: SparkSession, folder: str,
+                  pattern: str = "*.parquet") -> list[tuple[T.StructType, list[str]]]:
+    """The matching files of ``folder`` grouped by footer schema.
+
+    Schemas of files unchanged since an earlier call in this process are not
+    read again.
+    """
+    listing = _listing(spark, folder, pattern)
+    unknown = [entry for entry in listing if entry not in _SCHEMAS]
+    by_path = {entry[0]: entry for entry in unknown}
+    for schema, paths in group_by_schema(spark, list(by_path)):
+        for path in paths:
+            _SCHEMAS[by_path[path]] = schema
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for entry in listing:
+        schema = _SCHEMAS[entry]
+        groups.setdefault(schema.json(), (schema, []))[1].append(entry[0])
+    return list(groups.values())
+
+
 def read_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Every raw trip file in ``folder`` as one table in the unified raw layout.
 
@@ -142,8 +173,8 @@ def read_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     deduplicated. Files whose name does not match ``pattern`` (by default,
     does not end in ``.parquet``) are ignored.
     """
-    paths = file_paths(spark, folder, pattern)
-    groups = group_by_schema(spark, paths)
+    groups = layout_groups(spark, folder, pattern)
+    paths = [p for _, ps in groups for p in ps]
     log.info("raw trips: %d files in %d layouts under %s", len(paths), len(groups), folder)
     return read_layouts(spark, groups)
 
