@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .operators import cleaning, enrich
+from .operators import cleaning, demand, enrich
 from .operators import insights as ins
 from .operators import profile as prof
 from .operators import reports as rep
@@ -408,3 +408,21 @@ def upsert_monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the trip files in, one after the other, into a stored monthly report."""
     files = [f"{_dir(data_dir)}/{LEGACY_FILE}", f"{_dir(data_dir)}/{CURRENT_FILE}"]
     return monthly.upsert_monthly_analysis(spark, files, work_dir(spark, "upsert_monthly_analysis"))
+
+
+# --- further demand breakdowns --------------------------------------------------
+
+def borough_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.borough_hourly_demand(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.borough_flows(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
+
+
+def service_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.service_zone_summary(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
+
+
+def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.weekday_hour_demand(featured(spark, data_dir))

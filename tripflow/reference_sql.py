@@ -447,3 +447,37 @@ SELECT g.report, g.n AS group_trips, o.n AS overall_trips, o.n - g.n AS missing_
        round(g.s, 2)::DOUBLE AS group_revenue, round(o.s, 2)::DOUBLE AS overall_revenue
 FROM g, o ORDER BY g.pos
 """
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+SELECT z.Borough AS borough, t.pickup_hour, count(*) AS trip_count,
+       {_total2('t.total_amount')} AS total_revenue_usd, {_mean2('t.fare_amount')} AS avg_fare_usd
+FROM {_ZONED}
+GROUP BY z.Borough, t.pickup_hour
+ORDER BY borough NULLS FIRST, t.pickup_hour
+"""
+
+BOROUGH_FLOWS_SQL = f"""
+SELECT z.Borough AS pickup_borough, d.Borough AS dropoff_borough, count(*) AS trip_count,
+       {_total2('t.total_amount')} AS total_revenue_usd, {_mean2('t.fare_amount')} AS avg_fare_usd,
+       {_mean2('t.trip_distance')} AS avg_distance_miles
+FROM {_ZONED} JOIN zones d ON t.DOLocationID = d.LocationID
+GROUP BY z.Borough, d.Borough
+ORDER BY trip_count DESC, pickup_borough NULLS FIRST, dropoff_borough NULLS FIRST
+"""
+
+SERVICE_ZONE_SUMMARY_SQL = f"""
+SELECT z.service_zone, count(*) AS trip_count, {_total2('t.total_amount')} AS total_revenue_usd,
+       {_mean2('t.fare_amount')} AS avg_fare_usd, {_mean2('t.trip_distance')} AS avg_distance_miles,
+       {_mean2('t.tip_percentage')} AS avg_tip_percentage
+FROM {_ZONED}
+GROUP BY z.service_zone
+ORDER BY trip_count DESC, z.service_zone NULLS FIRST
+"""
+
+WEEKDAY_HOUR_DEMAND_SQL = f"""
+SELECT pickup_day_num, pickup_hour, any_value(pickup_day_of_week) AS pickup_day_of_week,
+       count(*) AS trip_count, {_total2('total_amount')} AS total_revenue_usd
+FROM {_FEATURED}
+GROUP BY pickup_day_num, pickup_hour
+ORDER BY pickup_day_num, pickup_hour
+"""
