@@ -44,3 +44,34 @@ def test_matches_reference_sql(spark, sf001, duck001, fn, const):
     assert [c[0] for c in cur.description] == df.columns
     problems = diff(df.collect(), cur.fetchall(), _ordered(sql))
     assert not problems, "\n".join(problems)
+
+
+# Jobs checked again on the small tables with NULLs, repeated rows and repeated keys.
+ODD_CASES = [c for c in CASES if c[0] in {
+    "read_raw_trips_job", "clean_raw_trips", "build_featured_trips", "trip_rule_outcomes",
+    "rule_failure_counts", "overall_metrics", "monthly_analysis", "payment_analysis",
+    "top_pickup_zones", "borough_analysis", "unmatched_pickup_trips", "duplicate_rate",
+    "null_counts", "null_profile", "report_reconciliation", "peak_periods", "borough_flows",
+    "stream_hourly_demand", "upsert_monthly_analysis",
+}]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    folder = data_root / "odd"
+    if not (folder / "trips.parquet").exists():
+        pytest.skip("no odd tables next to the scale folders")
+    return str(folder)
+
+
+@pytest.mark.parametrize("fn,const", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, fn, const):
+    from conftest import duck
+
+    con = duck(odd_dir)
+    sql = getattr(reference_sql, const)
+    df = getattr(catalog, fn)(spark, odd_dir)
+    cur = con.execute(sql)
+    assert [c[0] for c in cur.description] == df.columns
+    problems = diff(df.collect(), cur.fetchall(), _ordered(sql))
+    assert not problems, "\n".join(problems)

@@ -118,3 +118,22 @@ def test_run_stops_at_first_failure(spark, scratch):
         fh.write(b"this is not parquet")  # a deliberately corrupted file, made up for the test
     out = stages.run_all_stages(spark, f"{scratch}/raw", "*.parquet", None, f"{scratch}/out")
     assert out.collect() == []
+
+
+def test_stage_rerun_replaces_its_output(spark, sf0001, scratch):
+    out = f"{scratch}/clean"
+    first = stages.clean_stage(spark, sf0001, "trips*.parquet", out)
+    again = stages.clean_stage(spark, sf0001, "trips*.parquet", out)
+    assert first == again == spark.read.parquet(out).count()
+    featured = stages.features_stage(spark, out, f"{scratch}/featured")
+    assert featured == stages.features_stage(spark, out, f"{scratch}/featured")
+
+
+def test_write_table_caps_files_without_a_shuffle(spark, sf0001, scratch):
+    from tripflow import catalog
+    from tripflow.sources.sinks import write_table
+
+    df = catalog.clean(spark, sf0001)
+    write_table(df, f"{scratch}/capped", files=1)
+    assert len(glob.glob(f"{scratch}/capped/*.parquet")) == 1
+    assert spark.read.parquet(f"{scratch}/capped").count() == df.count()
