@@ -22,6 +22,7 @@ from .operators import reports as rep
 from .operators import views
 from .operators import zones as zn
 from .plans import monthly, stages
+from .schema import ZONE_SCHEMA
 from .session import work_dir
 from .sources.trips import normalize_columns, read_raw_trips, read_trip_table
 from .sources.zones import read_zones as _read_zones
@@ -67,10 +68,7 @@ def read_raw_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup with its declared schema (empty when there is none)."""
     z = zones(spark, data_dir)
-    if z is None:
-        from .schema import ZONE_SCHEMA
-        return spark.createDataFrame([], ZONE_SCHEMA)
-    return z
+    return spark.createDataFrame([], ZONE_SCHEMA) if z is None else z
 
 
 def normalize_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ..functions import features as feat
 from ..functions import rules
 from ..functions.rules import DEFAULT, Thresholds
 from ..schema import RAW_COLUMNS
+from .enrich import with_speed
 
 
 def with_duration(raw: DataFrame) -> DataFrame:
@@ -42,18 +43,13 @@ def clean_trips(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     return with_duration(raw).where(rules.all_cleaning_rules(t))
 
 
-def _with_speed(df: DataFrame) -> DataFrame:
-    from .enrich import with_speed
-    return with_speed(df)
-
-
 def rule_outcomes(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """Every raw row with ``outcome``: the first rule it fails, or ``keep``.
 
     The speed rule applies only to rows that pass the five cleaning rules, so
     rows labelled ``keep`` are exactly the featured trips.
     """
-    df = _with_speed(with_duration(raw))
+    df = with_speed(with_duration(raw))
     outcome = None
     for name in rules.RULE_ORDER:
         failed = ~rules.passes(name, t)
@@ -69,7 +65,7 @@ def rule_failure_counts(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     The five cleaning rules each check every raw row, whatever the others
     say; the speed rule checks the clean rows only.
     """
-    df = _with_speed(with_duration(raw))
+    df = with_speed(with_duration(raw))
     clean = rules.all_cleaning_rules(t)
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(clean).alias("clean_rows")]
     for name in rules.CLEANING_RULES:

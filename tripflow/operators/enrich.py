@@ -22,28 +22,35 @@ def feature_columns() -> dict:
     }
 
 
-def with_speed(df: DataFrame) -> DataFrame:
-    """Append ``trip_duration_min`` and ``trip_speed_mph`` to rows with ``trip_duration_minutes``.
+def speed_columns() -> dict:
+    """``trip_duration_min`` and ``trip_speed_mph`` of a row with ``trip_duration_minutes``.
 
-    ``trip_speed_mph`` uses the rounded ``trip_duration_min``, and the speed
-    rule tests the rounded speed: 1.7 miles in 61 seconds is 1.02 minutes and
-    exactly 100.0 mph.
+    ``trip_speed_mph`` uses the rounded duration, and the speed rule tests the
+    rounded speed: 1.7 miles in 61 seconds is 1.02 minutes and exactly 100.0 mph.
     """
-    return (
-        df.withColumn("trip_duration_min", feat.rounded_minutes("trip_duration_minutes"))
-        .withColumn("trip_speed_mph", feat.speed_mph("trip_distance", "trip_duration_min"))
-    )
+    minutes = feat.rounded_minutes("trip_duration_minutes")
+    return {
+        "trip_duration_min": minutes,
+        "trip_speed_mph": feat.speed_mph("trip_distance", minutes),
+    }
+
+
+def with_speed(df: DataFrame) -> DataFrame:
+    """Append ``trip_duration_min`` and ``trip_speed_mph`` (see :func:`speed_columns`)."""
+    return df.withColumns(speed_columns())
 
 
 def add_features(clean: DataFrame) -> DataFrame:
-    """Append the ten feature columns to clean trips, without the speed filter."""
-    return (
-        with_speed(clean.withColumns(feature_columns()))
-        .withColumns({
-            "tip_percentage": feat.tip_percentage(),
-            "payment_type_name": feat.payment_name(),
-        })
-    )
+    """Append the ten feature columns to clean trips, without the speed filter.
+
+    All ten are one projection, so the plan is analysed once, not per column.
+    """
+    return clean.withColumns({
+        **feature_columns(),
+        **speed_columns(),
+        "tip_percentage": feat.tip_percentage(),
+        "payment_type_name": feat.payment_name(),
+    })
 
 
 def featured_trips(clean: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:

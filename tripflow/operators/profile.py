@@ -96,15 +96,6 @@ def file_null_profile(df: DataFrame, tables: DataFrame | None = None,
     )
 
 
-def empty_table_profile(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The profile rows of a table with no rows: zero counts, NULL percentages."""
-    rows = [(table, i + 1, f.name, f.dataType.simpleString(), 0, None)
-            for i, f in enumerate(schema)]
-    return spark.createDataFrame(
-        rows, "table string, position int, column_name string, data_type string, "
-              "null_count bigint, null_pct double")
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table: its row count. All counts run as one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
