@@ -77,38 +77,47 @@ def normalize_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw trip's exact duration in minutes, from whole-second times."""
     return cleaning.trip_duration_exact(raw_trips(spark, data_dir))
 
 
 def valid_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with both times, drop-off after pickup and 1 to 1440 minutes between."""
     return cleaning.keep_rule(raw_trips(spark, data_dir), "valid_time")
 
 
 def valid_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips carrying 1 to 9 passengers."""
     return cleaning.keep_rule(raw_trips(spark, data_dir), "valid_passengers")
 
 
 def valid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with a distance above 0 and at most 500 miles."""
     return cleaning.keep_rule(raw_trips(spark, data_dir), "valid_distance")
 
 
 def valid_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with a fare of 2.50 to 1000 dollars."""
     return cleaning.keep_rule(raw_trips(spark, data_dir), "valid_fare")
 
 
 def valid_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with a total of 2.50 to 1500 dollars."""
     return cleaning.keep_rule(raw_trips(spark, data_dir), "valid_total")
 
 
 def valid_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips at or under 100 mph (rounded speed over rounded minutes)."""
     return enrich.speed_check(clean(spark, data_dir))
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaning rule, the rows it checked and the rows it rejected."""
     return cleaning.rule_failure_counts(raw_trips(spark, data_dir))
 
 
 def trip_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw trip labelled keep or with the first rule that rejects it."""
     return cleaning.rule_outcomes(raw_trips(spark, data_dir))
 
 
@@ -119,72 +128,89 @@ def _feature(spark: SparkSession, data_dir: str, source: list[str], name: str) -
 
 
 def pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day of each clean trip's pickup."""
     return _feature(spark, data_dir, ["pickup_datetime"], "pickup_hour")
 
 
 def dropoff_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of day of each clean trip's drop-off."""
     return _feature(spark, data_dir, ["dropoff_datetime"], "dropoff_hour")
 
 
 def pickup_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English weekday name of each clean trip's pickup date."""
     return _feature(spark, data_dir, ["pickup_datetime"], "pickup_day_of_week")
 
 
 def pickup_day_num(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday number (Sunday 1 to Saturday 7) of each clean trip's pickup date."""
     return _feature(spark, data_dir, ["pickup_datetime"], "pickup_day_num")
 
 
 def pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar month of each clean trip's pickup."""
     return _feature(spark, data_dir, ["pickup_datetime"], "pickup_month")
 
 
 def pickup_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year of each clean trip's pickup."""
     return _feature(spark, data_dir, ["pickup_datetime"], "pickup_year")
 
 
 def trip_duration_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's duration rounded to two decimals of a minute."""
     return _feature(spark, data_dir, ["trip_duration_minutes"], "trip_duration_min")
 
 
 def trip_speed_mph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's speed from its distance and rounded duration."""
     return _feature(spark, data_dir, ["trip_distance", "trip_duration_min"], "trip_speed_mph")
 
 
 def tip_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's tip as a percentage of its fare."""
     return _feature(spark, data_dir, ["tip_amount", "fare_amount"], "tip_percentage")
 
 
 def payment_type_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean trip's payment code and its name."""
     return _feature(spark, data_dir, ["payment_type"], "payment_type_name")
 
 
 def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup year and month of the featured trips with its YYYY-MM label."""
     return enrich.year_months(featured(spark, data_dir))
 
 
 # --- reports --------------------------------------------------------------------
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: trips, revenue and mean fare, distance, duration and tip."""
     return rep.overall_metrics(featured(spark, data_dir))
 
 
 def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare, distance and duration per pickup hour."""
     return rep.hourly_analysis(featured(spark, data_dir))
 
 
 def daily_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and distance per pickup weekday."""
     return rep.daily_analysis(featured(spark, data_dir))
 
 
 def monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and distance per pickup year and month."""
     return rep.monthly_analysis(featured(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare, tip and tip percentage per payment type."""
     return rep.payment_analysis(featured(spark, data_dir))
 
 
 def passenger_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and distance per passenger count."""
     return rep.passenger_analysis(featured(spark, data_dir))
 
 
@@ -193,72 +219,87 @@ def _zones_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Featured trips paired with their pickup zone (inner join on the id)."""
     trips = featured(spark, data_dir).select(
         "pickup_datetime", "PULocationID", "fare_amount", "trip_distance", "total_amount")
     return zn.join_pickup_zones(trips, _zones_or_empty(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 pickup zones with most trips, with borough, revenue, fare and distance."""
     return zn.top_pickup_zones(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def borough_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and distance per pickup borough."""
     return zn.borough_analysis(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def unmatched_pickup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup id that is NULL or has no zone."""
     return zn.unmatched_pickup_trips(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trips and revenue: the series behind the hourly demand chart."""
     return rep.hourly_analysis(featured(spark, data_dir)).select(
         "pickup_hour", "trip_count", "total_revenue_usd")
 
 
 def monthly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue in millions of dollars: the monthly revenue chart."""
     return rep.monthly_analysis(featured(spark, data_dir)).select(
         "year_month", (F.col("total_revenue_usd") / 1_000_000).alias("revenue_musd"))
 
 
 def payment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment type: the series behind the payment chart."""
     return rep.payment_analysis(featured(spark, data_dir)).select(
         "payment_type_name", "trip_count")
 
 
 def passenger_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per passenger count: the series behind the passenger chart."""
     return rep.passenger_analysis(featured(spark, data_dir)).select(
         "passenger_count", "trip_count")
 
 
 def top_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones, ranked: the series behind the zone chart."""
     return zn.top_zone_series(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 # --- derived figures ------------------------------------------------------------
 
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment type's share of all trips and of all revenue."""
     return ins.payment_share(featured(spark, data_dir))
 
 
 def borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup borough's share of all trips, unmatched trips included."""
     return ins.borough_share(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest and quietest hours, weekdays and months by trips and revenue."""
     return ins.peak_periods(featured(spark, data_dir))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grouped report's trips and revenue against the overall totals."""
     return ins.report_reconciliation(featured(spark, data_dir), zones(spark, data_dir))
 
 
 # --- profiling ------------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and total size of the raw trip files."""
     return prof.file_inventory(spark, _dir(data_dir), RAW_PATTERN)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each trip table and of the zone lookup."""
     tables = {"trips": legacy_trips(spark, data_dir),
               "trips_recent": read_trip_table(spark, f"{_dir(data_dir)}/{CURRENT_FILE}")}
     z = zones(spark, data_dir)
@@ -268,6 +309,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's columns with position, Spark type and nullability."""
     tables = {"trips": legacy_trips(spark, data_dir).schema,
               "trips_recent": read_trip_table(spark, f"{_dir(data_dir)}/{CURRENT_FILE}").schema}
     z = zones(spark, data_dir)
@@ -277,34 +319,42 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-empty partition of the older trip table as read."""
     return prof.partition_profile(legacy_trips(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of NULL and NaN counts per column of the older trip table."""
     return prof.null_counts(legacy_trips(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and NaN count and percentage per column of the older trip table."""
     return prof.null_profile(legacy_trips(spark, data_dir))
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample (seed 42) of the older trip table."""
     return prof.sample_rows(legacy_trips(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the older trip table, in no set order."""
     return prof.preview(legacy_trips(spark, data_dir))
 
 
 def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw trip per pickup time, passengers, distance and fare."""
     return prof.distinct_trips(raw_trips(spark, data_dir))
 
 
 def duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact share of raw trips repeating an earlier trip's duplicate key."""
     return prof.duplicate_rate(raw_trips(spark, data_dir))
 
 
 def duplicate_rate_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duplicate rate as seen in a 1% row sample (an understatement)."""
     return prof.duplicate_rate_sampled(raw_trips(spark, data_dir))
 
 
@@ -334,15 +384,18 @@ def build_featured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight reports from one scan, logged; one row per report with its size."""
     return stages.analyze_trip_reports(featured(spark, data_dir), zones(spark, data_dir))
 
 
 def export_trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight reports and five chart series written as CSV; one row per report file."""
     out = f"{work_dir(spark, 'export_trip_reports')}/reports"
     return stages.export_trip_reports(featured(spark, data_dir), zones(spark, data_dir), out)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, clean, features, reports and export in order; one row per finished stage."""
     out = work_dir(spark, "run_all_stages")
     return stages.run_all_stages(spark, _dir(data_dir), RAW_PATTERN,
                                  f"{_dir(data_dir)}/{ZONES_FILE}", out)
@@ -375,6 +428,7 @@ STREAM_SOURCES = [(LEGACY_FILE, "legacy"), (CURRENT_FILE, "current")]
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips written incrementally by a restartable stream, read back."""
     root = work_dir(spark, "stream_clean_trips")
     streaming.stream_clean_trips(spark, _dir(data_dir), STREAM_SOURCES,
                                  f"{root}/clean", f"{root}/checkpoint")
@@ -382,6 +436,7 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_featured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Featured trips written incrementally by a restartable stream, read back."""
     root = work_dir(spark, "stream_featured_trips")
     streaming.stream_featured_trips(spark, _dir(data_dir), STREAM_SOURCES,
                                     f"{root}/featured", f"{root}/checkpoint")
@@ -389,6 +444,7 @@ def stream_featured_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly report kept by a streaming aggregation, read back."""
     root = work_dir(spark, "stream_hourly_demand")
     streaming.stream_hourly_demand(spark, _dir(data_dir), STREAM_SOURCES,
                                    f"{root}/hourly", f"{root}/checkpoint")
@@ -396,6 +452,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall metrics kept by a streaming aggregation, read back."""
     root = work_dir(spark, "stream_overall_metrics")
     streaming.stream_overall_metrics(spark, _dir(data_dir), STREAM_SOURCES,
                                      f"{root}/overall", f"{root}/checkpoint")
@@ -411,16 +468,20 @@ def upsert_monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further demand breakdowns --------------------------------------------------
 
 def borough_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean fare per pickup borough and hour."""
     return demand.borough_hourly_demand(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and distance per pickup and drop-off borough pair."""
     return demand.borough_flows(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def service_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, fare, distance and tip percentage per pickup service zone."""
     return demand.service_zone_summary(featured(spark, data_dir), _zones_or_empty(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue in each weekday-hour cell of the week."""
     return demand.weekday_hour_demand(featured(spark, data_dir))

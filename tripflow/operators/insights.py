@@ -55,11 +55,14 @@ def borough_share(featured: DataFrame, zones: DataFrame) -> DataFrame:
 PERIOD_SETS = ("hour", "weekday", "month")
 
 
-def peak_periods(featured: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` highest and lowest hours, weekdays and months by trips and by revenue.
-
-    Values are the figures of the hourly, daily and monthly reports (revenue
-    as rounded there); ties go to the period's own order.
+def peak_periods(featured: DataFrame, k: int = 3, periods: tuple[str, ...] = PERIOD_SETS,
+                 measures: tuple[str, ...] = ("trips", "revenue")) -> DataFrame:
+    """The ``k`` highest and lowest periods by each measure.
+
+    ``periods`` are any of ``hour``, ``weekday`` and ``month``; ``measures``
+    any of ``trips`` and ``revenue``. Values are the figures of the hourly,
+    daily and monthly reports (revenue as rounded there); ties go to the
+    period's own order.
     """
     cube = materialize(report_cube(featured, PERIOD_SETS))
     hourly = from_cube(cube, HOURLY_ANALYSIS, ordered=False).select(
@@ -97,7 +100,8 @@ def peak_periods(featured: DataFrame, k: int = 3) -> DataFrame:
             F.struct(F.lit("highest").alias("direction"), F.col("high").alias("rank")),
             F.struct(F.lit("lowest").alias("direction"), F.col("low").alias("rank")),
         )),
-    ).where(F.col("rank") <= k)
+    ).where((F.col("rank") <= k) & F.col("period").isin(list(periods))
+            & F.col("measure").isin(list(measures)))
     period_order = F.when(F.col("period") == "hour", 0).when(F.col("period") == "weekday", 1) \
         .otherwise(2)
     return picked.select(
