@@ -137,3 +137,20 @@ def test_write_table_caps_files_without_a_shuffle(spark, sf0001, scratch):
     write_table(df, f"{scratch}/capped", files=1)
     assert len(glob.glob(f"{scratch}/capped/*.parquet")) == 1
     assert spark.read.parquet(f"{scratch}/capped").count() == df.count()
+
+
+def test_monthly_files_of_two_layouts_group_into_two_runs(spark, sf0001, scratch):
+    import shutil
+
+    from tripflow.sources.trips import file_paths, group_by_schema
+
+    for month in range(1, 13):
+        shutil.copyfile(f"{sf0001}/trips.parquet", f"{scratch}/trips_2016-{month:02d}.parquet")
+    for month in range(1, 5):
+        shutil.copyfile(f"{sf0001}/trips_recent.parquet", f"{scratch}/trips_2017-{month:02d}.parquet")
+    groups = group_by_schema(spark, file_paths(spark, scratch))
+    assert [(len(paths), schema.fieldNames()[1]) for schema, paths in groups] == \
+        [(12, "tpep_pickup_datetime"), (4, "pickup_datetime")]
+    legacy = spark.read.parquet(f"{sf0001}/trips.parquet").count()
+    current = spark.read.parquet(f"{sf0001}/trips_recent.parquet").count()
+    assert read_raw_trips(spark, scratch).count() == 12 * legacy + 4 * current

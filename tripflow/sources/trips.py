@@ -3,10 +3,10 @@
 The feed is a folder of Parquet files, one or more per month. Files of the
 two layouts (see :mod:`tripflow.schema`) cannot be read in one scan: Spark
 refuses to read a bigint column as double or the other way round, and a
-merged schema would fail on the same conflict. So the files are listed,
-grouped by their own footer schema, each group is scanned with that schema,
-brought to the unified raw layout, and the groups are combined with
-``unionByName``. The scan stays a single narrow stage: no shuffle, filters
+merged schema would fail on the same conflict. So the files are listed and
+split into runs that share a schema (by bisection over merged footer reads),
+each run is scanned with its schema, brought to the unified raw layout, and
+the runs are combined with ``unionByName``. The scan stays a single narrow stage: no shuffle, filters
 and column pruning still reach each Parquet scan.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,24 +108,48 @@ def to_raw_layout(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> Data
     return df.select(*cols)
 
 
-def _schema_of(spark: SparkSession, path: str) -> T.StructType:
-    return spark.read.parquet(path).schema
+def _shared_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType | None:
+    """The one schema that reads all ``paths`` together, or ``None`` when there is none.
 
-
-def group_by_schema(spark: SparkSession, paths: Sequence[str],
-                    threads: int = 16) -> list[tuple[T.StructType, list[str]]]:
-    """Group files by their footer schema, keeping the order of first appearance.
-
-    Footers are read concurrently; each read touches one small footer.
+    Spark reads the footers in one parallel job and merges them; files that
+    only lack some columns merge (those columns read as NULL), files whose
+    types conflict do not. A merge that would hold both spellings of a
+    timestamp is refused too, since the rename is decided per file.
+    """
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except Exception:
+        if len(paths) == 1:
+            raise
+        return None
+    names = set(schema.fieldNames())
+    if len(paths) > 1 and any(old in names and new in names for old, new in TIMESTAMP_ALIASES.items()):
+        return None
+    return schema
+
+
+def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Group files into runs that share one schema, in the order given.
+
+    Each run is found by bisection: a merged footer read over a run either
+    succeeds, and the run is one group, or the run is split in two. A sorted
+    monthly feed with one format change needs about two reads per halving,
+    not one read per file.
     """
     if not paths:
         return []
-    with ThreadPoolExecutor(max_workers=min(threads, len(paths))) as pool:
-        schemas = list(pool.map(lambda p: _schema_of(spark, p), paths))
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path, schema in zip(paths, schemas):
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    return list(groups.values())
+    schema = _shared_schema(spark, paths)
+    if schema is not None:
+        return [(schema, list(paths))]
+    mid = len(paths) // 2
+    groups = group_by_schema(spark, paths[:mid]) + group_by_schema(spark, paths[mid:])
+    merged: list[tuple[T.StructType, list[str]]] = []
+    for group_schema, group_paths in groups:
+        if merged and merged[-1][0] == group_schema:
+            merged[-1][1].extend(group_paths)
+        else:
+            merged.append((group_schema, list(group_paths)))
+    return merged
 
 
 def read_layouts(spark: SparkSession, groups: Iterable[tuple[T.StructType | None, Sequence[str]]],
