@@ -47,7 +47,7 @@ def test_round2_is_half_up_on_decimal_form(spark):
 
 def test_ratio2_rounds_exact_values(spark):
     df = spark.createDataFrame([(1, 3), (2, 3), (-1, 8), (1, 0), (None, 2), (5, 1)], "n long, d long")
-    got = [r[0] for r in df.select(ratio2(F.col("n"), F.col("d"), 100)).collect()]
+    got = [r[0] for r in df.select(ratio2("n", "d", 100)).collect()]
     assert got == [33.33, 66.67, -12.5, None, None, 500.0]
 
 
@@ -55,7 +55,7 @@ def test_total_and_mean_from_units(spark):
     values = [10.005, 20.0, 0.01, None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     row = df.agg(F.sum(units("x")).alias("s"), F.count(units("x")).alias("c")).select(
-        total2(F.col("s")).alias("t"), mean2(F.col("s"), F.col("c")).alias("m")).first()
+        total2("s").alias("t"), mean2("s", "c").alias("m")).first()
     exact_sum = Decimal("10.005") + Decimal("20.0") + Decimal("0.01")
     assert row.t == float(exact_sum.quantize(Decimal("0.01"), ROUND_HALF_UP))
     assert row.m == float((exact_sum / 3).quantize(Decimal("0.01"), ROUND_HALF_UP))

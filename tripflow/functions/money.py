@@ -32,22 +32,13 @@ UNITS_PER_DOLLAR = 10_000
 
 # Relative and absolute width of the band around a rounding tie where double
 # arithmetic is not trusted; far wider than the error of one multiplication.
-_TIE_BAND = 1e-9
+_TIE_BAND = "1E-9"
 
 
 def _col(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _half_up_scaled(x: Column, scale: float) -> tuple[Column, Column]:
-    """``x * scale`` rounded half away from zero, and whether that is trustworthy."""
-    y = x * scale
-    a = F.abs(y)
-    frac = a - F.floor(a)
-    safe = (a < 1e15) & (F.abs(frac - 0.5) >= a * _TIE_BAND + _TIE_BAND)
-    return F.signum(y) * F.floor(a + 0.5), safe
-
-
 def round2(col: str | Column) -> Column:
     """Round half away from zero to two decimals on the value's shortest decimal form.
 
@@ -59,16 +50,28 @@ def round2(col: str | Column) -> Column:
     return F.round(_col(col), 2)
 
 
-def units(col: str | Column) -> Column:
-    """The value taken to four decimals, as a bigint count of 1/10000 units.
+def _name(col: str) -> str:
+    return col if col.startswith("(") else f"`{col}`"
+
+
+def units(col: str) -> Column:
+    """The value of column ``col`` taken to four decimals, as a bigint count of 1/10000 units.
 
     NULL for NULL, NaN, infinity or a value outside ``decimal(18,4)``. Equal
-    to ``try_cast(x as decimal(18,4))`` scaled by 10000.
+    to ``try_cast(x as decimal(18,4))`` scaled by 10000: the double route is
+    taken only where the scaled value is at least a billionth (relative) away
+    from a rounding tie, which is far beyond the error of one multiplication.
+    Written as one SQL expression so that building it costs one call into
+    the JVM.
     """
-    x = _col(col)
-    scaled, safe = _half_up_scaled(x, float(UNITS_PER_DOLLAR))
-    slow = (x.try_cast(EXACT_TYPE) * UNITS_PER_DOLLAR).cast("bigint")
-    return F.when(safe, scaled.cast("bigint")).otherwise(slow)
+    x = _name(col)
+    y = f"({x} * 10000D)"
+    a = f"abs({y})"
+    return F.expr(
+        f"CASE WHEN {a} < 1E15D AND abs({a} - floor({a}) - 0.5D) >= {a} * {_TIE_BAND}D + {_TIE_BAND}D "
+        f"THEN CAST(signum({y}) * floor({a} + 0.5D) AS BIGINT) "
+        f"ELSE CAST(try_cast({x} AS {EXACT_TYPE}) * {UNITS_PER_DOLLAR} AS BIGINT) END"
+    )
 
 
 def exact(col: str | Column) -> Column:
@@ -76,25 +79,27 @@ def exact(col: str | Column) -> Column:
     return _col(col).try_cast(EXACT_TYPE)
 
 
-def ratio2(num: Column, den: Column, scale: int = 1) -> Column:
+def ratio2(num: str, den: str, scale: int = 1) -> Column:
     """``scale * num / den`` rounded half away from zero to two decimals, as a double.
 
-    ``num`` and ``den`` are exact (decimal or integral). The rounding is done
-    on integers: ``floor((200 * |scale * num| + |den|) / (2 * |den|))`` hundredths.
-    NULL when the denominator is 0 or NULL.
+    ``num`` and ``den`` name exact (integral or decimal) columns, or are
+    parenthesised SQL expressions. The rounding is done on integers:
+    ``floor((200 * |scale * num| + |den|) / (2 * |den|))`` hundredths. NULL
+    when the denominator is 0 or NULL.
     """
-    d = F.abs(F.nullif(den.cast(WIDE_TYPE), F.lit(0)))
-    n = F.abs(num.cast(WIDE_TYPE)) * F.lit(scale * 200)
-    hundredths = F.call_function("div", n + d, d * 2)
-    sign = F.signum(num) * F.signum(den)
-    return (sign * hundredths / 100.0).cast("double")
+    n, d = _name(num), _name(den)
+    wide_d = f"abs(nullif(CAST({d} AS {WIDE_TYPE}), 0))"
+    wide_n = f"abs(CAST({n} AS {WIDE_TYPE})) * {scale * 200}"
+    return F.expr(
+        f"CAST(signum({n}) * signum({d}) * div({wide_n} + {wide_d}, {wide_d} * 2) / 100.0D AS DOUBLE)"
+    )
 
 
-def total2(unit_sum: Column) -> Column:
-    """A sum of 1/10000 units as dollars rounded half away from zero, as a double."""
-    return ratio2(unit_sum, F.lit(UNITS_PER_DOLLAR))
+def total2(unit_sum: str) -> Column:
+    """A sum of 1/10000 units (column ``unit_sum``) in dollars, rounded half away from zero."""
+    return ratio2(unit_sum, f"({UNITS_PER_DOLLAR})")
 
 
-def mean2(unit_sum: Column, count: Column) -> Column:
+def mean2(unit_sum: str, count: str) -> Column:
     """The exact mean of values summed in 1/10000 units, rounded; NULL for no values."""
-    return ratio2(unit_sum, count * UNITS_PER_DOLLAR)
+    return ratio2(unit_sum, f"({_name(count)} * {UNITS_PER_DOLLAR})")

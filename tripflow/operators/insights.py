@@ -33,8 +33,8 @@ def payment_share(featured: DataFrame) -> DataFrame:
     return with_all.select(
         "payment_type_name",
         F.col("n").alias("trip_count"),
-        ratio2(F.col("n"), F.col("all_n"), 100).alias("trip_share_pct"),
-        ratio2(F.col("s_total_amount"), F.col("all_s"), 100).alias("revenue_share_pct"),
+        ratio2("n", "all_n", 100).alias("trip_share_pct"),
+        ratio2("s_total_amount", "all_s", 100).alias("revenue_share_pct"),
     ).orderBy(F.col("trip_count").desc(), F.col("payment_type_name").asc_nulls_first())
 
 
@@ -48,7 +48,7 @@ def borough_share(featured: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("n").alias("total_trips"), F.max("all_n").alias("all_n"))
     return per_borough.select(
         "borough", "total_trips",
-        ratio2(F.col("total_trips"), F.col("all_n"), 100).alias("trip_share_pct"),
+        ratio2("total_trips", "all_n", 100).alias("trip_share_pct"),
     ).orderBy(F.col("total_trips").desc(), F.col("borough").asc_nulls_first())
 
 
@@ -76,15 +76,15 @@ def peak_periods(featured: DataFrame, k: int = 3, periods: tuple[str, ...] = PER
         F.lit("month").alias("period"),
         (F.col("pickup_year").cast("bigint") * 100 + F.col("pickup_month")).alias("sort_key"),
         F.col("year_month").alias("period_value"), "trip_count", "total_revenue_usd")
-    groups = hourly.unionByName(daily).unionByName(monthly)
+    by_period = {"hour": hourly, "weekday": daily, "month": monthly}
+    groups = None
+    for name in periods:
+        groups = by_period[name] if groups is None else groups.unionByName(by_period[name])
+    values = {"trips": F.col("trip_count").cast("double"), "revenue": F.col("total_revenue_usd")}
     measures = groups.select(
         "period", "sort_key", "period_value",
-        F.inline(F.array(
-            F.struct(F.lit("trips").alias("measure"),
-                     F.col("trip_count").cast("double").alias("value")),
-            F.struct(F.lit("revenue").alias("measure"),
-                     F.col("total_revenue_usd").alias("value")),
-        )),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), values[m].alias("value"))
+                           for m in measures])),
     )
     by = Window.partitionBy("period", "measure")
     ranked = measures.select(
@@ -100,8 +100,7 @@ def peak_periods(featured: DataFrame, k: int = 3, periods: tuple[str, ...] = PER
             F.struct(F.lit("highest").alias("direction"), F.col("high").alias("rank")),
             F.struct(F.lit("lowest").alias("direction"), F.col("low").alias("rank")),
         )),
-    ).where((F.col("rank") <= k) & F.col("period").isin(list(periods))
-            & F.col("measure").isin(list(measures)))
+    ).where(F.col("rank") <= k)
     period_order = F.when(F.col("period") == "hour", 0).when(F.col("period") == "weekday", 1) \
         .otherwise(2)
     return picked.select(
@@ -164,6 +163,6 @@ def report_reconciliation(featured: DataFrame, zones: DataFrame | None) -> DataF
         F.coalesce(F.col("overall_n"), F.lit(0)).cast("bigint").alias("overall_trips"),
         (F.coalesce(F.col("overall_n"), F.lit(0)) - F.coalesce(F.col("group_n"), F.lit(0)))
         .cast("bigint").alias("missing_trips"),
-        total2(F.col("group_s")).alias("group_revenue"),
-        total2(F.col("overall_s")).alias("overall_revenue"),
+        total2("group_s").alias("group_revenue"),
+        total2("overall_s").alias("overall_revenue"),
     ).orderBy(order)

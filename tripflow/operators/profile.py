@@ -50,7 +50,7 @@ def _null_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
     ])
     kept = [c for c in totals.columns if not c.startswith("__n")]
     return totals.select(*kept, F.inline(entries)).withColumn(
-        "null_pct", ratio2(F.col("null_count"), F.col("__rows"), 100))
+        "null_pct", ratio2("null_count", "__rows", 100))
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def file_null_profile(df: DataFrame, tables: DataFrame | None = None,
     return totals.select(F.col("__table").alias("table"), rows.alias("__rows"),
                          F.inline(entries)).select(
         "table", "position", "column_name", "data_type", "null_count",
-        ratio2(F.col("null_count"), F.col("__rows"), 100).alias("null_pct"),
+        ratio2("null_count", "__rows", 100).alias("null_pct"),
     )
 
 
@@ -150,7 +150,7 @@ def duplicate_rate(df: DataFrame, key: list[str] | None = None,
                         F.count(F.lit(1)).alias("distinct_rows"))
     return totals.select(
         rows_name, "distinct_rows",
-        ratio2(F.col(rows_name) - F.col("distinct_rows"), F.col(rows_name), 100)
+        ratio2(f"(`{rows_name}` - distinct_rows)", rows_name, 100)
         .alias("duplicate_pct"),
     )
 
@@ -167,4 +167,4 @@ def file_inventory(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     totals = files.agg(F.count(F.lit(1)).alias("files"),
                        F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"))
     return totals.select("files", "bytes",
-                         ratio2(F.col("bytes"), F.lit(1024 ** 3)).alias("gib"))
+                         ratio2("bytes", f"({1024 ** 3})").alias("gib"))

@@ -179,8 +179,8 @@ def measure_column(m: Measure) -> Column:
     if m.kind == "count":
         return F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias(m.name)
     if m.kind == "sum":
-        return total2(F.col(f"s_{m.source}")).alias(m.name)
-    return mean2(F.col(f"s_{m.source}"), F.col(f"c_{m.source}")).alias(m.name)
+        return total2(f"s_{m.source}").alias(m.name)
+    return mean2(f"s_{m.source}", f"c_{m.source}").alias(m.name)
 
 
 def finish(totals: DataFrame, report: Report, ordered: bool = True) -> DataFrame:

@@ -110,7 +110,7 @@ def unmatched_pickup_trips(featured: DataFrame, zones: DataFrame) -> DataFrame:
     return unmatched.select(
         F.col("PULocationID").alias("pickup_location_id"),
         F.col("n").alias("trip_count"),
-        total2(F.col("s_total_amount")).alias("total_revenue_usd"),
+        total2("s_total_amount").alias("total_revenue_usd"),
     ).orderBy(F.col("pickup_location_id").asc_nulls_first())
 
 
