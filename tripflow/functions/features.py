@@ -31,10 +31,9 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def duration_minutes(pickup: str | Column = "pickup_datetime",
-                     dropoff: str | Column = "dropoff_datetime") -> Column:
+def duration_minutes(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime") -> Column:
     """Exact duration in minutes; each time is first truncated to its whole second."""
-    return (F.unix_timestamp(_c(dropoff)) - F.unix_timestamp(_c(pickup))) / 60
+    return F.expr(f"(unix_timestamp(`{dropoff}`) - unix_timestamp(`{pickup}`)) / 60")
 
 
 def hour_of(ts: str | Column) -> Column:
@@ -48,8 +47,8 @@ def day_num(ts: str | Column) -> Column:
 
 def day_name_of_num(num: str | Column) -> Column:
     """English weekday name of a weekday number, Sunday 1 to Saturday 7."""
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, _c(num))
+    names = ", ".join(f"'{n}'" for n in WEEKDAY_NAMES)
+    return F.element_at(F.expr(f"array({names})"), _c(num))
 
 
 def day_name(ts: str | Column) -> Column:
@@ -85,12 +84,10 @@ def tip_percentage(tip: str | Column = "tip_amount", fare: str | Column = "fare_
     )
 
 
-def payment_name(code: str | Column = "payment_type") -> Column:
-    c = _c(code)
-    expr = None
-    for k, name in PAYMENT_TYPE_NAMES.items():
-        expr = F.when(c == k, F.lit(name)) if expr is None else expr.when(c == k, F.lit(name))
-    return expr.otherwise(F.lit(OTHER_PAYMENT))
+def payment_name(code: str = "payment_type") -> Column:
+    """The payment type's name; any other code, or NULL, is "Other"."""
+    cases = " ".join(f"WHEN {k} THEN '{name}'" for k, name in PAYMENT_TYPE_NAMES.items())
+    return F.expr(f"CASE `{code}` {cases} ELSE '{OTHER_PAYMENT}' END")
 
 
 def year_month(year: str | Column = "pickup_year", month: str | Column = "pickup_month") -> Column:

@@ -46,38 +46,40 @@ RULE_ORDER = [
 CLEANING_RULES = RULE_ORDER[:5]
 
 
+def _d(x: float) -> str:
+    """A double literal in SQL text."""
+    return f"{float(x)!r}D"
+
+
 def valid_time(t: Thresholds = DEFAULT) -> Column:
     """Both times present, drop-off strictly later, duration within bounds."""
-    minutes = F.col("trip_duration_minutes")
-    return (
-        F.col("pickup_datetime").isNotNull()
-        & F.col("dropoff_datetime").isNotNull()
-        & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
-        & minutes.between(t.min_minutes, t.max_minutes)
+    return F.expr(
+        "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL "
+        "AND dropoff_datetime > pickup_datetime "
+        f"AND trip_duration_minutes BETWEEN {_d(t.min_minutes)} AND {_d(t.max_minutes)}"
     )
 
 
 def valid_passengers(t: Thresholds = DEFAULT) -> Column:
-    return F.col("passenger_count").between(t.min_passengers, t.max_passengers)
+    return F.expr(f"passenger_count BETWEEN {int(t.min_passengers)} AND {int(t.max_passengers)}")
 
 
 def valid_distance(t: Thresholds = DEFAULT) -> Column:
     """Above zero (open bound) and at most the maximum; NaN fails the upper bound."""
-    d = F.col("trip_distance")
-    return (d > 0) & (d <= t.max_miles)
+    return F.expr(f"trip_distance > 0.0D AND trip_distance <= {_d(t.max_miles)}")
 
 
 def valid_fare(t: Thresholds = DEFAULT) -> Column:
-    return F.col("fare_amount").between(t.min_fare, t.max_fare)
+    return F.expr(f"fare_amount BETWEEN {_d(t.min_fare)} AND {_d(t.max_fare)}")
 
 
 def valid_total(t: Thresholds = DEFAULT) -> Column:
-    return F.col("total_amount").between(t.min_total, t.max_total)
+    return F.expr(f"total_amount BETWEEN {_d(t.min_total)} AND {_d(t.max_total)}")
 
 
 def valid_speed(t: Thresholds = DEFAULT) -> Column:
     """Rounded speed at most the maximum; a NULL speed fails."""
-    return F.col("trip_speed_mph") <= t.max_mph
+    return F.expr(f"trip_speed_mph <= {_d(t.max_mph)}")
 
 
 def rule(name: str, t: Thresholds = DEFAULT) -> Column:
@@ -98,7 +100,7 @@ def passes(name: str, t: Thresholds = DEFAULT) -> Column:
 
 def all_cleaning_rules(t: Thresholds = DEFAULT) -> Column:
     """The conjunction of the five cleaning rules (not the speed rule)."""
-    cond = F.lit(True)
-    for name in CLEANING_RULES:
+    cond = rule(CLEANING_RULES[0], t)
+    for name in CLEANING_RULES[1:]:
         cond = cond & rule(name, t)
     return cond
