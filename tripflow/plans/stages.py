@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from ..sources.zones import read_zones
 
 log = logging.getLogger(__name__)
 
+# Report files written at the same time by the export stage.
+WRITE_THREADS = 8
+
 
 # --- profile -------------------------------------------------------------------
 
@@ -237,13 +241,13 @@ def export_trip_reports(featured: DataFrame, zones: DataFrame | None, out_dir: s
     cube = materialize(report_cube(featured, sets))
     reports = build_reports(cube, zones, top_k, with_locations)
     totals = zone_totals(cube.where(F.col("set") == "zone"), zones) if use_zones else None
-    written = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}.csv"
-        write_report_csv(df, path, _order_of(name))
-        written.append((name, path, ",".join(df.columns)))
-    for name, df in chart_series(reports, totals).items():
-        write_report_csv(df, f"{out_dir}/charts/{name}.csv")
+    written = [(name, f"{out_dir}/{name}.csv", ",".join(df.columns)) for name, df in reports.items()]
+    writes = [(df, f"{out_dir}/{name}.csv", _order_of(name)) for name, df in reports.items()]
+    writes += [(df, f"{out_dir}/charts/{name}.csv", [])
+               for name, df in chart_series(reports, totals).items()]
+    # The files are small and independent: their write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        list(pool.map(lambda job: write_report_csv(*job), writes))
     parts = [
         spark.read.option("header", "true").csv(path)
         .agg(F.count(F.lit(1)).alias("rows"))
