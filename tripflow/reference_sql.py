@@ -481,3 +481,93 @@ FROM {_FEATURED}
 GROUP BY pickup_day_num, pickup_hour
 ORDER BY pickup_day_num, pickup_hour
 """
+
+_REPORT_SIZES = f"""
+WITH t AS (SELECT * FROM {_FEATURED}),
+j AS (SELECT t.*, z.Borough FROM t JOIN zones z ON t.PULocationID = z.LocationID)
+SELECT 1 AS pos, 'overall_metrics' AS report, 1 AS n
+UNION ALL SELECT 2, 'hourly_analysis', count(DISTINCT pickup_hour) FROM t
+UNION ALL SELECT 3, 'daily_analysis', count(DISTINCT pickup_day_num) FROM t
+UNION ALL SELECT 4, 'monthly_analysis', count(*) FROM (SELECT DISTINCT pickup_year, pickup_month FROM t)
+UNION ALL SELECT 5, 'payment_analysis', count(DISTINCT payment_type_name) FROM t
+UNION ALL SELECT 6, 'passenger_analysis', count(DISTINCT passenger_count) FROM t
+UNION ALL SELECT 7, 'top_pickup_zones', count(DISTINCT PULocationID) FROM j
+UNION ALL SELECT 8, 'borough_analysis', count(*) FROM (SELECT DISTINCT Borough FROM j)
+"""
+
+ANALYZE_TRIP_REPORTS_SQL = f"""
+SELECT report, CAST(CASE WHEN report = 'top_pickup_zones' THEN least(n, 15) ELSE n END AS BIGINT) AS rows
+FROM ({_REPORT_SIZES}) s
+"""
+
+_HEADERS = {
+    "overall_metrics": "total_trips,total_revenue_usd,avg_fare_usd,avg_trip_distance_miles,"
+                       "avg_trip_duration_minutes,avg_tip_usd,avg_tip_percentage",
+    "hourly_analysis": "pickup_hour,trip_count,total_revenue_usd,avg_fare_usd,avg_distance_miles,"
+                       "avg_duration_minutes",
+    "daily_analysis": "pickup_day_num,pickup_day_of_week,trip_count,total_revenue_usd,avg_fare_usd,"
+                      "avg_distance_miles",
+    "monthly_analysis": "pickup_year,pickup_month,year_month,trip_count,total_revenue_usd,"
+                        "avg_fare_usd,avg_distance_miles",
+    "payment_analysis": "payment_type_name,trip_count,total_revenue_usd,avg_fare_usd,avg_tip_usd,"
+                        "avg_tip_percentage",
+    "passenger_analysis": "passenger_count,trip_count,total_revenue_usd,avg_fare_usd,"
+                          "avg_distance_miles",
+    "top_pickup_zones": "location_id,borough,zone_name,pickup_trip_count,total_revenue_usd,"
+                        "avg_fare_usd,avg_distance_miles",
+    "borough_analysis": "borough,total_trips,total_revenue_usd,avg_fare_usd,avg_distance_miles",
+}
+
+EXPORT_TRIP_REPORTS_SQL = f"""
+SELECT report, CAST(CASE WHEN report = 'top_pickup_zones' THEN least(n, 20) ELSE n END AS BIGINT) AS rows,
+       CASE report {' '.join(f"WHEN '{r}' THEN '{h}'" for r, h in _HEADERS.items())} END AS header
+FROM ({_REPORT_SIZES}) s
+"""
+
+RUN_ALL_STAGES_SQL = f"""
+SELECT 'profile' AS stage, count(*) AS rows FROM ({RAW_TRIPS_SQL}) r
+UNION ALL SELECT 'clean', count(*) FROM ({CLEAN_RAW_TRIPS_SQL}) c
+UNION ALL SELECT 'features', count(*) FROM {_FEATURED}
+UNION ALL SELECT 'reports', CAST(8 AS BIGINT)
+UNION ALL SELECT 'export', CAST(8 AS BIGINT)
+"""
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Per column of ``table``: Spark type name, missing count and percentage."""
+    parts = []
+    for pos, (col, spark_type) in enumerate(columns, start=1):
+        cond = _null_cond(col, spark_type == "double")
+        parts.append(
+            f"SELECT '{table}' AS \"table\", {pos} AS pos, '{col}' AS column_name, "
+            f"'{spark_type}' AS data_type, count(*) FILTER (WHERE {cond}) AS null_count, "
+            f"{_ratio2('CAST(count(*) FILTER (WHERE ' + cond + ') AS DECIMAL(38,4))', 'CAST(count(*) AS DECIMAL(38,4))', 100)} AS null_pct "
+            f"FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_LEGACY_TYPES = [
+    ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"), ("passenger_count", "bigint"),
+    ("trip_distance", "double"), ("RatecodeID", "bigint"), ("store_and_fwd_flag", "string"),
+    ("PULocationID", "bigint"), ("DOLocationID", "bigint"), ("payment_type", "bigint"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("improvement_surcharge", "double"), ("total_amount", "double"),
+]
+_CURRENT_TYPES = [
+    ("VendorID", "bigint"), ("pickup_datetime", "timestamp_ntz"), ("dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("RatecodeID", "double"),
+    ("store_and_fwd_flag", "string"), ("PULocationID", "bigint"), ("DOLocationID", "bigint"),
+    ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double"),
+]
+
+PROFILE_RAW_TRIPS_SQL = f"""
+SELECT "table", column_name, data_type, null_count, null_pct FROM (
+{_profile_sql('trips', _LEGACY_TYPES)}
+UNION ALL
+{_profile_sql('trips_recent', _CURRENT_TYPES)}
+) p ORDER BY "table", pos
+"""
