@@ -86,3 +86,11 @@ def test_shares_add_up(spark, sf001):
     assert abs(sum(r.trip_share_pct for r in pay) - 100) < 0.05 * len(pay)
     boroughs = catalog.borough_share(spark, sf001).collect()
     assert sum(r.trip_share_pct for r in boroughs) < 100
+
+
+def test_overall_metrics_of_no_trips(spark, sf001):
+    empty = catalog.featured(spark, sf001).limit(0)
+    row = rep.overall_metrics(empty).first()
+    assert row.total_trips == 0
+    assert all(row[c] is None for c in row.__fields__[1:])
+    assert rep.hourly_analysis(empty).count() == 0
