@@ -44,8 +44,7 @@ def read_zones(spark: SparkSession, path: str | None, fmt: str | None = None) ->
                 .csv(path)
             )
         else:
-            df = spark.read.parquet(path)
-            df.schema  # resolve now so that a missing path is reported here
+            df = spark.read.schema(ZONE_SCHEMA).parquet(path)
     except AnalysisException as err:
         if _is_missing(err):
             log.warning("zone lookup %s not found; zone reports are skipped", path)
