@@ -9,7 +9,7 @@ their outputs as Parquet and CSV.
 
 Package layout:
 
-* :mod:`tripflow.schema` -- column contracts of raw, clean and featured trips.
+* :mod:`tripflow.schema` -- column layouts of raw, clean and featured trips.
 * :mod:`tripflow.sources` -- readers for the trip feed and the zone lookup,
   table and CSV writers.
 * :mod:`tripflow.functions` -- column expressions: validation rules, features,

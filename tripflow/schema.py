@@ -1,4 +1,4 @@
-"""Column contracts for the trip feed, its clean and featured forms, and zones.
+"""Column layouts of the trip feed, its clean and featured forms, and zones.
 
 The feed changed format once: older files name the timestamps
 ``tpep_pickup_datetime`` / ``tpep_dropoff_datetime`` and store
