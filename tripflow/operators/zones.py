@@ -8,7 +8,7 @@ single pickup zone may hold a large share of all trips).
 The zone reports never join trip by trip: trips are first reduced to exact
 totals per pickup location (combined per task before the shuffle), and only
 those few hundred rows meet the lookup. Borough totals are the sums of the
-zone totals, which is exact because the totals are decimal sums and counts.
+zone totals, which is exact because the totals are integer sums and counts.
 """
 
 from __future__ import annotations

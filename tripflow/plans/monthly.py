@@ -8,7 +8,7 @@ data written and leaves every other partition untouched.
   year and month. Rerunning it over the raw rows of some months replaces only
   those months. Late rows belong to the month of their own pickup.
 * :class:`MonthlyReportStore` keeps the monthly report current as files
-  arrive. Each file is reduced to exact per-month totals (count, decimal sums,
+  arrive. Each file is reduced to exact per-month totals (count, sums in 1/10000 units,
   value counts), stored per file; reprocessing a file replaces its totals, so
   it is idempotent. The months a file touches are then recomputed from the
   totals of all files and written over the stored report's rows for those

@@ -9,7 +9,7 @@ being brought to the unified raw layout.
   the query checkpoint make every batch land exactly once, also when the job
   is stopped and restarted at any point.
 * Hourly demand and the overall metrics are streaming aggregations of exact
-  totals (counts and decimal sums) kept in the state store. No watermark is
+  totals (counts and sums in 1/10000 units) kept in the state store. No watermark is
   set, so a late trip still counts in the hour of its own pickup; the state
   holds one row per hour, so it stays small. After each batch the complete
   result is written with ``foreachBatch``, replacing the previous version,
