@@ -4,8 +4,8 @@ A report is a declaration: group keys, measures, order and an optional
 limit. Every report is computed in two steps:
 
 1. ``partials`` groups the trips and keeps exact running totals per group --
-   the row count ``n`` and, for each measured column ``x``, the decimal sum
-   ``s_x`` and the count of non-NULL values ``c_x``. These are plain
+   the row count ``n`` and, for each measured column ``x``, the exact sum
+   ``s_x`` (in 1/10000 units) and the count of its values ``c_x``. These are plain
    ``count``/``sum`` aggregates, so Spark combines them per task before the
    shuffle (a hot key costs one row per task, not one row per trip) and they
    can be added up again: per zone into per borough, per file into per month,
