@@ -485,3 +485,13 @@ def service_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue in each weekday-hour cell of the week."""
     return demand.weekday_hour_demand(featured(spark, data_dir))
+
+
+def rule_failures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month and cleaning rule, raw rows checked and rejected."""
+    return cleaning.rule_failures_by_month(raw_trips(spark, data_dir))
+
+
+def rate_code_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, fare per mile and fare per minute per rate code."""
+    return demand.rate_code_fares(featured(spark, data_dir))

@@ -78,3 +78,34 @@ def rule_failure_counts(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
         pairs.append(F.struct(F.lit(name).alias("rule"), F.col(checked).alias("checked"),
                               F.col(name).alias("failed")))
     return totals.select(F.inline(F.array(*pairs)))
+
+
+def rule_failures_by_month(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Per pickup year and month and per rule, rows checked and rows failed.
+
+    The month is the raw pickup's own (NULL when the pickup time is missing).
+    The five cleaning rules check every raw row of the month; the speed rule
+    checks the month's clean rows. One grouped pass; months are few, so the
+    shuffle carries one row per month and task.
+    """
+    df = with_speed(with_duration(raw)).withColumns({
+        "pickup_year": F.year(F.to_date("pickup_datetime")),
+        "pickup_month": F.month(F.to_date("pickup_datetime")),
+    })
+    clean = rules.all_cleaning_rules(t)
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(clean).alias("clean_rows")]
+    for name in rules.CLEANING_RULES:
+        aggs.append(F.count_if(~rules.passes(name, t)).alias(name))
+    aggs.append(F.count_if(clean & ~rules.passes("valid_speed", t)).alias("valid_speed"))
+    totals = df.groupBy("pickup_year", "pickup_month").agg(*aggs)
+    pairs = []
+    for position, name in enumerate(rules.RULE_ORDER):
+        checked = "clean_rows" if name == "valid_speed" else "rows"
+        pairs.append(F.struct(F.lit(position).alias("position"), F.lit(name).alias("rule"),
+                              F.col(checked).alias("checked"), F.col(name).alias("failed")))
+    return (
+        totals.select("pickup_year", "pickup_month", F.inline(F.array(*pairs)))
+        .orderBy(F.col("pickup_year").asc_nulls_first(), F.col("pickup_month").asc_nulls_first(),
+                 "position")
+        .drop("position")
+    )

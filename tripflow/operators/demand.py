@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
+from ..functions.money import ratio2, total2
 from .reports import AVG_DISTANCE, AVG_FARE, REVENUE, Measure, Report, finish, merge_aggs, partials
 from .zones import bounded_broadcast
 
@@ -80,3 +81,21 @@ def weekday_hour_demand(featured: DataFrame) -> DataFrame:
     """Trips and revenue in every (weekday, hour) cell of the week."""
     report = WEEKDAY_HOUR_DEMAND
     return finish(partials(featured, list(report.keys), report.sources), report)
+
+
+def rate_code_fares(featured: DataFrame) -> DataFrame:
+    """Per rate code: trips, revenue, and fare per mile and per minute of all its trips.
+
+    Fare per mile is the rate code's total fare over its total distance (and
+    per minute over its total rounded minutes), exact and rounded at the end;
+    flat airport fares show up as a low fare per mile on long trips.
+    """
+    sources = ["total_amount", "fare_amount", "trip_distance", "trip_duration_min"]
+    totals = partials(featured, ["RatecodeID"], sources)
+    return totals.select(
+        F.col("RatecodeID").alias("rate_code"),
+        F.col("n").alias("trip_count"),
+        total2("s_total_amount").alias("total_revenue_usd"),
+        ratio2("s_fare_amount", "s_trip_distance").alias("fare_per_mile_usd"),
+        ratio2("s_fare_amount", "s_trip_duration_min").alias("fare_per_minute_usd"),
+    ).orderBy(F.col("trip_count").desc(), F.col("rate_code").asc_nulls_first())

@@ -571,3 +571,48 @@ UNION ALL
 {_profile_sql('trips_recent', _CURRENT_TYPES)}
 ) p ORDER BY "table", pos
 """
+
+RULE_FAILURES_BY_MONTH_SQL = f"""
+WITH s AS (
+  SELECT *, {_round2('trip_duration_minutes')} AS trip_duration_min FROM ({TIMED_TRIPS_SQL}) t
+), f AS (
+  SELECT CAST(year(pickup_datetime) AS INTEGER) AS pickup_year,
+         CAST(month(pickup_datetime) AS INTEGER) AS pickup_month,
+    coalesce({VALID_TIME_COND}, false) AS ok_time,
+    coalesce({VALID_PASSENGERS_COND}, false) AS ok_passengers,
+    coalesce({VALID_DISTANCE_COND}, false) AS ok_distance,
+    coalesce({VALID_FARE_COND}, false) AS ok_fare,
+    coalesce({VALID_TOTAL_COND}, false) AS ok_total,
+    coalesce(CASE WHEN trip_duration_min = 0 THEN NULL
+             ELSE {_round2('trip_distance / (trip_duration_min / 60)')} END <= 100, false) AS ok_speed
+  FROM s
+), c AS (SELECT *, ok_time AND ok_passengers AND ok_distance AND ok_fare AND ok_total AS ok_clean FROM f),
+g AS (
+  SELECT pickup_year, pickup_month, count(*) AS rows, count(*) FILTER (WHERE ok_clean) AS clean_rows,
+         count(*) FILTER (WHERE NOT ok_time) AS valid_time,
+         count(*) FILTER (WHERE NOT ok_passengers) AS valid_passengers,
+         count(*) FILTER (WHERE NOT ok_distance) AS valid_distance,
+         count(*) FILTER (WHERE NOT ok_fare) AS valid_fare,
+         count(*) FILTER (WHERE NOT ok_total) AS valid_total,
+         count(*) FILTER (WHERE ok_clean AND NOT ok_speed) AS valid_speed
+  FROM c GROUP BY pickup_year, pickup_month
+), r AS (
+  SELECT pickup_year, pickup_month, 0 AS pos, 'valid_time' AS rule, rows AS checked, valid_time AS failed FROM g
+  UNION ALL SELECT pickup_year, pickup_month, 1, 'valid_passengers', rows, valid_passengers FROM g
+  UNION ALL SELECT pickup_year, pickup_month, 2, 'valid_distance', rows, valid_distance FROM g
+  UNION ALL SELECT pickup_year, pickup_month, 3, 'valid_fare', rows, valid_fare FROM g
+  UNION ALL SELECT pickup_year, pickup_month, 4, 'valid_total', rows, valid_total FROM g
+  UNION ALL SELECT pickup_year, pickup_month, 5, 'valid_speed', clean_rows, valid_speed FROM g
+)
+SELECT pickup_year, pickup_month, rule, checked, failed
+FROM r ORDER BY pickup_year NULLS FIRST, pickup_month NULLS FIRST, pos
+"""
+
+RATE_CODE_FARES_SQL = f"""
+SELECT RatecodeID AS rate_code, count(*) AS trip_count, {_total2('total_amount')} AS total_revenue_usd,
+       {_ratio2(f"sum({_d4('fare_amount')})", f"sum({_d4('trip_distance')})")} AS fare_per_mile_usd,
+       {_ratio2(f"sum({_d4('fare_amount')})", f"sum({_d4('trip_duration_min')})")} AS fare_per_minute_usd
+FROM {_FEATURED}
+GROUP BY RatecodeID
+ORDER BY trip_count DESC, rate_code NULLS FIRST
+"""
