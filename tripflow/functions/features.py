@@ -36,32 +36,36 @@ def duration_minutes(pickup: str = "pickup_datetime", dropoff: str = "dropoff_da
     return F.expr(f"(unix_timestamp(`{dropoff}`) - unix_timestamp(`{pickup}`)) / 60")
 
 
-def hour_of(ts: str | Column) -> Column:
-    return F.hour(_c(ts))
+def hour_of(ts: str) -> Column:
+    return F.expr(f"hour(`{ts}`)")
 
 
-def day_num(ts: str | Column) -> Column:
+def day_num(ts: str) -> Column:
     """Weekday number of the date, Sunday 1 to Saturday 7."""
-    return F.dayofweek(F.to_date(_c(ts)))
+    return F.expr(f"dayofweek(to_date(`{ts}`))")
 
 
-def day_name_of_num(num: str | Column) -> Column:
-    """English weekday name of a weekday number, Sunday 1 to Saturday 7."""
+def _day_name_sql(num_sql: str) -> str:
     names = ", ".join(f"'{n}'" for n in WEEKDAY_NAMES)
-    return F.element_at(F.expr(f"array({names})"), _c(num))
+    return f"element_at(array({names}), {num_sql})"
 
 
-def day_name(ts: str | Column) -> Column:
+def day_name_of_num(num: str) -> Column:
+    """English weekday name of a weekday number (column ``num``), Sunday 1 to Saturday 7."""
+    return F.expr(_day_name_sql(f"`{num}`"))
+
+
+def day_name(ts: str) -> Column:
     """Full English weekday name of the date."""
-    return day_name_of_num(day_num(ts))
+    return F.expr(_day_name_sql(f"dayofweek(to_date(`{ts}`))"))
 
 
-def month_of(ts: str | Column) -> Column:
-    return F.month(F.to_date(_c(ts)))
+def month_of(ts: str) -> Column:
+    return F.expr(f"month(to_date(`{ts}`))")
 
 
-def year_of(ts: str | Column) -> Column:
-    return F.year(F.to_date(_c(ts)))
+def year_of(ts: str) -> Column:
+    return F.expr(f"year(to_date(`{ts}`))")
 
 
 def rounded_minutes(minutes: str | Column = "trip_duration_minutes") -> Column:

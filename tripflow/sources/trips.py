@@ -16,7 +16,7 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,15 +97,16 @@ def to_raw_layout(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> Data
     """
     df = normalize_columns(df)
     types = {f.name: f.dataType for f in df.schema}
-    cols: list[Column] = []
+    cols: list[str] = []
     for field in schema:
-        if field.name not in types:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif types[field.name] == field.dataType:
-            cols.append(F.col(field.name))
+        name, target = field.name, field.dataType.simpleString()
+        if name not in types:
+            cols.append(f"CAST(NULL AS {target}) AS `{name}`")
+        elif types[name] == field.dataType:
+            cols.append(f"`{name}`")
         else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            cols.append(f"try_cast(`{name}` AS {target}) AS `{name}`")
+    return df.selectExpr(*cols)
 
 
 def _shared_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType | None:
