@@ -154,3 +154,17 @@ def test_monthly_files_of_two_layouts_group_into_two_runs(spark, sf0001, scratch
     legacy = spark.read.parquet(f"{sf0001}/trips.parquet").count()
     current = spark.read.parquet(f"{sf0001}/trips_recent.parquet").count()
     assert read_raw_trips(spark, scratch).count() == 12 * legacy + 4 * current
+
+
+def test_report_csv_keeps_text_exactly(spark, scratch):
+    # Zone-like names made up for the test: trailing blank, comma, quote, apostrophe, accents.
+    names = ["Fieldston ", "Soho, North", 'The "Hook"', "Governor's Island", "Café", None]
+    df = spark.createDataFrame([(i, n, float(i)) for i, n in enumerate(names)],
+                               "location_id bigint, zone_name string, share double")
+    write_report_csv(df, f"{scratch}/z.csv", ["location_id"])
+    back = (spark.read.option("header", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .schema("location_id bigint, zone_name string, share string")
+            .csv(f"{scratch}/z.csv").orderBy("location_id").collect())
+    assert [r.zone_name for r in back] == names
+    assert [r.share for r in back] == ["0.0", "1.0", "2.0", "3.0", "4.0", "5.0"]

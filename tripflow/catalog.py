@@ -39,22 +39,27 @@ def _dir(data_dir: str) -> str:
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's trip files, both layouts, as one raw table."""
     return read_raw_trips(spark, _dir(data_dir), RAW_PATTERN)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips that pass the five cleaning rules (lazy, not written)."""
     return cleaning.clean_trips(raw_trips(spark, data_dir))
 
 
 def featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with their features, at or under the speed limit (lazy, not written)."""
     return enrich.featured_trips(clean(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The zone lookup, or ``None`` when the folder has none."""
     return _read_zones(spark, f"{_dir(data_dir)}/{ZONES_FILE}")
 
 
 def legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older-layout trip table as stored, with its own column names."""
     return read_trip_table(spark, f"{_dir(data_dir)}/{LEGACY_FILE}")
 
 

@@ -63,9 +63,15 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]
 
     Spark writes it as one part file inside the directory ``path``. Reports
     are bounded aggregates, so one partition holds them; the rows are sorted
-    within it to keep the report order.
+    within it to keep the report order. Text is kept exactly: fields with a
+    comma or quote are quoted, quotes doubled, leading and trailing blanks kept.
     """
     out = as_csv_text(df).coalesce(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    (out.write.mode("overwrite")
+     .option("header", "true")
+     .option("escape", '"')                       # a quote inside a field is doubled
+     .option("ignoreLeadingWhiteSpace", "false")  # text is written exactly, blanks kept
+     .option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
