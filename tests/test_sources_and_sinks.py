@@ -96,6 +96,11 @@ def test_export_writes_one_csv_per_report(spark, sf001, scratch):
     assert hourly[0].startswith("pickup_hour,trip_count")
     assert [int(line.split(",")[0]) for line in hourly[1:]] == list(range(24))
     assert "E" not in "".join(hourly)
+    payment = open(glob.glob(f"{scratch}/reports/payment_analysis.csv/*.csv")[0]).read().splitlines()
+    counts = [int(line.split(",")[1]) for line in payment[1:]]
+    assert counts == sorted(counts, reverse=True) and len(counts) > 2
+    top = open(glob.glob(f"{scratch}/reports/top_pickup_zones.csv/*.csv")[0]).read().splitlines()
+    assert top[1].split(",")[0] == str(catalog.top_pickup_zones(spark, sf001).first().location_id)
     charts = glob.glob(f"{scratch}/reports/charts/*.csv")
     assert len(charts) == 5
     again = stages.export_trip_reports(catalog.featured(spark, sf001), None, f"{scratch}/reports2")

@@ -220,10 +220,22 @@ def chart_series(reports: dict[str, DataFrame], zone_totals_df: DataFrame | None
     return series
 
 
-def _order_of(name: str) -> list[str]:
+def _series_order(name: str) -> list:
+    """The sort columns of a chart series: its report's order, by rank for the top zones."""
+    if name == "top_zone_series":
+        return [F.col("rank")]
+    if name == "monthly_revenue_series":
+        return [F.col("year_month")]
+    base = {"hourly_series": "hourly_analysis", "payment_series": "payment_analysis",
+            "passenger_series": "passenger_analysis"}[name]
+    return _order_of(base)
+
+
+def _order_of(name: str) -> list:
+    """The sort columns, with their directions, of the report called ``name``."""
     for r in ALL_REPORTS:
         if r.name == name:
-            return [c for c, _ in r.order]
+            return r.order_columns()
     return []
 
 
@@ -243,7 +255,7 @@ def export_trip_reports(featured: DataFrame, zones: DataFrame | None, out_dir: s
     totals = zone_totals(cube.where(F.col("set") == "zone"), zones) if use_zones else None
     written = [(name, f"{out_dir}/{name}.csv", ",".join(df.columns)) for name, df in reports.items()]
     writes = [(df, f"{out_dir}/{name}.csv", _order_of(name)) for name, df in reports.items()]
-    writes += [(df, f"{out_dir}/charts/{name}.csv", [])
+    writes += [(df, f"{out_dir}/charts/{name}.csv", _series_order(name))
                for name, df in chart_series(reports, totals).items()]
     # The files are small and independent: their write jobs run side by side.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
