@@ -173,3 +173,8 @@ def test_report_csv_keeps_text_exactly(spark, scratch):
             .csv(f"{scratch}/z.csv").orderBy("location_id").collect())
     assert [r.zone_name for r in back] == names
     assert [r.share for r in back] == ["0.0", "1.0", "2.0", "3.0", "4.0", "5.0"]
+
+
+def test_a_single_file_can_be_read_as_the_feed(spark, sf0001):
+    df = read_raw_trips(spark, f"{sf0001}/trips_recent.parquet")
+    assert df.count() == spark.read.parquet(f"{sf0001}/trips_recent.parquet").count()

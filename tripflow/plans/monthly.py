@@ -66,12 +66,17 @@ class MonthlyReportStore:
     def _file_totals(self, path: str) -> DataFrame:
         raw = read_layouts(self.spark, group_by_schema(self.spark, [path]))
         featured = enrich.featured_trips(cleaning.clean_trips(raw))
-        file_id = path.rstrip("/").rsplit("/", 1)[-1]
-        return partials(featured, MONTH_KEYS, self.SOURCES).withColumn("source_file", F.lit(file_id))
+        return partials(featured, MONTH_KEYS, self.SOURCES).withColumn(
+            "source_file", F.lit(self._file_id(path)))
+
+    @staticmethod
+    def _file_id(path: str) -> str:
+        """A file is known by its full path: equal names in two folders are two files."""
+        return path.rstrip("/")
 
     def process_file(self, path: str) -> None:
         """Fold one file in: store its month totals, then rewrite the months it touches."""
-        file_id = path.rstrip("/").rsplit("/", 1)[-1]
+        file_id = self._file_id(path)
         _dynamic_overwrite(self._file_totals(path), self.totals_path, ["source_file"])
         stored = self.spark.read.parquet(self.totals_path)
         touched = stored.where(F.col("source_file") == file_id).select(*MONTH_KEYS).distinct()

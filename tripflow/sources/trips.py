@@ -34,6 +34,8 @@ def _strip_scheme(path: str) -> str:
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """The files directly inside ``folder`` whose name matches ``pattern``.
 
+    ``folder`` may also name a single file, which is then the only one listed.
+
     Returns ``path, name, length, modified`` without reading any file content: the
     listing runs through Spark's ``binaryFile`` source with the content column
     pruned. Files in subfolders are skipped. A missing or empty folder gives
@@ -52,10 +54,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") ->
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    parent = F.regexp_extract(
-        F.regexp_replace("path", _SCHEME.pattern, ""), r"^(.*)/[^/]*$", 1
-    )
-    return listed.where(parent == F.lit(_strip_scheme(folder))).select(
+    bare = F.regexp_replace("path", _SCHEME.pattern, "")
+    parent = F.regexp_extract(bare, r"^(.*)/[^/]*$", 1)
+    target = F.lit(_strip_scheme(folder))
+    return listed.where((parent == target) | (bare == target)).select(
         "path",
         F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
         F.col("length"),
