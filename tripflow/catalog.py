@@ -423,7 +423,7 @@ def sql_over_trip_views(spark: SparkSession, data_dir: str, query: str = DEMO_SQ
 
 
 def hourly_brief(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demo's hourly query over a cached, narrow copy of the featured trips."""
+    """Trips, revenue and mean fare per pickup hour, over a cached narrow copy of the trips."""
     return views.cached_hourly_brief(featured(spark, data_dir))
 
 
