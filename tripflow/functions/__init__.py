@@ -1,0 +1 @@
+"""Column expressions: cleaning rules, trip features and exact money arithmetic."""

@@ -1,0 +1 @@
+"""Reading the trip feed and the zone lookup; writing tables and report files."""
