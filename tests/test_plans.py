@@ -62,3 +62,18 @@ def test_features_stay_in_generated_code(spark, sf001):
     df = catalog.featured(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_cleaning_and_features_need_no_shuffle(spark, sf001):
+    for df in (catalog.clean(spark, sf001), catalog.featured(spark, sf001),
+               catalog.trip_rule_outcomes(spark, sf001)):
+        plan = _plan(df)
+        assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_all_reports_share_one_scan_in_the_reports_stage(spark, sf001):
+    from tripflow.plans.stages import analyze_trip_reports
+
+    out = analyze_trip_reports(catalog.featured(spark, sf001), catalog.zones(spark, sf001),
+                               log_rows=False)
+    assert "trips.parquet" not in _plan(out)
