@@ -19,3 +19,12 @@ def test_monthly_from_the_command_line(spark, sf0001, scratch, capsys):
     files = [f"{sf0001}/trips.parquet", f"{sf0001}/trips_recent.parquet"]
     assert main(["monthly", "--store", f"{scratch}/store", *files]) == 0
     assert "year_month" in capsys.readouterr().out
+
+
+def test_whole_run_from_the_command_line(spark, sf0001, scratch, capsys):
+    code = main(["run", "--raw", sf0001, "--pattern", "trips*.parquet",
+                 "--zones", f"{sf0001}/zones.parquet", "--out", f"{scratch}/out"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert code == 0
+    assert [line.split("\t")[0] for line in lines[-5:]] == [
+        "profile", "clean", "features", "reports", "export"]
