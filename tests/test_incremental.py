@@ -74,3 +74,15 @@ def test_rewrite_some_months_replaces_only_them(spark, sf001, scratch):
     back = read_featured_months(spark, path)
     assert back.columns == featured.columns
     assert not diff(back.collect(), featured.collect(), ordered=False)
+
+
+def test_streams_before_any_file_arrives(spark, scratch):
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    sources = [("trips_*.parquet", "legacy")]
+    streaming.stream_clean_trips(spark, feed, sources, f"{scratch}/clean", f"{scratch}/ck1")
+    assert streaming.read_clean_table(spark, f"{scratch}/clean").count() == 0
+    streaming.stream_overall_metrics(spark, feed, sources, f"{scratch}/overall", f"{scratch}/ck2")
+    from tripflow.operators.reports import OVERALL_METRICS
+    row = streaming.read_report(spark, f"{scratch}/overall", OVERALL_METRICS).first()
+    assert row.total_trips == 0 and row.total_revenue_usd is None

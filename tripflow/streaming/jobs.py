@@ -22,10 +22,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, enrich
 from ..operators.reports import (HOURLY_ANALYSIS, OVERALL_METRICS, Report, finish, partial_aggs,
-                                 with_units)
+                                 run_report, with_units)
 from ..schema import CLEAN_TRIP_SCHEMA, FEATURED_TRIP_SCHEMA, TRIP_LAYOUTS
 from ..sources.trips import to_raw_layout
 
@@ -120,14 +121,31 @@ def stream_overall_metrics(spark: SparkSession, folder: str, sources: Sequence[t
     return _running_report(spark, folder, sources, OVERALL_METRICS, result_path, checkpoint, once)
 
 
+def _written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet(path)
+    """The clean table a stream appended to; empty before the first batch."""
+    df = _written(spark, path, CLEAN_TRIP_SCHEMA)
+    return spark.createDataFrame([], CLEAN_TRIP_SCHEMA) if df is None else df
 
 
 def read_featured_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEATURED_TRIP_SCHEMA).parquet(path)
+    """The featured table a stream appended to; empty before the first batch."""
+    df = _written(spark, path, FEATURED_TRIP_SCHEMA)
+    return spark.createDataFrame([], FEATURED_TRIP_SCHEMA) if df is None else df
 
 
 def read_report(spark: SparkSession, path: str, report: Report) -> DataFrame:
-    df = spark.read.parquet(path)
+    """The report a running aggregation published; before any trip, the report of no trips."""
+    empty = run_report(spark.createDataFrame([], FEATURED_TRIP_SCHEMA), report)
+    df = _written(spark, path, empty.schema)
+    if df is None:
+        return empty
     return df.orderBy(*report.order_columns()) if report.order else df
