@@ -86,3 +86,7 @@ def test_streams_before_any_file_arrives(spark, scratch):
     from tripflow.operators.reports import OVERALL_METRICS
     row = streaming.read_report(spark, f"{scratch}/overall", OVERALL_METRICS).first()
     assert row.total_trips == 0 and row.total_revenue_usd is None
+
+
+def test_monthly_store_before_any_file(spark, scratch):
+    assert MonthlyReportStore(spark, scratch).report().count() == 0

@@ -21,6 +21,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, enrich
 from ..operators.reports import MONTHLY_ANALYSIS, finish, merge_aggs, partials
@@ -87,12 +88,18 @@ class MonthlyReportStore:
         log.info("monthly report updated from %s", path)
 
     def report(self) -> DataFrame:
+        """The stored report, by year and month; empty before the first file."""
         cols = ["pickup_year", "pickup_month", "year_month", "trip_count", "total_revenue_usd",
                 "avg_fare_usd", "avg_distance_miles"]
         schema = ("pickup_year int, pickup_month int, year_month string, trip_count bigint, "
                   "total_revenue_usd double, avg_fare_usd double, avg_distance_miles double")
-        return (self.spark.read.schema(schema).parquet(self.report_path)
-                .select(*cols).orderBy(*MONTH_KEYS))
+        try:
+            stored = self.spark.read.schema(schema).parquet(self.report_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            stored = self.spark.createDataFrame([], schema)
+        return stored.select(*cols).orderBy(*MONTH_KEYS)
 
 
 def upsert_monthly_analysis(spark: SparkSession, files: list[str], root: str) -> DataFrame:
