@@ -3,12 +3,11 @@
 Jobs that write tables, checkpoints or streaming state need a folder every
 executor can reach. On a cluster that is the shared folder named by
 ``spark.checkpoint.dir``; it is read from the session and never replaced.
-Only a local-mode session without that setting gets a fresh temporary folder.
+Without that setting it is a folder in the session's SQL warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,23 +32,16 @@ def build_session(master: str | None = None, app_name: str = "tripflow",
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up for ``DataFrame.checkpoint``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    A local session without one gets a new temporary folder; a cluster
-    session without one is a configuration error.
+    That is ``spark.checkpoint.dir``; a session without it uses a folder in its
+    SQL warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tripflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
