@@ -27,8 +27,8 @@ from tripflow.session import materialize
 
 #: 40 bands of 6 values: two sets of similarity 0.8 share no bucket in 5 of a million cases.
 BANDS, BAND_VALUES = 40, 6
-#: Partners of one class compared in one go.
-PARTNERS = 500
+#: Partners of one class compared in one go, and classes held at a time while others stream past.
+PARTNERS, ASKING = 500, 100
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -86,6 +86,70 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return partners.union(firsts).repartition("a", "chunk").sortWithinPartitions("a", "chunk", F.col("b").asc_nulls_first()).mapInPandas(measure, schema)
 
 
+def compare_apart(apart: DataFrame, reached: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) of classes that their bucket's first ``a`` doesn't reach, with others of its buckets.
+
+    Both tables have ``a``, ``b``, ``own`` (the component of ``b``) and ``near``
+    (similarity of ``a`` and ``b``). Classes apart meet one another in blocks, and
+    those reached unless all are too far from ``a`` for that. A task holds one
+    block's sets and streams the others past them. Of the links from a class to a
+    component one is returned.
+    """
+    reach = 1 - percent / 100 + 1e-9
+    asked = apart.groupBy("a").agg(F.count("*").alias("asking"), F.max("near").alias("nearest"))
+    close = asked.where(F.col("nearest") >= 1 - 2 * reach).select("a")
+    others = materialize(apart.union(reached.join(close, "a", "left_semi")))
+    blocks = asked.join(others.groupBy("a").agg(F.count("*").alias("asked")), "a").where("asked > 1").select(
+        "a", F.ceil(F.col("asking") / ASKING).alias("rows"), F.ceil(F.col("asked") / PARTNERS).alias("columns"))
+
+    def dealt(frame: DataFrame, own: str, other: str, side: int) -> DataFrame:
+        place = F.pmod(F.xxhash64("b"), F.col(own)).alias(own)
+        return frame.join(blocks, "a").select("a", "b", "own", "near", F.lit(side).alias("side"), place, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)) \
+            .select("a", "rows", "columns", "side", "b", "own", "near")
+
+    rows = dealt(apart, "rows", "columns", 0).union(dealt(others, "columns", "rows", 1))
+    rows = rows.join(texts, rows.b == texts.doc_id).drop("doc_id")
+    schema = T.StructType([T.StructField("a", apart.schema["b"].dataType), T.StructField("b", apart.schema["b"].dataType)])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, asking, told = None, [], set()
+        for batch in batches:
+            found, own_texts = [], batch["text"].tolist()
+            for part in in_portions(own_texts):
+                sets, run = shingle_sets(own_texts[part], words), batch.iloc[part].reset_index(drop=True)
+                block = run[["a", "rows", "columns", "side"]]
+                for _, here in run.groupby(block.ne(block.shift()).any(axis=1).cumsum()):
+                    key = tuple(here[["a", "rows", "columns"]].iloc[0])
+                    if key != cell:
+                        cell, asking, told = key, [], set()
+                    members = list(zip(here["b"], here["own"], here["near"], (sets[i] for i in here.index)))
+                    if here["side"].iloc[0] == 0:
+                        asking += members
+                    else:
+                        found += _links(asking, members, reach, percent, told)
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    return rows.repartition("a", "rows", "columns").sortWithinPartitions("a", "rows", "columns", "side").mapInPandas(search, schema)
+
+
+def _links(asking: list[tuple], others: list[tuple], reach: float, percent: int, told: set) -> Iterator[tuple]:
+    """Pairs of ids that are similar enough, one for each asking class and other component."""
+    ids, groups, near, sets = map(list, zip(*others))
+    sizes = np.array([len(s) for s in sets])
+    groups, near, starts = np.array(groups), np.array(near), np.cumsum(sizes) - sizes
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    for b, own, own_near, shingles in asking:
+        held = np.zeros(len(values), bool)
+        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+        held[at[values[at] == shingles]] = True
+        common = np.add.reduceat(held[place].astype("int64"), starts)
+        linked = (groups != own) & (np.abs(near - own_near) <= reach) & (common * 100 >= percent * (sizes + len(shingles) - common))
+        for i in np.flatnonzero(linked).tolist():
+            if (b, groups[i]) not in told:
+                told.add((b, groups[i]))
+                yield b, ids[i]
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -102,8 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     members = signed.join(classes, ["a", "b"]).select("doc_id", "class", "bands")
     buckets = materialize(members.where("doc_id = class").select(F.explode("bands").alias("bucket"), F.col("class").alias("b")))
     firsts = buckets.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(buckets.join(firsts, "bucket").where("a < b").select("bucket", "a", "b"))
-    pairs = shared.select("a", "b").distinct()
+    pairs = materialize(buckets.join(firsts, "bucket").where("a < b").select("a", "b").distinct())
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("wanted")
     near = materialize(texts.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi"))
     compared = materialize(compare(pairs, near, words))
@@ -111,19 +174,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     links = compared.where(linked).select("a", "b")
     grouped = connected_components(links)
 
-    # Classes that their bucket's first doesn't reach, and how near they are to it.
-    apart = compared.where(~linked).join(grouped.toDF("a", "group_a"), "a", "left").join(grouped.toDF("b", "group_b"), "b", "left") \
-        .where("not coalesce(group_a, a) <=> coalesce(group_b, b)") \
-        .select("a", "b", F.coalesce("group_b", "b").alias("own"), (F.col("common") / F.col("either")).alias("near"))
-    apart = materialize(shared.join(apart, ["a", "b"]))
-    within = shared.join(compared.where(linked), ["a", "b"]).join(grouped.toDF("b", "group"), "b") \
-        .select("bucket", F.col("b").alias("x"), F.col("group").alias("group_x"), (F.col("common") / F.col("either")).alias("near_x"))
-    others = apart.select("bucket", F.col("b").alias("x"), F.col("own").alias("group_x"), F.col("near").alias("near_x")).union(within)
-    reach = 1 - percent / 100 + 1e-9
-    rest = apart.select("bucket", F.col("b").alias("y"), "own", "near").join(others, "bucket") \
-        .where((F.col("own") != F.col("group_x")) & (F.abs(F.col("near") - F.col("near_x")) <= reach)) \
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = materialize(compare(rest, near, words).where(linked).select("a", "b"))
+    # Classes that their bucket's first doesn't reach.
+    near_first = (F.col("common") / F.col("either")).alias("near")
+    apart = materialize(
+        compared.where(~linked).select("a", "b", near_first)
+        .join(grouped.toDF("a", "group_a"), "a", "left").join(grouped.toDF("b", "group_b"), "b", "left")
+        .withColumn("own", F.coalesce("group_b", "b")).where(F.coalesce("group_a", "a") != F.col("own")).select("a", "b", "own", "near"))
+    reached = compared.where(linked).select("a", "b", near_first).join(grouped.toDF("b", "own"), "b").select("a", "b", "own", "near")
+    more = materialize(compare_apart(apart, reached, near, words, percent))
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
     same = members.where("doc_id <> class").select("doc_id", "class")
