@@ -49,7 +49,7 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                 for k in range(BAND_VALUES):
                     keys = mix(keys * np.uint64(31) + found[:, :, k])
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].array, "n_shingles": [len(s) for s in sets],
+                    "doc_id": batch["doc_id"].iloc[part].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "a": [int(s.sum().view("int64")) for s in sets], "b": [int(mix(s + np.uint64(1)).sum().view("int64")) for s in sets],
                     "bands": [k if len(s) else [] for s, k in zip(sets, keys.view("int64"))]})
 

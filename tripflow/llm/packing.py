@@ -50,7 +50,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int,
                 first = (ends - tokens)[doc] + start
                 data = memoryview(ids.astype("<u4").tobytes())
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].iloc[doc].array, "start": start, "length": size, "doc_tokens": tokens[doc],
+                    "doc_id": batch["doc_id"].iloc[part].iloc[doc].to_numpy(), "start": start, "length": size, "doc_tokens": tokens[doc],
                     "ids": [bytes(data[4 * a:4 * (a + n)]) for a, n in zip(first.tolist(), size.tolist())]})
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInPandas(cut, schema)
