@@ -40,8 +40,8 @@ def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     best = np.full(n, len(COUNTS) - 1, "int8")
     for s in range(len(COUNTS) - 2, -1, -1):
         over = low >> np.uint64(WIDTHS[s]) > 0
-        if n - np.count_nonzero(over) < n // 50:
-            break  # hardly any run of ids fits here or in narrower selectors
+        if n - np.count_nonzero(over) < n // 5:
+            break  # too few ids fit here, or in narrower selectors, for runs of them
         bad = np.where(over, place, n)
         bad = np.minimum.accumulate(bad[::-1])[::-1]
         best[bad >= np.minimum(place + COUNTS[s], run_end)] = s

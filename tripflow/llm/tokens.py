@@ -2,7 +2,7 @@
 
 Tokenizers that split at white space before they merge give a word the same ids
 wherever it stands. So a text is cut where such a tokenizer surely cuts too, new
-pieces are encoded by the ``tokenizers`` library in one batch, and texts are put
+pieces are encoded by the ``tokenizers`` library, many at a time, and texts are put
 together from the ids of their pieces. The ids equal those of the whole text.
 """
 
@@ -13,14 +13,17 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
+from operator import itemgetter
 
 import numpy as np
 
 #: White space with the letters after it, if punctuation or white space follows; else white space with all up to the next.
 PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[.,!?\s]|\Z)|\s*\S+|\s+")
 #: Pieces a worker remembers before it starts again, and characters encoded at a time.
-MOST_PIECES = 1_500_000
+MOST_PIECES = 1_200_000
 CHARS_AT_ONCE = 2_000_000
+#: New pieces encoded as one text.
+JOINED = 500
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -52,20 +55,32 @@ class PieceEncoder:
         return np.fromiter(map(self.known.get, pieces, repeat(-1)), "int64", len(pieces))
 
     def _learn(self, pieces: list[str]) -> None:
-        for first in range(0, len(pieces), 20_000):
-            part = pieces[first:first + 20_000]
+        # A space and a word can follow another such piece in one text, which is faster to encode than each alone.
+        joined = [p for p in pieces if len(p) > 1 and p[0] == " " and not p[1].isspace()]
+        for first in range(0, len(joined), JOINED):
+            part = joined[first:first + JOINED]
+            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            places = np.fromiter(map(itemgetter(0), found.offsets), "int64", len(found))
+            ends = np.cumsum(np.fromiter(map(len, part), "int64", len(part)))
+            self._store(part, np.array(found.ids, "uint32"), np.searchsorted(places, ends))
+        alone = [p for p in pieces if not (len(p) > 1 and p[0] == " " and not p[1].isspace())]
+        for first in range(0, len(alone), 20_000):
+            part = alone[first:first + 20_000]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            ends = self.starts[self.starts_used] + np.cumsum(list(map(len, found)))
-            n = self.starts_used + len(part)
-            if n + 1 > len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros(max(len(self.starts), len(part)), "int64")])
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), "uint32")])
-            begin = int(self.starts[self.starts_used])
-            self.ids[begin:ends[-1]] = np.fromiter(chain.from_iterable(found), "uint32", int(ends[-1]) - begin)
-            self.starts[self.starts_used + 1:n + 1] = ends
-            self.known.update(zip(part, range(self.starts_used, n)))
-            self.starts_used = n
+            self._store(part, np.fromiter(chain.from_iterable(found), "uint32"), np.cumsum(list(map(len, found))))
+
+    def _store(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Remember the pieces' ids, which end at ``ends`` in ``ids``."""
+        used = self.starts_used
+        begin = int(self.starts[used])
+        if used + len(pieces) + 1 > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros(max(len(self.starts), len(pieces)), "int64")])
+        if begin + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), "uint32")])
+        self.ids[begin:begin + len(ids)] = ids
+        self.starts_used = used + len(pieces)
+        self.starts[used + 1:self.starts_used + 1] = begin + ends
+        self.known.update(zip(pieces, range(used, self.starts_used)))
 
     def encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids joined, each text's followed by ``end_id``, and where each text ends."""
