@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import math
 import os
 
@@ -57,15 +59,17 @@ def test_preview_and_partitions(spark, sf001):
     assert len({r.partition for r in parts}) == len(parts) and all(r.rows > 0 for r in parts)
 
 
-def test_file_inventory_skips_other_files_and_subfolders(spark, scratch):
+def test_file_inventory_counts_part_files_and_skips_the_rest(spark, scratch):
     rows = [legacy_row(0, 600, 1, 2.0, 10.0, 2.0, 12.8, 1)]
-    write_legacy(spark, rows, f"{scratch}/sub.parquet")
+    write_legacy(spark, rows, f"{scratch}/archive")
+    write_legacy(spark, rows, f"{scratch}/table.parquet")
+    part = next(p.stat().st_size for p in Path(scratch, "table.parquet").glob("*.parquet"))
     with open(f"{scratch}/notes.txt", "w") as fh:
         fh.write("not a trip file")  # made up for the test
     with open(f"{scratch}/a.parquet", "wb") as fh:
         fh.write(b"x" * 100)
     inv = prof.file_inventory(spark, scratch).first()
-    assert (inv.files, inv.bytes, inv.gib) == (1, 100, 0.0)
+    assert (inv.files, inv.bytes, inv.gib) == (2, 100 + part, 0.0)
     empty = prof.file_inventory(spark, f"{scratch}/missing").first()
     assert (empty.files, empty.bytes, empty.gib) == (0, 0, 0.0)
 

@@ -32,15 +32,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--pattern", default="*.parquet", help="file name pattern of trip files")
     run.add_argument("--zones", default=None, help="zone lookup (CSV or Parquet)")
     run.add_argument("--out", required=True, help="output folder")
+    run.add_argument("--files", type=int, default=None, help="most files per written table; no limit by default")
 
     clean = sub.add_parser("clean", help="validate raw trips and write the clean table")
     clean.add_argument("--raw", required=True)
     clean.add_argument("--pattern", default="*.parquet")
     clean.add_argument("--out", required=True)
+    clean.add_argument("--files", type=int, default=None)
 
     feat = sub.add_parser("features", help="enrich the clean table and write the featured table")
     feat.add_argument("--clean", required=True)
     feat.add_argument("--out", required=True)
+    feat.add_argument("--files", type=int, default=None)
 
     rep = sub.add_parser("reports", help="compute and log the eight reports")
     rep.add_argument("--featured", required=True)
@@ -63,15 +66,15 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master)
     if args.command == "run":
-        result = stages.run_all_stages(spark, args.raw, args.pattern, args.zones, args.out)
+        result = stages.run_all_stages(spark, args.raw, args.pattern, args.zones, args.out, args.files)
         finished = result.collect()
         for row in finished:
             print(f"{row.stage}\t{row.rows}")
         return 0 if len(finished) == len(stages.STAGES) else 1
     if args.command == "clean":
-        print(stages.clean_stage(spark, args.raw, args.pattern, args.out))
+        print(stages.clean_stage(spark, args.raw, args.pattern, args.out, args.files))
     elif args.command == "features":
-        print(stages.features_stage(spark, args.clean, args.out))
+        print(stages.features_stage(spark, args.clean, args.out, args.files))
     elif args.command == "reports":
         zones = read_zones(spark, args.zones)
         stages.analyze_trip_reports(spark.read.parquet(args.featured), zones, args.top).show()

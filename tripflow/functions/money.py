@@ -74,6 +74,16 @@ def units(col: str) -> Column:
     )
 
 
+def wide_units(col: str) -> Column:
+    """As :func:`units`, but for values of any size, as ``decimal(38,0)``.
+
+    NULL only for NULL, NaN or infinity; a value beyond ``decimal(38,4)`` is an error.
+    """
+    x = _name(col)
+    return F.when(F.expr(f"abs({x}) < 1E11D"), units(col).cast("decimal(38,0)")).when(
+        F.expr(f"abs({x}) < double('infinity')"), F.expr(f"CAST(CAST({x} AS {WIDE_TYPE}) * {UNITS_PER_DOLLAR} AS DECIMAL(38,0))"))
+
+
 def exact(col: str | Column) -> Column:
     """The value taken to four decimals as ``decimal(18,4)`` (the slow, reference form)."""
     return _col(col).try_cast(EXACT_TYPE)

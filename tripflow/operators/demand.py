@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import features as feat
 from ..functions.money import ratio2, total2
 from .reports import AVG_DISTANCE, AVG_FARE, REVENUE, Measure, Report, finish, merge_aggs, partials
-from .zones import bounded_broadcast
 
 BOROUGH_HOURLY_DEMAND = Report(
     "borough_hourly_demand", ("borough", "pickup_hour"),
@@ -43,7 +42,7 @@ WEEKDAY_HOUR_DEMAND = Report(
 
 def _zone_side(zones: DataFrame, id_name: str, **renames: str) -> DataFrame:
     cols = [F.col("LocationID").alias(id_name)] + [F.col(src).alias(dst) for dst, src in renames.items()]
-    return bounded_broadcast(zones.select(*cols))
+    return zones.select(*cols)
 
 
 def borough_hourly_demand(featured: DataFrame, zones: DataFrame) -> DataFrame:

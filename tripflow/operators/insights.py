@@ -15,7 +15,6 @@ from ..functions.money import ratio2, total2
 from .reports import (DAILY_ANALYSIS, HOURLY_ANALYSIS, MONTHLY_ANALYSIS, from_cube, partials,
                       report_cube)
 from ..session import materialize
-from .zones import bounded_broadcast
 
 
 def _all() -> Window:
@@ -42,7 +41,7 @@ def borough_share(featured: DataFrame, zones: DataFrame) -> DataFrame:
     """Each pickup borough's percentage of all trips, unmatched trips in the denominator."""
     per_location = partials(featured, ["PULocationID"], []).select(
         "PULocationID", "n", F.sum("n").over(_all()).alias("all_n"))
-    side = bounded_broadcast(zones)
+    side =(zones)
     joined = per_location.join(side, per_location["PULocationID"] == side["LocationID"], "inner")
     per_borough = joined.groupBy(F.col("Borough").alias("borough")).agg(
         F.sum("n").alias("total_trips"), F.max("all_n").alias("all_n"))
@@ -128,12 +127,12 @@ def report_reconciliation(featured: DataFrame, zones: DataFrame | None) -> DataF
     cube = materialize(report_cube(featured))
     per_set = cube.groupBy("set").agg(
         F.sum("n").alias("group_n"), F.sum("s_total_amount").alias("group_s"))
-    names = F.create_map(*[x for report, s in RECONCILED for x in (F.lit(s), F.lit(report))])
-    rows = per_set.where(F.col("set").isin([s for _, s in RECONCILED])).select(
-        names[F.col("set")].alias("report"), "group_n", "group_s")
+    # Without trips a report has no groups, but still its row here.
+    names = featured.sparkSession.createDataFrame(RECONCILED, "report string, set string")
+    rows = names.join(per_set, "set", "left").select("report", "group_n", "group_s")
     if zones is not None:
         located = cube.where((F.col("set") == "zone") & F.col("PULocationID").isNotNull())
-        ids = bounded_broadcast(zones.select("LocationID"))
+        ids = zones.select("LocationID")
         matched = located.join(ids, located["PULocationID"] == ids["LocationID"], "left_semi")
         rows = rows.unionByName(matched.agg(
             F.lit("borough_analysis").alias("report"),

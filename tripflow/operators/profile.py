@@ -59,18 +59,22 @@ def null_profile(df: DataFrame) -> DataFrame:
     return out.select("column_name", "null_count", "null_pct")
 
 
+def table_of_path() -> Column:
+    """The table a row was read from: its file's name, or that of the table folder around it."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"^.*?/([^/]+)\.parquet(/[^/]*)?$", 1)
+
+
 def file_null_profile(df: DataFrame, tables: DataFrame | None = None,
                       table_of_file: Column | None = None) -> DataFrame:
     """Per table and column: type, missing count and percentage, in one grouped pass.
 
     ``df`` is one layout of trip files read together; rows are attributed to
-    their table by the file they came from (by default the file name without
-    its ``.parquet`` extension). ``tables`` (column ``table``) lists every
+    their table by the file they came from (see :func:`table_of_path`). ``tables`` (column ``table``) lists every
     table expected, so that an empty file still gets its rows, with zero
     counts and NULL percentages.
     """
     if table_of_file is None:
-        table_of_file = F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "")
+        table_of_file = table_of_path()
     fields = list(df.schema)
     keyed = df.select(*[F.col(f"`{f.name}`") for f in fields], table_of_file.alias("__table"))
     aggs = [F.count(F.lit(1)).alias("__rows")]

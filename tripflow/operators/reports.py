@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
-from ..functions.money import mean2, total2, units
+from ..functions.money import mean2, total2, units, wide_units
 
 
 @dataclass(frozen=True)
@@ -140,9 +140,13 @@ MEASURED = ["total_amount", "fare_amount", "trip_distance", "trip_duration_min",
             "tip_amount", "tip_percentage"]
 
 
+# Measures that no cleaning rule bounds.
+UNBOUNDED = {"tip_amount", "tip_percentage"}
+
+
 def with_units(df: DataFrame, keys: list[str], sources: list[str]) -> DataFrame:
     """The group keys and, per measured column ``x``, ``u_x``: its value in 1/10000 units."""
-    return df.select(*[F.col(k) for k in keys], *[units(s).alias(f"u_{s}") for s in sources])
+    return df.select(*[F.col(k) for k in keys], *[(wide_units if s in UNBOUNDED else units)(s).alias(f"u_{s}") for s in sources])
 
 
 def partial_aggs(sources: list[str]) -> list[Column]:
@@ -283,4 +287,6 @@ def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None =
 def from_cube(cube: DataFrame, report: Report, ordered: bool = True) -> DataFrame:
     """A trip report read from the cube."""
     totals = cube.where(F.col("set") == SET_OF_REPORT[report.name])
+    if not report.keys:  # one row also for no trips at all
+        totals = totals.agg(*merge_aggs(MEASURED))
     return finish(totals, report, ordered)

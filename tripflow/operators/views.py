@@ -26,6 +26,8 @@ def register_views(featured: DataFrame, zones: DataFrame | None) -> None:
     featured.createOrReplaceTempView(TRIPS_VIEW)
     if zones is not None:
         zones.createOrReplaceTempView(ZONES_VIEW)
+    else:  # an earlier folder's lookup must not answer
+        featured.sparkSession.catalog.dropTempView(ZONES_VIEW)
 
 
 def sql_over_trip_views(spark: SparkSession, featured: DataFrame, zones: DataFrame | None,

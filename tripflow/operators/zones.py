@@ -1,9 +1,9 @@
 """Joining trips to the zone lookup, and the zone reports.
 
-The lookup is a dimension keyed by ``LocationID``. It is broadcast only after
-its row count has been checked against a bound; beyond the bound the join
-falls back to a shuffle join, where adaptive execution splits skewed keys (a
-single pickup zone may hold a large share of all trips).
+The lookup is a dimension keyed by ``LocationID``. Spark broadcasts it while its
+size is under ``spark.sql.autoBroadcastJoinThreshold``; beyond that, adaptive
+execution splits skewed keys of the shuffle join (a single pickup zone may hold
+a large share of all trips).
 
 The zone reports never join trip by trip: trips are first reduced to exact
 totals per pickup location (combined per task before the shuffle), and only
@@ -13,8 +13,6 @@ zone totals, which is exact because the totals are integer sums and counts.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,38 +20,16 @@ from ..functions.money import total2
 from .reports import (BOROUGH_ANALYSIS, MEASURED, TOP_PICKUP_ZONES, Report, finish,
                       merge_aggs, partials)
 
-log = logging.getLogger(__name__)
-
-# Largest lookup broadcast to every task; a larger one is joined with a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check is a count over the lookup (a small job over a small table); it
-    stops at ``max_rows + 1`` rows, so it stays cheap for a large table too.
-    """
-    rows = df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df)
-    log.warning("lookup has more than %d rows; joining with a shuffle", max_rows)
-    return df
-
-
-def join_pickup_zones(trips: DataFrame, zones: DataFrame,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_pickup_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each trip paired with every zone row whose ``LocationID`` equals its ``PULocationID``.
 
     An inner equi-join: NULL and unmatched pickup ids drop out, zones without
     trips do not appear, zone text is kept exactly.
     """
-    side = bounded_broadcast(zones, max_broadcast_rows)
-    return trips.join(side, trips["PULocationID"] == side["LocationID"], "inner")
+    return trips.join(zones, trips["PULocationID"] == zones["LocationID"], "inner")
 
 
-def zone_totals(featured: DataFrame, zones: DataFrame, sources: list[str] | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def zone_totals(featured: DataFrame, zones: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """Exact totals per pickup zone, joined to the lookup.
 
     ``featured`` may already be per-location totals (columns ``PULocationID``,
@@ -65,8 +41,7 @@ def zone_totals(featured: DataFrame, zones: DataFrame, sources: list[str] | None
     else:
         per_location = partials(featured.where(F.col("PULocationID").isNotNull()),
                                 ["PULocationID"], sources)
-    side = bounded_broadcast(zones, max_broadcast_rows)
-    return per_location.join(side, per_location["PULocationID"] == side["LocationID"], "inner")
+    return per_location.join(zones, per_location["PULocationID"] == zones["LocationID"], "inner")
 
 
 def top_pickup_zones_from(totals: DataFrame, k: int = 20) -> DataFrame:
@@ -104,7 +79,7 @@ def unmatched_pickup_trips(featured: DataFrame, zones: DataFrame) -> DataFrame:
     the trips never meet the lookup row by row.
     """
     per_location = partials(featured, ["PULocationID"], ["total_amount"])
-    ids = bounded_broadcast(zones.select("LocationID"))
+    ids = zones.select("LocationID")
     unmatched = per_location.join(ids, per_location["PULocationID"] == ids["LocationID"],
                                   "left_anti")
     return unmatched.select(

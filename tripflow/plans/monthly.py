@@ -21,12 +21,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, enrich
 from ..operators.reports import MONTHLY_ANALYSIS, finish, merge_aggs, partials
 from ..schema import FEATURED_COLUMNS, FEATURED_TRIP_SCHEMA
-from ..sources.trips import group_by_schema, read_layouts
+from ..session import materialize
+from ..sources.trips import qualified, read_trip_table, to_raw_layout, trip_tables
 
 log = logging.getLogger(__name__)
 
@@ -65,23 +67,25 @@ class MonthlyReportStore:
         self.report_path = f"{root}/monthly_analysis"
 
     def _file_totals(self, path: str) -> DataFrame:
-        raw = read_layouts(self.spark, group_by_schema(self.spark, [path]))
-        featured = enrich.featured_trips(cleaning.clean_trips(raw))
-        return partials(featured, MONTH_KEYS, self.SOURCES).withColumn(
-            "source_file", F.lit(self._file_id(path)))
+        featured = enrich.featured_trips(cleaning.clean_trips(to_raw_layout(read_trip_table(self.spark, path))))
+        return partials(featured, MONTH_KEYS, self.SOURCES)
 
-    @staticmethod
-    def _file_id(path: str) -> str:
-        """A file is known by its full path: equal names in two folders are two files."""
-        return path.rstrip("/")
+    def _stored_totals(self, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.totals_path).where("pickup_year is not null")
 
     def process_file(self, path: str) -> None:
         """Fold one file in: store its month totals, then rewrite the months it touches."""
-        file_id = self._file_id(path)
-        _dynamic_overwrite(self._file_totals(path), self.totals_path, ["source_file"])
-        stored = self.spark.read.parquet(self.totals_path)
-        touched = stored.where(F.col("source_file") == file_id).select(*MONTH_KEYS).distinct()
-        months = stored.join(touched, MONTH_KEYS, "left_semi")
+        file_id = F.lit(qualified(self.spark, path))
+        totals = materialize(self._file_totals(path))
+        schema = T.StructType([*totals.schema, T.StructField("source_file", T.StringType())])
+        # A row without a month makes even an empty file replace what was stored of it.
+        empty = self.spark.createDataFrame([(None,) * len(totals.columns)], T.StructType([T.StructField(f.name, f.dataType) for f in totals.schema]))
+        touched = totals.select(*MONTH_KEYS)
+        if trip_tables(self.spark, self.totals_path, "source_file=*"):
+            # Months that the file held before and may have lost.
+            touched = materialize(touched.union(self._stored_totals(schema).where(F.col("source_file") == file_id).select(*MONTH_KEYS)).distinct())
+        _dynamic_overwrite(totals.union(empty).withColumn("source_file", file_id), self.totals_path, ["source_file"])
+        months = touched.join(self._stored_totals(schema), MONTH_KEYS, "left")
         merged = months.groupBy(*MONTH_KEYS).agg(*merge_aggs(self.SOURCES))
         report = finish(merged, MONTHLY_ANALYSIS, ordered=False)
         _dynamic_overwrite(report, self.report_path, MONTH_KEYS)
@@ -99,7 +103,8 @@ class MonthlyReportStore:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             stored = self.spark.createDataFrame([], schema)
-        return stored.select(*cols).orderBy(*MONTH_KEYS)
+        # A month that a corrected file has emptied stays stored with no trips.
+        return stored.where("trip_count > 0").select(*cols).orderBy(*MONTH_KEYS)
 
 
 def upsert_monthly_analysis(spark: SparkSession, files: list[str], root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from ..operators.zones import (borough_analysis_from, top_pickup_zones_from, top
                                zone_totals)
 from ..session import materialize
 from ..sources.sinks import write_report_csv, write_table, written_count
-from ..sources.trips import layout_groups, read_layouts
+from ..sources.trips import holds, layout_groups, read_layouts
 from ..sources.zones import read_zones
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def profile_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parque
         names = spark.createDataFrame([(_table_name(p),) for p in group_paths], "table string")
         nulls.append(prof.file_null_profile(df, names))
         per_file = df.select(
-            F.regexp_replace(F.col("_metadata.file_name"), r"\.parquet$", "").alias("table")
+            prof.table_of_path().alias("table")
         ).groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
         counts.append(names.join(per_file, "table", "left").select(
             "table", F.coalesce(F.col("rows"), F.lit(0)).alias("rows")))
@@ -95,8 +95,8 @@ def profile_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parque
         inventory=prof.file_inventory(spark, folder, pattern),
         row_counts=count_df,
         schema=prof.schema_profile(spark, schemas),
-        nulls=null_df.orderBy("table", "position").select(
-            "table", "column_name", "data_type", "null_count", "null_pct"),
+        nulls=materialize(null_df.orderBy("table", "position").select(
+            "table", "column_name", "data_type", "null_count", "null_pct")),  # logged and returned
         duplicates=dups,
         preview=prof.preview(raw),
         partitions=prof.partition_profile(raw),
@@ -155,7 +155,7 @@ def features_stage(spark: SparkSession, clean_path: str, out_path: str,
 # --- reports --------------------------------------------------------------------
 
 def _has_locations(featured: DataFrame) -> bool:
-    return "PULocationID" in featured.columns
+    return holds(featured, "PULocationID")
 
 
 def build_reports(cube: DataFrame, zones: DataFrame | None, top_k: int = 20,
@@ -275,7 +275,7 @@ STAGES = ["profile", "clean", "features", "reports", "export"]
 
 
 def run_all_stages(spark: SparkSession, folder: str, pattern: str, zones_path: str | None,
-                   out_dir: str) -> DataFrame:
+                   out_dir: str, files: int | None = None) -> DataFrame:
     """Run the five stages in order; one row per stage that finished.
 
     ``rows`` is the raw row count for profile, the rows written for clean and
@@ -290,18 +290,17 @@ def run_all_stages(spark: SparkSession, folder: str, pattern: str, zones_path: s
         return log_profile(profile_raw_trips(spark, folder, pattern, zones_path))
 
     def clean() -> int:
-        return clean_stage(spark, folder, pattern, clean_path)
+        return clean_stage(spark, folder, pattern, clean_path, files)
 
     def features() -> int:
-        return features_stage(spark, clean_path, featured_path)
+        return features_stage(spark, clean_path, featured_path, files)
 
     def reports() -> int:
         counts = analyze_trip_reports(spark.read.parquet(featured_path), zones)
         return counts.count()
 
     def export() -> int:
-        files = export_trip_reports(spark.read.parquet(featured_path), zones, f"{out_dir}/reports")
-        return files.count()
+        return export_trip_reports(spark.read.parquet(featured_path), zones, f"{out_dir}/reports").count()
 
     done = []
     for name, step in zip(STAGES, [profile, clean, features, reports, export]):

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tripflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on, wall-clock UTC, and no UI."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
+    """A session with adaptive execution on, wall-clock UTC, and no UI.
+
+    ``checkpoint_dir`` holds only where the configuration names no folder yet.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +32,10 @@ def build_session(master: str | None = None, app_name: str = "tripflow",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if checkpoint_dir and not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -1,13 +1,13 @@
 """Reading the raw trip feed.
 
-The feed is a folder of Parquet files, one or more per month. Files of the
-two layouts (see :mod:`tripflow.schema`) cannot be read in one scan: Spark
-refuses to read a bigint column as double or the other way round, and a
-merged schema would fail on the same conflict. So the files are listed and
-split into runs that share a schema (by bisection over merged footer reads),
-each run is scanned with its schema, brought to the unified raw layout, and
-the runs are combined with ``unionByName``. The scan stays a single narrow stage: no shuffle, filters
-and column pruning still reach each Parquet scan.
+The feed is a folder of Parquet tables, one or more per month; a table is a
+file or a folder of part files. Tables of different layouts (see
+:mod:`tripflow.schema`) cannot be read in one scan: Spark refuses to read a
+bigint column as double or the other way round. If all tables agree, one scan
+of the folder reads them; else each layout is scanned on its own, brought to
+the unified raw layout, and the scans are combined with ``unionByName``. That
+stays a single narrow stage: no shuffle, and filters and column pruning still
+reach each Parquet scan.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,184 +25,141 @@ from ..schema import RAW_TRIP_SCHEMA, TIMESTAMP_ALIASES
 
 log = logging.getLogger(__name__)
 
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
+# Footers read at the same time when tables of several layouts share a folder.
+FOOTER_THREADS = 16
+# Marks a column that no table of the feed holds.
+ABSENT = "absent"
 
 
-def _strip_scheme(path: str) -> str:
-    return _SCHEME.sub("", path).rstrip("/")
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, the same for every spelling of one place."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:/", files.resolvePath(place).toString() if files.exists(place) else files.makeQualified(place).toString())
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """The files directly inside ``folder`` whose name matches ``pattern``.
+def trip_tables(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
+    """Paths of the tables directly in ``folder`` whose name matches ``pattern``, sorted.
+
+    A table is a file or a folder of part files. ``folder`` may itself be a
+    single file. Only the names reach the driver. Nothing found gives no paths.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return []
+    if files.getFileStatus(place).isFile():
+        return [folder]
+    found = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(place, pattern))
+    return sorted(status.getPath().toString() for status in found)
 
-    ``folder`` may also name a single file, which is then the only one listed.
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+    """The Parquet files of the tables that :func:`trip_tables` finds.
 
     Returns ``path, name, length, modified`` without reading any file content: the
     listing runs through Spark's ``binaryFile`` source with the content column
-    pruned. Files in subfolders are skipped. A missing or empty folder gives
-    no rows.
+    pruned.
     """
-    schema = "path string, name string, length bigint, modified timestamp"
-    try:
-        listed = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select("path", "length", F.col("modificationTime").alias("modified"))
-        )
-    except Exception as err:  # a folder that does not exist lists nothing
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    bare = F.regexp_replace("path", _SCHEME.pattern, "")
-    parent = F.regexp_extract(bare, r"^(.*)/[^/]*$", 1)
-    target = F.lit(_strip_scheme(folder))
-    return listed.where((parent == target) | (bare == target)).select(
-        "path",
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
-        F.col("length"),
-        F.col("modified"),
-    )
-
-
-# Footer schemas already read, by (path, size, modification time): a file that
-# has not changed keeps its schema, so a second job over the same feed in one
-# session reads no footer again.
-_SCHEMAS: dict[tuple, T.StructType] = {}
-
-
-def _listing(spark: SparkSession, folder: str, pattern: str) -> list[tuple]:
-    rows = list_files(spark, folder, pattern).collect()
-    return sorted((r.path, r.length, r.modified) for r in rows)
-
-
-def file_paths(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
-    """Paths of the matching files, sorted. Only file metadata reaches the driver."""
-    return [path for path, _, _ in _listing(spark, folder, pattern)]
+    tables = trip_tables(spark, folder, pattern)
+    if not tables:
+        return spark.createDataFrame([], "path string, name string, length bigint, modified timestamp")
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(tables).select(
+        "path", F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), "length", F.col("modificationTime").alias("modified"))
 
 
 def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Rename old column names to new ones where the old exists and the new does not."""
     aliases = TIMESTAMP_ALIASES if aliases is None else aliases
-    present = set(df.columns)
-    renames = {old: new for old, new in aliases.items() if old in present and new not in present}
+    present = {c.lower(): c for c in df.columns}
+    renames = {present[old.lower()]: new for old, new in aliases.items() if old.lower() in present and new.lower() not in present}
     return df.withColumnsRenamed(renames) if renames else df
 
 
 def to_raw_layout(df: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     """Bring one layout to the unified raw table.
 
-    Columns are renamed, cast where the type differs (``try_cast``: a value
-    that does not fit, or NaN into an integer, becomes NULL rather than failing
-    the job), filled with NULL where missing, and put in the unified order.
-    Columns outside the unified table are dropped.
+    Columns are matched without regard to case, renamed, cast where the type
+    differs (``try_cast``: a value that does not fit, or NaN into an integer,
+    becomes NULL rather than failing the job), filled with NULL where missing,
+    and put in the unified order. Columns outside the unified table follow.
     """
     df = normalize_columns(df)
-    types = {f.name: f.dataType for f in df.schema}
+    present = {f.name.lower(): f for f in df.schema}
     cols: list[str] = []
     for field in schema:
         name, target = field.name, field.dataType.simpleString()
-        if name not in types:
+        own = present.pop(name.lower(), None)
+        if own is None:
             cols.append(f"CAST(NULL AS {target}) AS `{name}`")
-        elif types[name] == field.dataType:
-            cols.append(f"`{name}`")
+        elif own.dataType == field.dataType:
+            cols.append(f"`{own.name}` AS `{name}`")
         else:
-            cols.append(f"try_cast(`{name}` AS {target}) AS `{name}`")
-    return df.selectExpr(*cols)
+            cols.append(f"try_cast(`{own.name}` AS {target}) AS `{name}`")
+    return df.selectExpr(*cols, *[f"`{f.name}`" for f in present.values()])
 
 
-def _shared_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType | None:
-    """The one schema that reads all ``paths`` together, or ``None`` when there is none.
+def layout_groups(spark: SparkSession, folder: str,
+                  pattern: str = "*.parquet") -> list[tuple[T.StructType, list[str]]]:
+    """The matching tables of ``folder`` grouped by layout, each with the schema that reads it.
 
-    Spark reads the footers in one parallel job and merges them; files that
-    only lack some columns merge (those columns read as NULL), files whose
-    types conflict do not. A merge that would hold both spellings of a
-    timestamp is refused too, since the rename is decided per file.
+    One merged read of all footers suffices if they agree. If types conflict, or
+    both spellings of a timestamp occur, each table's schema is read instead,
+    many at a time. A folder that is missing or holds no match is an error.
     """
-    try:
-        schema = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    except Exception:
-        if len(paths) == 1:
-            raise
-        return None
-    names = set(schema.fieldNames())
-    if len(paths) > 1 and any(old in names and new in names for old, new in TIMESTAMP_ALIASES.items()):
-        return None
-    return schema
-
+    tables = trip_tables(spark, folder, pattern)
+    if not tables:
+        raise FileNotFoundError(f"no trip table {pattern} in {folder}")
 
-def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
-    """Group files into runs that share one schema, in the order given.
+    def schema_of(paths: Sequence[str]) -> T.StructType:
+        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
 
-    Each run is found by bisection: a merged footer read over a run either
-    succeeds, and the run is one group, or the run is split in two. A sorted
-    monthly feed with one format change needs about two reads per halving,
-    not one read per file.
-    """
-    if not paths:
-        return []
-    schema = _shared_schema(spark, paths)
-    if schema is not None:
-        return [(schema, list(paths))]
-    mid = len(paths) // 2
-    groups = group_by_schema(spark, paths[:mid]) + group_by_schema(spark, paths[mid:])
-    merged: list[tuple[T.StructType, list[str]]] = []
-    for group_schema, group_paths in groups:
-        if merged and merged[-1][0] == group_schema:
-            merged[-1][1].extend(group_paths)
-        else:
-            merged.append((group_schema, list(group_paths)))
-    return merged
+    try:
+        schema = schema_of(tables)
+        names = {n.lower() for n in schema.fieldNames()}
+        if len(tables) == 1 or not any(old.lower() in names and new.lower() in names for old, new in TIMESTAMP_ALIASES.items()):
+            return [(schema, tables)]
+    except Exception as err:
+        if len(tables) == 1 or "MERGE" not in str(err).upper():
+            raise
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for path, schema in zip(tables, pool.map(lambda t: schema_of([t]), tables)):
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return list(groups.values())
 
 
 def read_layouts(spark: SparkSession, groups: Iterable[tuple[T.StructType | None, Sequence[str]]],
                  schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
-    """Scan each group of files with its own schema and combine them in the unified layout."""
-    parts = []
+    """Scan each group of tables with its own schema and combine them in the unified layout."""
+    parts, held = [], set()
     for group_schema, paths in groups:
-        reader = spark.read
-        if group_schema is not None:
-            reader = reader.schema(group_schema)
-        parts.append(to_raw_layout(reader.parquet(*paths), schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
+        stored = (spark.read.schema(group_schema) if group_schema is not None else spark.read).parquet(*paths)
+        held |= {c.lower() for c in normalize_columns(stored).columns}
+        parts.append(to_raw_layout(stored, schema))
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(part, allowMissingColumns=True)
+    for field in schema:
+        if field.name.lower() not in held:
+            out = out.withMetadata(field.name, {ABSENT: True})
     return out
 
 
-def layout_groups(spark: SparkSession, folder: str,
-                  pattern: str = "*.parquet") -> list[tuple[T.StructType, list[str]]]:
-    """The matching files of ``folder`` grouped by footer schema.
-
-    Schemas of files unchanged since an earlier call in this process are not
-    read again.
-    """
-    listing = _listing(spark, folder, pattern)
-    unknown = [entry for entry in listing if entry not in _SCHEMAS]
-    by_path = {entry[0]: entry for entry in unknown}
-    for schema, paths in group_by_schema(spark, list(by_path)):
-        for path in paths:
-            _SCHEMAS[by_path[path]] = schema
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for entry in listing:
-        schema = _SCHEMAS[entry]
-        groups.setdefault(schema.json(), (schema, []))[1].append(entry[0])
-    return list(groups.values())
+def holds(trips: DataFrame, column: str) -> bool:
+    """Whether the feed behind ``trips`` has ``column``, and not only NULLs in its place."""
+    return column in trips.columns and ABSENT not in trips.schema[column].metadata
 
 
 def read_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """Every raw trip file in ``folder`` as one table in the unified raw layout.
+    """Every raw trip table in ``folder`` as one table in the unified raw layout.
 
     One output row per input row: nothing is dropped, corrected or
     deduplicated. Files whose name does not match ``pattern`` (by default,
     does not end in ``.parquet``) are ignored.
     """
     groups = layout_groups(spark, folder, pattern)
-    paths = [p for _, ps in groups for p in ps]
-    log.info("raw trips: %d files in %d layouts under %s", len(paths), len(groups), folder)
+    log.info("raw trips: %d tables in %d layouts under %s", sum(len(p) for _, p in groups), len(groups), folder)
     return read_layouts(spark, groups)
 
 

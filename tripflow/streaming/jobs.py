@@ -1,7 +1,7 @@
 """Structured Streaming versions of the cleaning, enrichment and report jobs.
 
 Raw trip files are read as they arrive, with declared schemas (never
-inferred), one file per micro-batch for each layout; each layout is a file
+inferred), up to a given size per micro-batch for each layout; each layout is a file
 stream of its own, and the streams are combined with ``unionByName`` after
 being brought to the unified raw layout.
 
@@ -12,8 +12,8 @@ being brought to the unified raw layout.
   totals (counts and sums in 1/10000 units) kept in the state store. No watermark is
   set, so a late trip still counts in the hour of its own pickup; the state
   holds one row per hour, so it stays small. After each batch the complete
-  result is written with ``foreachBatch``, replacing the previous version,
-  which makes a replayed batch harmless.
+  result is written with ``foreachBatch`` to a folder of its own, and readers
+  take the latest finished one; a replayed batch writes its folder again.
 """
 
 from __future__ import annotations
@@ -28,11 +28,15 @@ from ..operators import cleaning, enrich
 from ..operators.reports import (HOURLY_ANALYSIS, OVERALL_METRICS, Report, finish, partial_aggs,
                                  run_report, with_units)
 from ..schema import CLEAN_TRIP_SCHEMA, FEATURED_TRIP_SCHEMA, TRIP_LAYOUTS
-from ..sources.trips import to_raw_layout
+from ..sources.trips import to_raw_layout, trip_tables
+
+
+# Trip files taken in one micro-batch of a layout, by size: a backlog fills the cluster.
+BATCH_BYTES = 64 << 30
 
 
 def raw_trip_stream(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
-                    files_per_batch: int = 1) -> DataFrame:
+                    bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream of raw trips in the unified layout.
 
     ``sources`` lists ``(file name pattern, layout)`` pairs, the layout being
@@ -42,9 +46,8 @@ def raw_trip_stream(spark: SparkSession, folder: str, sources: Sequence[tuple[st
     for pattern, layout in sources:
         stream = (
             spark.readStream.schema(TRIP_LAYOUTS[layout])
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder)
+            .option("maxBytesPerTrigger", bytes_per_batch)
+            .parquet(f"{folder}/{{{pattern}}}")  # braces make a plain name a pattern too, as a stream needs
         )
         streams.append(to_raw_layout(stream))
     out = streams[0]
@@ -98,7 +101,7 @@ def _running_report(spark: SparkSession, folder: str, sources: Sequence[tuple[st
         *partial_aggs(report.sources))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch, report, ordered=False).coalesce(1).write.mode("overwrite").parquet(result_path)
+        finish(batch, report, ordered=False).coalesce(1).write.mode("overwrite").parquet(f"{result_path}/version={batch_id}")
 
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -145,7 +148,9 @@ def read_featured_table(spark: SparkSession, path: str) -> DataFrame:
 def read_report(spark: SparkSession, path: str, report: Report) -> DataFrame:
     """The report a running aggregation published; before any trip, the report of no trips."""
     empty = run_report(spark.createDataFrame([], FEATURED_TRIP_SCHEMA), report)
-    df = _written(spark, path, empty.schema)
-    if df is None:
+    versions = [int(v.rsplit("=", 1)[1]) for v in trip_tables(spark, path, "version=*")
+                if trip_tables(spark, v, "_SUCCESS")]
+    if not versions:
         return empty
+    df = spark.read.schema(empty.schema).parquet(f"{path}/version={max(versions)}")
     return df.orderBy(*report.order_columns()) if report.order else df
