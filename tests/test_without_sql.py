@@ -64,7 +64,7 @@ def test_sampled_duplicate_rate_agrees_with_its_sample(spark, sf001):
 
 def test_sql_over_views_answers_a_query(spark, sf001):
     df = catalog.sql_over_trip_views(spark, sf001)
-    hours = [r.pickup_hour for r in df.collect()]
-    assert hours == sorted(hours) and len(hours) == 24
+    shares = {r.borough: r.long_ride_pct for r in df.collect()}
+    assert list(shares.values()) == sorted(shares.values(), reverse=True) and len(shares) > 3
     zones = spark.sql("SELECT count(*) AS n FROM taxi_zones").first().n
     assert zones == spark.read.parquet(os.path.join(sf001, "zones.parquet")).count()
