@@ -54,7 +54,7 @@ def scratch() -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ("trips", "trips_recent", "zones"):
+    for table in ("trips", "trips_recent", "zones", "deliveries"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 

@@ -500,3 +500,8 @@ def rule_failures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_code_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, fare per mile and fare per minute per rate code."""
     return demand.rate_code_fares(featured(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery month, trips picked up in an earlier month and how late they arrived."""
+    return demand.late_arrivals(spark.read.parquet(f"{_dir(data_dir)}/deliveries.parquet"))

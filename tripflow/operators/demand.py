@@ -9,7 +9,7 @@ service zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
@@ -98,3 +98,24 @@ def rate_code_fares(featured: DataFrame) -> DataFrame:
         ratio2("s_fare_amount", "s_trip_distance").alias("fare_per_mile_usd"),
         ratio2("s_fare_amount", "s_trip_duration_min").alias("fare_per_minute_usd"),
     ).orderBy(F.col("trip_count").desc(), F.col("rate_code").asc_nulls_first())
+
+
+def late_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Per delivery month, how many trips were picked up in an earlier month, and how many days late.
+
+    Of a month delivered in several editions the highest counts. Trips are first
+    counted by month, edition and days late, so the medians, which are exact,
+    come from a few thousand counts.
+    """
+    month = F.trunc(F.col("delivery_month").cast("date"), "month")
+    days = F.date_diff(month, F.col("pickup_datetime").cast("date"))
+    counts = deliveries.groupBy(month.alias("delivery_month"), "edition", F.when(days > 0, days).alias("days_late")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max("edition").over(Window.partitionBy("delivery_month"))
+    totals = counts.withColumn("latest", latest).where("edition = latest").groupBy("delivery_month").agg(
+        F.sum("n").alias("trips"),
+        F.coalesce(F.sum(F.when(F.col("days_late").isNotNull(), F.col("n"))), F.lit(0)).alias("late_trips"),
+        F.percentile("days_late", F.lit(0.5), F.col("n")).alias("median_days_late"),
+        F.max("days_late").cast("bigint").alias("max_days_late"))
+    return totals.select("delivery_month", "trips", "late_trips", ratio2("late_trips", "trips", 100).alias("late_pct"),
+                         "median_days_late", "max_days_late").orderBy("delivery_month")

@@ -616,3 +616,16 @@ FROM {_FEATURED}
 GROUP BY RatecodeID
 ORDER BY trip_count DESC, rate_code NULLS FIRST
 """
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (
+  SELECT date_trunc('month', delivery_month)::DATE AS m, pickup_datetime::DATE AS p, edition,
+         max(edition) OVER (PARTITION BY date_trunc('month', delivery_month)) AS latest
+  FROM deliveries
+), k AS (SELECT m, CASE WHEN p < m THEN m - p END AS days FROM d WHERE edition = latest)
+SELECT m AS delivery_month, count(*) AS trips, count(days) AS late_trips,
+       {_ratio2("100 * count(days)", "count(*)")} AS late_pct,
+       median(days)::DOUBLE AS median_days_late, max(days) AS max_days_late
+FROM k GROUP BY m
+ORDER BY delivery_month
+"""
