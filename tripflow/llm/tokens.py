@@ -1,7 +1,7 @@
 """Encoding whole texts with a public tokenizer, each distinct word once per worker.
 
 Tokenizers that split at white space before they merge give a word the same ids
-wherever it stands. So a text is cut where such a tokenizer surely cuts too, new
+wherever it stands. So texts are cut where such a tokenizer surely cuts too, new
 pieces are encoded by the ``tokenizers`` library, many at a time, and texts are put
 together from the ids of their pieces. The ids equal those of the whole text.
 """
@@ -10,22 +10,54 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator, Sequence
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 
-#: White space with the letters after it, if punctuation or white space follows; else white space with all up to the next.
-PIECE = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[.,!?\s]|\Z)|\s*\S+|\s+")
+OTHER, LETTER, STOP, BLANK, UNSURE = range(5)
+#: Four bytes a character, so that places in a text are found by counting.
+CODE = "utf-32-le"
+SPACE = " ".encode(CODE)
 #: Pieces a worker remembers before it starts again, and characters encoded at a time.
 MOST_PIECES = 1_200_000
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 4_000_000
 #: New pieces encoded as one text.
 JOINED = 500
 
 
+def character_kinds() -> np.ndarray:
+    """The kind of every code point; libraries disagree on whether the unsure ones are white space."""
+    kinds = np.full(0x110000, OTHER, "uint8")
+    for first, last in ["AZ", "az", "ÀÖ", "Øö", "øɏ"]:
+        kinds[ord(first):ord(last) + 1] = LETTER
+    kinds[[ord(c) for c in ".,!?"]] = STOP
+    kinds[[i for i in range(0x3001) if chr(i).isspace()]] = UNSURE
+    kinds[[ord(c) for c in " \t\n\r"]] = BLANK
+    return kinds
+
+
+def cut(texts: Sequence[str], kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All texts' pieces in UTF-32, and how many each text has.
+
+    Pieces begin at a text's start, at white space after anything else, and at a
+    stop after a letter.
+    """
+    lengths = np.fromiter(map(len, texts), "int64", len(texts))
+    data = "".join(texts).encode(CODE)
+    kind = kinds[np.frombuffer(data, "<u4")]
+    begins = np.zeros(len(kind) + 1, bool)
+    begins[1:-1] = (kind[1:] == BLANK) & (kind[:-1] < BLANK) | (kind[1:] == STOP) & (kind[:-1] == LETTER)
+    ends = np.cumsum(lengths)
+    begins[ends - lengths] = True
+    begins[-1] = True
+    places = np.flatnonzero(begins)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places * 4), pa.py_buffer(data)])
+    return pieces, np.diff(np.searchsorted(places, ends), prepend=0)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``values[start:start + length]`` of every pair, joined."""
     ends = np.cumsum(lengths)
@@ -43,33 +75,36 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.kinds = character_kinds()
+        self.blanks = {chr(i).encode(CODE) for i in np.flatnonzero(self.kinds >= BLANK)}
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 20, "uint32")
         self.starts = np.zeros(1 << 18, "int64")
         self.starts_used = 0
 
-    def _index(self, pieces: list[str]) -> np.ndarray:
+    def _index(self, pieces: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.known.get, pieces, repeat(-1)), "int64", len(pieces))
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[bytes]) -> None:
         # A space and a word can follow another such piece in one text, which is faster to encode than each alone.
-        joined = [p for p in pieces if len(p) > 1 and p[0] == " " and not p[1].isspace()]
+        joins = [p[:4] == SPACE and len(p) > 4 and p[4:8] not in self.blanks for p in pieces]
+        joined = list(compress(pieces, joins))
         for first in range(0, len(joined), JOINED):
             part = joined[first:first + JOINED]
-            found = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            found = self.tokenizer.encode(b"".join(part).decode(CODE), add_special_tokens=False)
             places = np.fromiter(map(itemgetter(0), found.offsets), "int64", len(found))
-            ends = np.cumsum(np.fromiter(map(len, part), "int64", len(part)))
+            ends = np.cumsum(np.fromiter(map(len, part), "int64", len(part))) // 4
             self._store(part, np.array(found.ids, "uint32"), np.searchsorted(places, ends))
-        alone = [p for p in pieces if not (len(p) > 1 and p[0] == " " and not p[1].isspace())]
+        alone = [p for p, join in zip(pieces, joins) if not join]
         for first in range(0, len(alone), 20_000):
             part = alone[first:first + 20_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode(CODE) for p in part], add_special_tokens=False)]
             self._store(part, np.fromiter(chain.from_iterable(found), "uint32"), np.cumsum(list(map(len, found))))
 
-    def _store(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+    def _store(self, pieces: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
         """Remember the pieces' ids, which end at ``ends`` in ``ids``."""
         used = self.starts_used
         begin = int(self.starts[used])
@@ -84,17 +119,18 @@ class PieceEncoder:
 
     def encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids joined, each text's followed by ``end_id``, and where each text ends."""
-        found = [PIECE.findall(t) for t in texts]
-        counts = np.fromiter(map(len, found), "int64", len(found))
-        pieces = list(chain.from_iterable(found))
+        found, counts = cut(texts, self.kinds)
+        found = found.dictionary_encode()
+        pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > MOST_PIECES:
             self._forget()
         index = self._index(pieces)
         new = np.flatnonzero(index < 0)
         if len(new):
             missing = [pieces[i] for i in new.tolist()]
-            self._learn(list(dict.fromkeys(missing)))
+            self._learn(missing)
             index[new] = self._index(missing)
+        index = index[found.indices.to_numpy()]
         starts = self.starts[index]
         lengths = self.starts[index + 1] - starts
         body = gather(self.ids, starts, lengths)
