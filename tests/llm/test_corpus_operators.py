@@ -317,6 +317,16 @@ def test_text_scores_match_counts(docs, rows):
         assert r.score < 0
 
 
+def test_text_scores_do_not_depend_on_the_words_workers_hold(docs, monkeypatch):
+    def scores():
+        return {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 != 0, "lang").collect()}
+
+    held = scores()
+    for words in (0, 40):
+        monkeypatch.setattr(lm_scoring, "HEAD_WORDS", words)
+        assert scores() == pytest.approx(held, rel=1e-9)
+
+
 def test_empty_tables_and_tables_of_nulls(spark, empty, scratch):
     nulls = spark.createDataFrame([(None,) * 5] * 3, DOCS)
     for frame, n in ((empty, 0), (nulls, 3)):
