@@ -327,6 +327,19 @@ def test_text_scores_do_not_depend_on_the_words_workers_hold(docs, monkeypatch):
         assert scores() == pytest.approx(held, rel=1e-9)
 
 
+def test_rarer_groups_have_word_counts_too(spark):
+    """Seven invented languages with words of their own; the last has the fewest texts."""
+    rng = random.Random(11)
+    made = [(i * 100 + k, " ".join(f"{lang}{rng.randrange(30)}" for _ in range(40)), lang)
+            for i, lang in enumerate("abcdefg") for k in range(20 - (lang == "g"))]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    mean = {}
+    for r in lm_scoring.score_texts(docs, F.lit(True), "lang").collect():
+        mean.setdefault(r.doc_id // 100, []).append(r.score / r.n_tokens)
+    mean = [np.mean(mean[i]) for i in range(7)]
+    assert mean[6] == pytest.approx(np.mean(mean[:6]), abs=0.1)
+
+
 def test_empty_tables_and_tables_of_nulls(spark, empty, scratch):
     nulls = spark.createDataFrame([(None,) * 5] * 3, DOCS)
     for frame, n in ((empty, 0), (nulls, 3)):
