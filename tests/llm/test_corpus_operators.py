@@ -247,6 +247,21 @@ def test_languages_of_held_out_texts(spark):
     assert found[905].rejected and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_unknown_languages_are_rejected_at_any_length(spark):
+    """An invented language to learn, and texts of random letters of the same and other scripts."""
+    rng = random.Random(12)
+
+    def text(letters, n):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randrange(2, 5))) for _ in range(n))
+
+    known = ["ba", "lo", "mi", "ke", "tru", "san", "vel", "do"]
+    labelled = [(i, text(known, rng.randrange(20, 400)), "aa") for i in range(200)]
+    model = language_id.fit_languages(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    for letters in ("abcdefghijklmnopqrstuvwxyz", [chr(c) for c in range(0x430, 0x450)], [chr(c) for c in range(0x4E00, 0x5200)]):
+        assert model.nearest([text(letters, n) for n in (200, 1000, 3000)])[3].all()
+    assert not model.nearest([text(known, n) for n in (2, 3, 5, 10, 200, 3000)] + ["balo " * 5000])[3].any()
+
+
 def shingle_set(text: str | None, n: int) -> set:
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
