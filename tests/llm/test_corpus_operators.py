@@ -391,6 +391,18 @@ def test_near_groups_hold_rows_that_share_an_id(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 8), (9, 5)]
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rng = random.Random(10)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in exact_dedup.drop_copies(docs).collect()) == sorted([a, b, c, d])
+    near = spark.createDataFrame([(0, a + " more"), *rows, (None, d + " more")], "doc_id long, text string")
+    found = near_dedup.drop_near_duplicates(near).collect()
+    assert sorted(r.text.removesuffix(" more") for r in found) == sorted([a, b, c, d])
+    assert (0, a + " more") in found
+
+
 def test_text_hashes_tell_checksums_apart(spark):
     found = spark.createDataFrame([("ä", 1), (None, 1)], "t string, i long").select(sharding.shard_key(F.col("t"), F.col("i")).alias("k")).collect()
     assert [r.k >> 31 for r in found] == [zlib.crc32("ä".encode()), 0]

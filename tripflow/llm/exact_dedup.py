@@ -25,6 +25,11 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0))
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the text; a null text is empty."""
+    return F.sha2(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), 256)
+
+
 def _identifier(chunk: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), chunk).alias("a"), F.xxhash64(F.lit(seed + 1), chunk).alias("b"))
 
@@ -50,7 +55,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         seed += 2
     recipes = materialize(texts.select(
         "doc_id",
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"),
+        text_digest(F.col("text")).alias("text_sha256"),
         F.transform(chunks(F.col("text")), lambda c: _identifier(c, seed)).alias("recipe"),
     ))
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -58,7 +63,16 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def one_row_each(docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """``docs`` with a single row of each ``key`` that ``repeated`` lists, and all other rows."""
+    return docs.join(repeated, key, "left_anti").union(docs.join(repeated, key, "left_semi").dropDuplicates([key]).select(key, *[c for c in docs.columns if c != key]))
+
+
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text another one keeps; all columns stay."""
-    dropped = find_copies(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
+    """``docs`` with exactly one row of each text, of the largest id; all columns stay. Ids may repeat or be null."""
+    found = materialize(find_copies(docs, doc_id, text).select("doc_id", "text_sha256", "kept"))
+    dropped = found.where("not kept").select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_copied")).distinct()
+    rows = docs.select(text_digest(F.col(text)).alias("_digest"), "*")
+    rest = rows.join(dropped, (F.col("_digest") == F.col("_copied")) & F.col(doc_id).eqNullSafe(F.col("_dropped")), "left_anti")
+    repeated = found.where("kept").groupBy(F.col("text_sha256").alias("_digest")).count().where("count > 1").select("_digest")
+    return (rest if repeated.isEmpty() else one_row_each(rest, "_digest", repeated)).select(*docs.columns)
