@@ -280,6 +280,16 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows, n):
     assert found == {i: (len(s), component[i], component[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_links_to_classes_reached_through_others(spark, monkeypatch):
+    """Four texts that each resemble the next; all share a bucket, and the middle two another one."""
+    signatures = near_dedup.signatures
+    bands = F.when(F.col("doc_id").isin(2, 3), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1))).cast("array<long>")
+    monkeypatch.setattr(near_dedup, "signatures", lambda texts, words: signatures(texts, words).withColumn("bands", bands))
+    rows = [(i, " ".join(f"w{k}" for k in range(10 * i, 10 * i + 100))) for i in (1, 2, 3, 4)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    assert {r.component_id for r in found} == {1}
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(6)
     common = rng.integers(0, 2**63, 300, dtype="uint64")

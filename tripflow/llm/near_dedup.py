@@ -4,8 +4,8 @@ Documents with the same set of shingles are one class and go on as one. Bands of
 a class's signature put it in buckets. In every bucket each class is compared
 with the one of the smallest id, on full sets, which takes as many comparisons
 as the bucket has classes. What those links leave apart is compared directly:
-classes without a link to their bucket's first, with one another, and with those
-linked to it unless the distances to it rule a link out (Jaccard distance obeys
+classes outside the component of their bucket's first, with one another, and with
+those inside it unless the distances to it rule a link out (Jaccard distance obeys
 the triangle inequality). So no link within a bucket is lost, and a large group
 of copies costs little more than its size.
 """
@@ -92,14 +92,14 @@ def compare_apart(apart: DataFrame, reached: DataFrame, texts: DataFrame, words:
 
     Both tables have ``a``, ``b``, ``own`` (the component of ``b``) and ``near``
     (similarity of ``a`` and ``b``). Classes apart meet one another in blocks, and
-    those reached unless all are too far from ``a`` for that. A task holds one
+    those reached whose similarity to ``a`` allows a link with one of them. A task holds one
     block's sets and streams the others past them. Of the links from a class to a
     component one is returned.
     """
     reach = 1 - percent / 100 + 1e-9
-    asked = apart.groupBy("a").agg(F.count("*").alias("asking"), F.max("near").alias("nearest"))
-    close = asked.where(F.col("nearest") >= 1 - 2 * reach).select("a")
-    others = materialize(apart.union(reached.join(close, "a", "left_semi")))
+    asked = apart.groupBy("a").agg(F.count("*").alias("asking"), F.min("near").alias("farthest"), F.max("near").alias("nearest"))
+    close = reached.join(asked, "a").where(F.col("near").between(F.col("farthest") - reach, F.col("nearest") + reach))
+    others = materialize(apart.union(close.select("a", "b", "own", "near")))
     blocks = asked.join(others.groupBy("a").agg(F.count("*").alias("asked")), "a").where("asked > 1").select(
         "a", F.ceil(F.col("asking") / ASKING).alias("rows"), F.ceil(F.col("asked") / PARTNERS).alias("columns"))
 
@@ -175,13 +175,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     links = compared.where(linked).select("a", "b")
     grouped = connected_components(links)
 
-    # Classes that their bucket's first doesn't reach.
-    near_first = (F.col("common") / F.col("either")).alias("near")
-    apart = materialize(
-        compared.where(~linked).select("a", "b", near_first)
+    # Classes that their bucket's first doesn't reach, and those it reaches, be it through others.
+    placed = materialize(
+        compared.select("a", "b", (F.col("common") / F.col("either")).alias("near"))
         .join(grouped.toDF("a", "group_a"), "a", "left").join(grouped.toDF("b", "group_b"), "b", "left")
-        .withColumn("own", F.coalesce("group_b", "b")).where(F.coalesce("group_a", "a") != F.col("own")).select("a", "b", "own", "near"))
-    reached = compared.where(linked).select("a", "b", near_first).join(grouped.toDF("b", "own"), "b").select("a", "b", "own", "near")
+        .select("a", "b", F.coalesce("group_b", "b").alias("own"), "near", (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("apart")))
+    apart, reached = placed.where("apart").drop("apart"), placed.where("not apart").drop("apart")
     more = materialize(compare_apart(apart, reached, near, words, percent))
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
