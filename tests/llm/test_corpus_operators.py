@@ -206,13 +206,15 @@ def test_rules_decide_and_aliases_follow(spark):
         (1, "http://bad.test/x", None), (2, "https://alias.test/a?b#c", html("//bad.test/x")), (3, "http://GOOD.test/ok", html("/y")),
         (4, "http://mixed.test/m", html("http://bad.test/z")), (5, "http://good.test/q", html("http://mixed.test/m")),
         (6, None, None), (7, "no url", "<p>"), (8, "http://free.test", "<meta http-equiv='refresh' content='0; url=http://alias.test/a?b'>"),
+        (9, "http://reload.test/r", "<meta http-equiv='refresh' content='60; url=/r'>" + html("http://bad.test/r")),
     ], "page_id long, url string, html string")
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/"), ("block", "good.test", "/ok")]
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
     assert found == {
         1: ("bad.test", "/x", "bad.test/", "block"), 2: ("alias.test", "/a", None, "block"), 3: ("good.test", "/ok", "good.test/ok", "block"),
         4: ("mixed.test", "/m", None, "allow"), 5: ("good.test", "/q", "good.test/", "allow"), 6: ("", "", None, "allow"),
-        7: ("", "", None, "allow"), 8: ("free.test", "", None, "block")}
+        7: ("", "", None, "allow"), 8: ("free.test", "", None, "block"),
+        9: ("reload.test", "/r", None, "block")}
 
 
 def test_components_match_union_find(spark):

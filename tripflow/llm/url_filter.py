@@ -32,22 +32,22 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
 
 
-def linked_url(url: Column, html: Column) -> Column:
-    """The absolute URL that a page redirects to by a refresh tag, or else names as canonical; null if neither."""
+def linked_urls(url: Column, html: Column) -> Column:
+    """The absolute URLs that a page redirects to by a refresh tag and names as canonical, as an array of up to two."""
     refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     canonical = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
-    to = F.coalesce(
+    found = F.array(
         F.nullif(F.regexp_extract(refresh, r"(?i)\burl\s*=\s*['\"]?\s*([^'\">\s]+)", 1), F.lit("")),
         F.nullif(F.regexp_extract(canonical, r"(?i)\bhref\s*=\s*[\"']?\s*([^\"'>\s]+)", 1), F.lit("")))
     scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
     site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
     folder = F.regexp_extract(url_path(url), r"(?s)^.*/", 0)
-    return (
+    return F.array_compact(F.transform(found, lambda to: (
         F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
         .when(to.startswith("//"), F.concat(scheme, to))
         .when(to.startswith("/"), F.concat(site, to))
         .when(to.isNotNull(), F.concat(site, F.when(folder == "", "/").otherwise(folder), to))
-    )
+    )))
 
 
 def _own_rule(rules: list[tuple[str, str, str]], host: Column, path: Column) -> Column:
@@ -71,11 +71,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
     """
     own = _own_rule(rules, F.col("host"), F.col("path"))
     judged = materialize(
-        pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), linked_url(F.col(url), F.col(html)).alias("link"))
+        pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), linked_urls(F.col(url), F.col(html)).alias("links"))
         .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url")), "address": _address(F.col("url"))})
         .withColumn("own", own)
     )
-    links = judged.where("link is not null").select("address", _address(F.col("link")).alias("to"))
+    links = judged.select("address", F.explode("links").alias("link")).select("address", _address(F.col("link")).alias("to"))
     if redirects is not None:
         links = links.union(redirects.select(*[_address(F.col(c)) for c in redirects.columns[:2]]))
     members = connected_components(links.where("address <> '' and to <> ''"))
