@@ -11,27 +11,36 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .operators import cleaning, demand, enrich
+from .operators import cleaning, demand, enrich, fleet, forecast
 from .operators import insights as ins
 from .operators import profile as prof
 from .operators import reports as rep
 from .operators import views
 from .operators import zones as zn
-from .plans import monthly, stages
+from .plans import deliveries, mart, monthly, stages
 from .schema import ZONE_SCHEMA
-from .session import work_dir
+from .session import materialize, work_dir
 from .sources.trips import normalize_columns, read_raw_trips, read_trip_table
 from .sources.zones import read_zones as _read_zones
 
+log = logging.getLogger(__name__)
+
 # File name patterns of the data folder.
 RAW_PATTERN = "trips*.parquet"
 LEGACY_FILE = "trips.parquet"
 CURRENT_FILE = "trips_recent.parquet"
 ZONES_FILE = "zones.parquet"
+DELIVERIES_FILE = "deliveries.parquet"
+# The dates that the trip files cover, and the month to forecast from those before it.
+FIRST_DAY, LAST_DAY = dt.date(2015, 1, 1), dt.date(2017, 4, 30)
+FORECAST_START, FORECAST_END = dt.datetime(2017, 4, 1), dt.datetime(2017, 5, 1)
 
 
 def _dir(data_dir: str) -> str:
@@ -504,4 +513,62 @@ def rate_code_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery month, trips picked up in an earlier month and how late they arrived."""
-    return demand.late_arrivals(spark.read.parquet(f"{_dir(data_dir)}/deliveries.parquet"))
+    return demand.late_arrivals(spark.read.parquet(f"{_dir(data_dir)}/{DELIVERIES_FILE}"))
+
+
+# --- fleet use, routes and the calendar ------------------------------------------
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and average trips under way at once per clock hour."""
+    return fleet.trips_under_way(featured(spark, data_dir))
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour, trips with another between the same zones within five minutes."""
+    return fleet.shareable_trips(featured(spark, data_dir), read_zones(spark, data_dir))
+
+
+def zone_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that leave and arrive per zone and hour of day."""
+    return fleet.zone_fleet_balance(featured(spark, data_dir), read_zones(spark, data_dir))
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the minutes between every two zones per pickup hour."""
+    return fleet.route_travel_times(featured(spark, data_dir), read_zones(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's trips beside the usual number for its weekday at that time of year."""
+    return forecast.unusual_days(featured(spark, data_dir), FIRST_DAY, LAST_DAY)
+
+
+def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_zone_demand(featured(spark, data_dir), read_zones(spark, data_dir), FORECAST_START, FORECAST_END)
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone of the latest month, forecast from earlier ones, beside the actual; logs the errors."""
+    found = materialize(_forecast(spark, data_dir))
+    for row in forecast.forecast_errors(found).collect():
+        log.info("%s: %s", row.method, row.asDict())
+    return found.drop("naive_trips")
+
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand forecast's errors over the latest month beside a naive forecast's."""
+    return forecast.forecast_errors(_forecast(spark, data_dir))
+
+
+def build_demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the demand mart under a new work folder and return it as written."""
+    out = f"{work_dir(spark, 'build_demand_mart')}/mart"
+    mart.build_demand_mart(featured(spark, data_dir), read_zones(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def load_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries into a new trip store and return the trips it holds."""
+    store = deliveries.DeliveryStore(spark, work_dir(spark, "load_monthly_deliveries"))
+    store.load(spark.read.parquet(f"{_dir(data_dir)}/{DELIVERIES_FILE}"))
+    return store.trips()

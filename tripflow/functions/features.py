@@ -97,3 +97,8 @@ def payment_name(code: str = "payment_type") -> Column:
 def year_month(year: str | Column = "pickup_year", month: str | Column = "pickup_month") -> Column:
     """``YYYY-MM`` label: the year as a plain integer and the month zero-padded."""
     return F.concat(_c(year).cast("string"), F.lit("-"), F.lpad(_c(month).cast("string"), 2, "0"))
+
+
+def micros(ts: str) -> Column:
+    """Microseconds since 1970 of a wall-clock time, whatever the session's time zone."""
+    return F.expr(f"unix_timestamp(`{ts}`) * 1000000 + CAST(extract(SECOND FROM `{ts}`) * 1000000 AS BIGINT) % 1000000")

@@ -629,3 +629,85 @@ SELECT m AS delivery_month, count(*) AS trips, count(days) AS late_trips,
 FROM k GROUP BY m
 ORDER BY delivery_month
 """
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS (SELECT pickup_datetime AS a, dropoff_datetime AS b FROM {_FEATURED} WHERE pickup_datetime < dropoff_datetime),
+parts AS (
+  SELECT h, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR) AS b
+  FROM (SELECT a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM trips)),
+steps AS (SELECT h, a AS moment, 1 AS step FROM parts UNION ALL SELECT h, b, -1 FROM parts),
+counts AS (SELECT h, sum(sum(step)) OVER (PARTITION BY h ORDER BY moment) AS n FROM steps GROUP BY h, moment)
+SELECT h AS hour_start, CAST(max(n) AS BIGINT) AS peak_trips,
+       (SELECT sum(epoch_us(b) - epoch_us(a)) / 3600000000 FROM parts p WHERE p.h = c.h) AS avg_trips
+FROM counts c GROUP BY h ORDER BY h
+"""
+
+_KNOWN_ROUTES = ("PULocationID IN (SELECT LocationID FROM zones) AND "
+                 "DOLocationID IN (SELECT LocationID FROM zones)")
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH once AS (SELECT DISTINCT * FROM {_FEATURED}),
+gaps AS (
+  SELECT pickup_hour, pickup_datetime AS moment,
+         lag(pickup_datetime) OVER route AS before, lead(pickup_datetime) OVER route AS after
+  FROM once WHERE {_KNOWN_ROUTES}
+  WINDOW route AS (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime)),
+shared AS (
+  SELECT pickup_hour, count(*) AS n FROM gaps
+  WHERE moment - before <= INTERVAL 5 MINUTE OR after - moment <= INTERVAL 5 MINUTE GROUP BY pickup_hour),
+hours AS (SELECT pickup_hour, count(*) AS trip_count FROM once GROUP BY pickup_hour)
+SELECT pickup_hour, trip_count, coalesce(n, 0) AS shareable_trips,
+       CAST((20000 * coalesce(n, 0) + trip_count) // (2 * trip_count) AS DOUBLE) / 100 AS shareable_pct
+FROM hours LEFT JOIN shared USING (pickup_hour) ORDER BY pickup_hour
+"""
+
+ZONE_FLEET_BALANCE_SQL = f"""
+WITH ends AS (
+  SELECT PULocationID AS location_id, pickup_hour AS hour, 1 AS d, 0 AS a FROM {_FEATURED}
+  UNION ALL SELECT DOLocationID, dropoff_hour, 0, 1 FROM {_FEATURED})
+SELECT location_id, hour, Zone AS zone_name, CAST(sum(d) AS BIGINT) AS departures,
+       CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(a) - sum(d) AS BIGINT) AS net_arrivals
+FROM ends JOIN zones ON location_id = LocationID GROUP BY location_id, hour, Zone ORDER BY location_id, hour
+"""
+
+ROUTE_TRAVEL_TIMES_SQL = f"""
+SELECT PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, pickup_hour,
+       p.Zone AS pickup_zone, d.Zone AS dropoff_zone, count(*) AS trip_count,
+       quantile_disc(trip_duration_min, 0.5) AS median_minutes, quantile_disc(trip_duration_min, 0.9) AS p90_minutes
+FROM {_FEATURED} JOIN zones p ON PULocationID = p.LocationID JOIN zones d ON DOLocationID = d.LocationID
+GROUP BY ALL ORDER BY pickup_location_id, dropoff_location_id, pickup_hour
+"""
+
+UNUSUAL_DAYS_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2015-01-01', DATE '2017-04-30', INTERVAL 1 DAY)) AS DATE) AS pickup_date),
+counts AS (SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS n FROM {_FEATURED} GROUP BY 1),
+filled AS (SELECT pickup_date, coalesce(n, 0) AS trip_count FROM days LEFT JOIN counts USING (pickup_date)),
+usual AS (
+  SELECT a.pickup_date, a.trip_count, median(b.trip_count) AS usual_trips FROM filled a
+  JOIN filled b ON abs(a.pickup_date - b.pickup_date) IN (7, 14, 21, 28) GROUP BY a.pickup_date, a.trip_count)
+SELECT pickup_date, trip_count, usual_trips,
+       {_ratio2("(trip_count - usual_trips::DECIMAL(18,1))", "usual_trips::DECIMAL(18,1)", 100)} AS deviation_pct
+FROM usual ORDER BY pickup_date
+"""
+
+
+def _sum2(x: str) -> str:
+    return f"coalesce({_total2(x)}, 0.0)"
+
+
+BUILD_DEMAND_MART_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, pickup_hour, LocationID AS location_id, payment_type_name,
+       count(*) AS trip_count, {_sum2('total_amount')} AS total_revenue_usd, {_sum2('fare_amount')} AS total_fare_usd,
+       {_sum2('trip_distance')} AS total_distance_miles, {_sum2('trip_duration_min')} AS total_duration_min,
+       {_sum2('tip_amount')} AS total_tip_usd, count(tip_amount) FILTER (NOT isnan(tip_amount)) AS tip_count
+FROM {_FEATURED} LEFT JOIN zones ON PULocationID = LocationID GROUP BY ALL
+"""
+
+_DELIVERED = """SELECT * FROM deliveries d WHERE edition = (
+  SELECT max(edition) FROM deliveries e WHERE date_trunc('month', e.delivery_month) = date_trunc('month', d.delivery_month))"""
+
+#: The featured trips' SQL over the latest deliveries, with the columns these have.
+LOAD_MONTHLY_DELIVERIES_SQL = (
+    BUILD_FEATURED_TRIPS_SQL.replace(RAW_TRIPS_SQL, _DELIVERED)
+    .replace("SELECT VendorID", "SELECT delivery_month, edition, VendorID")
+    .replace("total_amount, congestion_surcharge, airport_fee, trip_duration_minutes", "total_amount, hail_type, trip_duration_minutes"))
