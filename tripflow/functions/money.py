@@ -74,14 +74,31 @@ def units(col: str) -> Column:
     )
 
 
-def wide_units(col: str) -> Column:
-    """As :func:`units`, but for values of any size, as ``decimal(38,0)``.
+#: Values from this many dollars on are added up in two parts, each a bigint: units below and above PART.
+LARGE, PART = "1E6D", 10**15
 
-    NULL only for NULL, NaN or infinity; a value beyond ``decimal(38,4)`` is an error.
-    """
-    x = _name(col)
-    return F.when(F.expr(f"abs({x}) < 1E11D"), units(col).cast("decimal(38,0)")).when(
-        F.expr(f"abs({x}) < double('infinity')"), F.expr(f"CAST(CAST({x} AS {WIDE_TYPE}) * {UNITS_PER_DOLLAR} AS DECIMAL(38,0))"))
+
+def low_units(col: str) -> Column:
+    """As :func:`units`, but of a value of LARGE or more only what is below PART; NULL for NULL, NaN or infinity."""
+    return F.when(F.expr(f"abs({_name(col)}) < {LARGE}"), units(col)).when(_is_large(col), F.expr(f"CAST({_wide(col)} % {PART} AS BIGINT)"))
+
+
+def high_units(col: str) -> Column:
+    """How many times PART the units of a value hold: 0 but for values of LARGE or more."""
+    return F.when(_is_large(col), F.expr(f"{_wide(col)} div {PART}")).otherwise(0)
+
+
+def joined_units(low: Column, high: Column) -> Column:
+    """Sums of :func:`low_units` and :func:`high_units` as one ``decimal(38,0)``."""
+    return (low.cast("decimal(38,0)") + high.cast("decimal(19,0)") * F.lit(PART).cast("decimal(16,0)")).cast("decimal(38,0)")
+
+
+def _is_large(col: str) -> Column:
+    return F.expr(f"abs({_name(col)}) >= {LARGE} AND abs({_name(col)}) < double('infinity')")
+
+
+def _wide(col: str) -> str:
+    return f"CAST(CAST({_name(col)} AS {WIDE_TYPE}) * {UNITS_PER_DOLLAR} AS DECIMAL(38,0))"
 
 
 def exact(col: str | Column) -> Column:

@@ -41,8 +41,7 @@ def borough_share(featured: DataFrame, zones: DataFrame) -> DataFrame:
     """Each pickup borough's percentage of all trips, unmatched trips in the denominator."""
     per_location = partials(featured, ["PULocationID"], []).select(
         "PULocationID", "n", F.sum("n").over(_all()).alias("all_n"))
-    side =(zones)
-    joined = per_location.join(side, per_location["PULocationID"] == side["LocationID"], "inner")
+    joined = per_location.join(zones, per_location["PULocationID"] == zones["LocationID"], "inner")
     per_borough = joined.groupBy(F.col("Borough").alias("borough")).agg(
         F.sum("n").alias("total_trips"), F.max("all_n").alias("all_n"))
     return per_borough.select(
@@ -63,7 +62,7 @@ def peak_periods(featured: DataFrame, k: int = 3, periods: tuple[str, ...] = PER
     daily and monthly reports (revenue as rounded there); ties go to the
     period's own order.
     """
-    cube = materialize(report_cube(featured, PERIOD_SETS))
+    cube = materialize(report_cube(featured, PERIOD_SETS, DAILY_ANALYSIS.sources + ["trip_duration_min"]))
     hourly = from_cube(cube, HOURLY_ANALYSIS, ordered=False).select(
         F.lit("hour").alias("period"), F.col("pickup_hour").cast("bigint").alias("sort_key"),
         F.col("pickup_hour").cast("string").alias("period_value"),
@@ -124,7 +123,7 @@ def report_reconciliation(featured: DataFrame, zones: DataFrame | None) -> DataF
     trips has ``missing_trips`` 0 and the same revenue to the cent; the
     borough report falls short by the trips with no matching zone.
     """
-    cube = materialize(report_cube(featured))
+    cube = materialize(report_cube(featured, sources=["total_amount"]))
     per_set = cube.groupBy("set").agg(
         F.sum("n").alias("group_n"), F.sum("s_total_amount").alias("group_s"))
     # Without trips a report has no groups, but still its row here.

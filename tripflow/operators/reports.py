@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
-from ..functions.money import mean2, total2, units, wide_units
+from ..functions.money import high_units, joined_units, low_units, mean2, total2, units
 
 
 @dataclass(frozen=True)
@@ -145,8 +145,14 @@ UNBOUNDED = {"tip_amount", "tip_percentage"}
 
 
 def with_units(df: DataFrame, keys: list[str], sources: list[str]) -> DataFrame:
-    """The group keys and, per measured column ``x``, ``u_x``: its value in 1/10000 units."""
-    return df.select(*[F.col(k) for k in keys], *[(wide_units if s in UNBOUNDED else units)(s).alias(f"u_{s}") for s in sources])
+    """The group keys and, per measured column ``x``, ``u_x``: its value in 1/10000 units.
+
+    Of a column that no rule bounds, ``h_x`` has the upper part of very large values.
+    """
+    cols = [F.col(k) for k in keys]
+    for s in sources:
+        cols += [low_units(s).alias(f"u_{s}"), high_units(s).alias(f"h_{s}")] if s in UNBOUNDED else [units(s).alias(f"u_{s}")]
+    return df.select(*cols)
 
 
 def partial_aggs(sources: list[str]) -> list[Column]:
@@ -157,7 +163,8 @@ def partial_aggs(sources: list[str]) -> list[Column]:
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for s in sources:
-        aggs.append(F.sum(f"u_{s}").alias(f"s_{s}"))
+        total = F.sum(f"u_{s}")
+        aggs.append((joined_units(total, F.sum(f"h_{s}")) if s in UNBOUNDED else total).alias(f"s_{s}"))
         aggs.append(F.count(f"u_{s}").alias(f"c_{s}"))
     return aggs
 
@@ -262,13 +269,13 @@ def _set_id(keys: tuple[str, ...]) -> int:
     return sum(1 << (width - 1 - i) for i, k in enumerate(CUBE_KEYS) if k not in keys)
 
 
-def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None = None, sources: list[str] = MEASURED) -> DataFrame:
     """Totals of many report groupings in one pass; ``set`` names the grouping set.
 
     Spark expands each trip once per grouping set inside the same codegen
     stage and combines per task, so the shuffle carries at most a few hundred
     rows per task whatever the input size. ``sets`` picks grouping sets from
-    :data:`CUBE_SETS` (all by default).
+    :data:`CUBE_SETS` and ``sources`` the columns to add up (all by default).
     """
     chosen = {name: CUBE_SETS[name] for name in (sets or CUBE_SETS)}
     if "PULocationID" not in featured.columns:
@@ -278,10 +285,10 @@ def report_cube(featured: DataFrame, sets: list[str] | tuple[str, ...] | None =
     for name, keys in chosen.items():
         cond = gid == _set_id(keys)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    prepared = with_units(featured, CUBE_KEYS, MEASURED)
+    prepared = with_units(featured, CUBE_KEYS, sources)
     grouped = prepared.groupingSets([[F.col(k) for k in keys] for keys in chosen.values()],
                                     *[F.col(k) for k in CUBE_KEYS])
-    return grouped.agg(*partial_aggs(MEASURED), label.alias("set"))
+    return grouped.agg(*partial_aggs(sources), label.alias("set"))
 
 
 def from_cube(cube: DataFrame, report: Report, ordered: bool = True) -> DataFrame:

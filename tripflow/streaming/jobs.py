@@ -12,8 +12,8 @@ being brought to the unified raw layout.
   totals (counts and sums in 1/10000 units) kept in the state store. No watermark is
   set, so a late trip still counts in the hour of its own pickup; the state
   holds one row per hour, so it stays small. After each batch the complete
-  result is written with ``foreachBatch`` to a folder of its own, and readers
-  take the latest finished one; a replayed batch writes its folder again.
+  result is written with ``foreachBatch`` to one of a few folders in turn, and
+  readers take the latest finished one; a replayed batch writes its folder again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -33,6 +35,9 @@ from ..sources.trips import to_raw_layout, trip_tables
 
 # Trip files taken in one micro-batch of a layout, by size: a backlog fills the cluster.
 BATCH_BYTES = 64 << 30
+# Published results kept at a time, and the column that says which batch one is from.
+RESULT_SLOTS = 4
+BATCH = "result_batch"
 
 
 def raw_trip_stream(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
@@ -101,7 +106,8 @@ def _running_report(spark: SparkSession, folder: str, sources: Sequence[tuple[st
         *partial_aggs(report.sources))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch, report, ordered=False).coalesce(1).write.mode("overwrite").parquet(f"{result_path}/version={batch_id}")
+        result = finish(batch, report, ordered=False).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        result.coalesce(1).write.mode("overwrite").parquet(f"{result_path}/slot={batch_id % RESULT_SLOTS}")
 
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -148,9 +154,10 @@ def read_featured_table(spark: SparkSession, path: str) -> DataFrame:
 def read_report(spark: SparkSession, path: str, report: Report) -> DataFrame:
     """The report a running aggregation published; before any trip, the report of no trips."""
     empty = run_report(spark.createDataFrame([], FEATURED_TRIP_SCHEMA), report)
-    versions = [int(v.rsplit("=", 1)[1]) for v in trip_tables(spark, path, "version=*")
-                if trip_tables(spark, v, "_SUCCESS")]
-    if not versions:
+    slots = [slot for slot in trip_tables(spark, path, "slot=*") if trip_tables(spark, slot, "_SUCCESS")]
+    if not slots:
         return empty
-    df = spark.read.schema(empty.schema).parquet(f"{path}/version={max(versions)}")
+    stored = spark.read.schema(T.StructType([*empty.schema, T.StructField(BATCH, T.LongType())])).parquet(*slots)
+    latest = stored.agg(F.max(BATCH)).first()[0]
+    df = stored.where(F.col(BATCH) == latest).drop(BATCH)
     return df.orderBy(*report.order_columns()) if report.order else df
