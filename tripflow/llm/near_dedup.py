@@ -30,6 +30,8 @@ from tripflow.session import materialize
 BANDS, BAND_VALUES = 40, 6
 #: Partners of one class compared in one go, and classes held at a time while others stream past.
 PARTNERS, ASKING = 500, 100
+#: Characters turned into shingles at a time: a short text's signature takes about 500 bytes a word on the way.
+CHARS = 500_000
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -43,7 +45,7 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["text"].tolist()
-            for part in in_portions(own):
+            for part in in_portions(own, CHARS):
                 sets = shingle_sets(own[part], words)
                 found = super_minhash(sets, BANDS * BAND_VALUES).reshape(len(sets), BANDS, BAND_VALUES)
                 keys = np.tile(np.arange(BANDS, dtype="uint64"), (len(sets), 1))
@@ -75,7 +77,7 @@ def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             texts_here, found = batch["text"].tolist(), []
             keys, others, is_first = batch["a"].tolist(), batch["b"].tolist(), batch["b"].isna().tolist()
-            for part in in_portions(texts_here):
+            for part in in_portions(texts_here, CHARS):
                 for a, b, starts, shingles in zip(keys[part], others[part], is_first[part], shingle_sets(texts_here[part], words)):
                     if starts:
                         own, first = a, shingles
@@ -116,7 +118,7 @@ def compare_apart(apart: DataFrame, reached: DataFrame, texts: DataFrame, words:
         cell, asking, told = None, [], set()
         for batch in batches:
             found, own_texts = [], batch["text"].tolist()
-            for part in in_portions(own_texts):
+            for part in in_portions(own_texts, CHARS):
                 sets, run = shingle_sets(own_texts[part], words), batch.iloc[part].reset_index(drop=True)
                 block = run[["a", "rows", "columns", "side"]]
                 for _, here in run.groupby(block.ne(block.shift()).any(axis=1).cumsum()):
@@ -163,6 +165,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     """
     texts = _texts(docs, doc_id, text)
     signed = materialize(signatures(texts, words))
+    if not signed.where("n_shingles > 0").groupBy("doc_id").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("doc_id is not null and least < most").isEmpty():
+        return _joined_by_id(texts, words, percent)
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("a", "b").agg(F.min("doc_id").alias("class"))
     members = signed.join(classes, ["a", "b"]).select("doc_id", "class", "bands")
     buckets = materialize(members.where("doc_id = class").select(F.explode("bands").alias("bucket"), F.col("class").alias("b")))
@@ -184,16 +188,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     more = materialize(compare_apart(apart, reached, near, words, percent))
     if not more.isEmpty():
         grouped = connected_components(links.union(more))
-    same = members.where("doc_id <> class").select("doc_id", "class")
-    # An id with several texts belongs to several classes, which it joins.
-    several = members.groupBy("doc_id").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    if not several.isEmpty():
-        grouped = connected_components(links.union(more).union(same))
     groups = signed.join(classes, ["a", "b"], "left").join(grouped.toDF("class", "component"), "class", "left")
     component = F.coalesce("component", "class", "doc_id")
     return groups.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
+def _joined_by_id(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` where an id has several texts: texts stand for themselves, and ids then join their components."""
+    rows = texts.select("doc_id", "text", text_digest(F.col("text")).alias("digest"))
+    found = materialize(near_duplicates(rows, words, percent, "digest", "text").select(F.col("doc_id").alias("digest"), "n_shingles", F.col("component_id").alias("part")).distinct())
+    placed = materialize(rows.drop("text").join(found, "digest"))
+    named = placed.where("n_shingles > 0 and doc_id is not null")
+    least = named.groupBy("doc_id").agg(F.min("part").alias("least"))
+    grouped = connected_components(named.join(least, "doc_id").where("part > least").select("part", "least"))
+    whole = placed.join(grouped.toDF("part", "joined"), "part", "left").withColumn("part", F.coalesce("joined", "part"))
+    first = whole.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("first"))
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("first")).otherwise(F.col("doc_id"))
+    return whole.join(first, "part", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, of the smallest id; all columns stay.
 

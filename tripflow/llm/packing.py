@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from tripflow.llm.tokens import encoder, in_portions
 from tripflow.session import materialize
 
-#: Pieces packed together, on average.
-GROUP_PIECES = 20_000
+#: Pieces packed together, on average, and how many copies of a piece are kept out of each other's sequences.
+GROUP_PIECES, APART = 5_000, 2
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int,
@@ -86,8 +86,9 @@ def pack(pieces: DataFrame, room: int, seed: int = 5) -> DataFrame:
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``room``); other
     columns pass through, but ones named like the new ones are replaced. Groups
     are drawn by a hash of id and start, and ties are packed in the order of
-    these, so a rerun packs alike. The table is counted first: materialize it if
-    it is costly. An empty table stays empty.
+    these, so a rerun packs alike. Where a piece occurs twice, its copies lie in
+    different sequences. The table is counted first: materialize it if it is
+    costly. An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
@@ -96,7 +97,14 @@ def pack(pieces: DataFrame, room: int, seed: int = 5) -> DataFrame:
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop(columns="_group").sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
-        bins, offsets = first_fit(group["length"].to_numpy(), room)
+        turn = (group.groupby(["doc_id", "start"], dropna=False).cumcount() % APART).to_numpy()
+        bins, offsets, used = np.zeros(len(group), "int64"), np.zeros(len(group), "int64"), 0
+        for copy in range(APART):
+            own = turn == copy
+            if own.any():
+                found, offsets[own] = first_fit(group["length"].to_numpy()[own], room)
+                bins[own] = used + found
+                used += int(found.max()) + 1
         return group.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups)))
@@ -104,6 +112,5 @@ def pack(pieces: DataFrame, room: int, seed: int = 5) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Where each piece of each document lies: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``."""
-    pieces = materialize(cut_documents(docs, tokenizer, end_id, length, doc_id, text).drop("ids"))
-    return pack(pieces, length)
+    """The pieces of :func:`cut_documents` with ``sequence_id`` and ``offset``: a sequence is its pieces' ids by offset."""
+    return pack(materialize(cut_documents(docs, tokenizer, end_id, length, doc_id, text)), length)

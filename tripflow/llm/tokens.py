@@ -148,11 +148,11 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def in_portions(texts: Sequence[str]) -> Iterator[slice]:
-    """Slices of ``texts`` of at most CHARS_AT_ONCE characters, or of one longer text."""
+def in_portions(texts: Sequence[str], most_chars: int = CHARS_AT_ONCE, most: int | None = None) -> Iterator[slice]:
+    """Slices of ``texts`` of at most ``most_chars`` characters and ``most`` texts, or of one longer text."""
     first, chars = 0, 0
     for i, text in enumerate(texts):
-        if chars and chars + len(text) > CHARS_AT_ONCE:
+        if chars and chars + len(text) > most_chars or i - first == most:
             yield slice(first, i)
             first, chars = i, 0
         chars += len(text)
