@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import (
-    exact_dedup, language_id, lm_scoring, mixing, near_dedup, packing, sharding, token_files, url_filter, vector_search)
+    alignment, exact_dedup, language_id, lm_scoring, mixing, near_dedup, packing, quality, sharding, token_files, url_filter, vector_search)
 from tripflow.session import materialize, work_dir
 
 SHARDS = 40
 SOURCE_WEIGHTS = [3, 1, 2]
 SEQUENCE_TOKENS = 2048
 NEIGHBOURS = 20
+#: Texts less likely to be good than this count as bad.
+GOOD_ENOUGH = 0.3
 #: (verdict, host, path prefix)
 URL_RULES = [
     ("allow", "com", "/"),
@@ -101,3 +103,17 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language_id.in_fold(F.col("doc_id"), 7, 2)
     scored = lm_scoring.score_texts(docs, ~held_out, "lang")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = language_id.in_fold(F.col("doc_id"), 5, 0)
+    model = quality.fit_quality(docs.join(labels, "doc_id").where(~held_out))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def link_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens stand for each other in every document, and how usual that is in the corpus."""
+    return alignment.link_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
