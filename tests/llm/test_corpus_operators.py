@@ -57,11 +57,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def whole_ids(name: str, text: str | None, end: int) -> list[int]:
+def whole_ids(name: str, text: str | None, end: int, special: bool = False) -> list[int]:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer(name))
-    library.encode_special_tokens = True
+    library.encode_special_tokens = not special
     return [*library.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -176,11 +176,12 @@ def test_first_fit_takes_the_first_bin_with_room():
     assert list(zip(bins.tolist(), offsets.tolist())) == want
 
 
+@pytest.mark.parametrize("special", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_piecewise_ids_equal_those_of_the_whole_text(name):
-    texts = ["", "  a  b\n\n c ", "don't 's 'll !?. a.b's", "x\x1cb \x1c", "foo.Bar,baz! 12", "é é 漢字 İ", "a   b", "<|endoftext|> x"]
-    ids, ends = tokens.PieceEncoder(tokenizer(name)).encode(texts, 7)
-    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [whole_ids(name, t, 7) for t in texts]
+def test_piecewise_ids_equal_those_of_the_whole_text(name, special):
+    texts = ["", "  a  b\n\n c ", "don't 's 'll !?. a.b's", "x\x1cb \x1c", "foo.Bar,baz! 12", "é é 漢字 İ", "a   b", "<|endoftext|> x", "x <|endoftext|> y z<|endoftext|>.  <|endoftext|>\n"]
+    ids, ends = tokens.PieceEncoder(tokenizer(name), special).encode(texts, 7)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [whole_ids(name, t, 7, special) for t in texts]
 
 
 def test_token_blocks_round_trip():

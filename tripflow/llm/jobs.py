@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
-    pieces = packing.cut_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_TOKENS)
+    pieces = packing.cut_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 1, SEQUENCE_TOKENS, special=True)
     pieces = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
@@ -93,7 +93,7 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids as packed files, and list what the files hold."""
     path = work_dir(spark, "token-files")
-    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), 0)
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), 0, special=True)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -25,13 +25,14 @@ GROUP_PIECES, APART = 5_000, 2
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int,
-                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text", special: bool = False) -> DataFrame:
     """Every document's ids, with ``end_id`` after them, in pieces of at most ``length``.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     ``tokenizer`` is a file that every executor can open. A null or empty text
-    is the end id alone. Rows with equal ids are separate documents.
+    is the end id alone. Rows with equal ids are separate documents. With ``special``,
+    names of special tokens in texts become those tokens.
     """
     schema = T.StructType([
         T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("start", T.LongType()),
@@ -41,7 +42,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int,
         for batch in batches:
             texts = batch["text"].tolist()
             for part in in_portions(texts):
-                ids, ends = encoder(tokenizer).encode(texts[part], end_id)
+                ids, ends = encoder(tokenizer, special).encode(texts[part], end_id)
                 tokens = np.diff(ends, prepend=0)
                 pieces = -(-tokens // length)
                 doc = np.repeat(np.arange(len(tokens)), pieces)

@@ -94,13 +94,14 @@ def decode_block(words: bytes, firsts: bytes, escaped: bytes, n: int) -> np.ndar
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
-                      doc_id: str = "doc_id", text: str = "text") -> None:
+                      doc_id: str = "doc_id", text: str = "text", special: bool = False) -> None:
     """Write the ids of all texts to ``path`` in ascending order of ``doc_id``, nulls first.
 
     Each text is followed by ``end_id``; a null or empty text is that id alone.
     Rows with equal ids stand side by side in any order. Fails if ``path``
     exists. An empty table gives a readable file without blocks. ``tokenizer``
-    is a file that every executor can open.
+    is a file that every executor can open. With ``special``, names of special
+    tokens in texts become those tokens.
     """
     id_type = docs.schema[doc_id].dataType
     schema = T.StructType([
@@ -113,7 +114,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
             for portion in in_portions(texts):
-                ids, ends = encoder(tokenizer).encode(texts[portion], end_id)
+                ids, ends = encoder(tokenizer, special).encode(texts[portion], end_id)
                 words, firsts, escaped = encode_block(ids)
                 yield pd.DataFrame({
                     "part": [part], "start": [start], "n_ids": [len(ids)], "doc_ids": [names[portion]],

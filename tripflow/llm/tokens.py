@@ -67,14 +67,17 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 class PieceEncoder:
-    """Ids of texts under the tokenizer in file ``path``; special tokens' names count as ordinary text."""
+    """Ids of texts under the tokenizer in file ``path``.
 
-    def __init__(self, path: str):
+    The name of a special token in a text counts as ordinary text, or with ``special`` as that token.
+    """
+
+    def __init__(self, path: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
         self.kinds = character_kinds()
         self.blanks = {chr(i).encode(CODE) for i in np.flatnonzero(self.kinds >= BLANK)}
         self._forget()
@@ -143,9 +146,9 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, special: bool = False) -> PieceEncoder:
     """The worker's encoder, kept from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, special)
 
 
 def in_portions(texts: Sequence[str], most_chars: int = CHARS_AT_ONCE, most: int | None = None) -> Iterator[slice]:
