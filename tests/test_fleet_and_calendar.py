@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from trips_fixture import legacy_row
 
-from tripflow.operators import cleaning, enrich, fleet, forecast, reports
-from tripflow.plans.deliveries import DeliveryStore
+from tripflow.operators import cleaning, demand, enrich, fleet, forecast, reports
+from tripflow.plans.deliveries import DeliveryStore, list_delivery_corrections
 from tripflow.plans.mart import build_demand_mart, demand_mart
 from tripflow.schema import LEGACY_TRIP_SCHEMA
 from tripflow.sources.trips import to_raw_layout
@@ -159,3 +159,31 @@ def test_deliveries_replace_their_month_in_any_order(spark, scratch):
     store = DeliveryStore(spark, f"{scratch}/all")
     whole = loads[0].unionByName(loads[1]).unionByName(loads[2], allowMissingColumns=True)
     assert store.load(whole) == 2 and store.trips().count() == 2
+
+
+def test_corrections_list_what_changed_with_repeats(spark):
+    """Five equal records become three, one appears, and a third edition takes it away again."""
+    def edition(number: int, seconds: list[int], month: int = 1):
+        return raw(spark, [(at("10:0:0"), s, 1, 1) for s in seconds]).select(
+            F.expr(f"TIMESTAMP_NTZ '2015-0{month}-03 05:00:00'").alias("delivery_month"), F.lit(number).cast("long").alias("edition"), "*").withColumn("trip_distance", F.lit(float("nan")))
+
+    whole = edition(1, [600] * 5 + [700]).union(edition(2, [600] * 3 + [700, 800])).union(edition(4, [600] * 3 + [700])).union(edition(1, [900], 2))
+    found = list_delivery_corrections(whole).select("delivery_month", "edition", "change", F.expr("timestampdiff(SECOND, pickup_datetime, dropoff_datetime)"))
+    first = dt.date(2015, 1, 1)
+    assert sorted(plain(found)) == [(first, 2, "added", 800), (first, 2, "removed", 600), (first, 2, "removed", 600), (first, 4, "removed", 800)]
+
+
+def test_refunds_cancel_one_trip_each(spark):
+    trips = raw(spark, [(at("10:0:0"), 600, 1, 1)] * 3 + [(at("11:0:0"), 600, 1, 1), (at("12:0:0"), 600, None, 1)])
+    back = raw(spark, [(at("10:0:0"), 600, 1, 1)] * 2 + [(at("11:0:0"), 601, 1, 1), (at("12:0:0"), 600, None, 1)])
+    back = back.withColumns({c: -F.col(c) for c in ("fare_amount", "total_amount")})
+    every = trips.union(back).union(back.limit(1).withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz")))
+    found = demand.settle_refunds(enrich.featured_trips(cleaning.clean_trips(every)), every)
+    assert plain(found) == [(None, None, 0, 0, 0.0, 0.0, 1), (2015, 1, 5, 2, 25.6, 38.4, 2)]
+
+
+def test_fleets_side_by_side_with_the_year_before(spark, lookup):
+    first = featured(spark, [(at("10:0:0"), 600, 1, 1)] * 2 + [(at("10:0:0", 365), 600, 1, 1), (at("10:0:0"), 600, 99, 1)])
+    second = featured(spark, [(at("10:0:0"), 600, 1, 1), (at("10:0:0", 365), 600, 1, 1), (at("10:0:0", 365), 600, 2, 1)])
+    assert plain(demand.compare_fleets(first, second, lookup)) == [
+        (1, 2015, 1, 2, 1, 25.6, 12.8, 33.33, None), (1, 2016, 1, 1, 1, 12.8, 12.8, 50.0, 16.67), (2, 2016, 1, 0, 1, 0.0, 12.8, 100.0, None)]

@@ -572,3 +572,18 @@ def load_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = deliveries.DeliveryStore(spark, work_dir(spark, "load_monthly_deliveries"))
     store.load(spark.read.parquet(f"{_dir(data_dir)}/{DELIVERIES_FILE}"))
     return store.trips()
+
+
+def compare_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue of both fleets per pickup zone and month."""
+    return demand.compare_fleets(featured(spark, data_dir), load_monthly_deliveries(spark, data_dir), read_zones(spark, data_dir))
+
+
+def list_delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each corrected delivery added and removed."""
+    return deliveries.list_delivery_corrections(spark.read.parquet(f"{_dir(data_dir)}/{DELIVERIES_FILE}"))
+
+
+def settle_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without the trips that were paid back, and refunds that match no trip."""
+    return demand.settle_refunds(featured(spark, data_dir), raw_trips(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import features as feat
-from ..functions.money import ratio2, total2
+from ..functions.money import ratio2, round2, total2, units
 from .reports import AVG_DISTANCE, AVG_FARE, REVENUE, Measure, Report, finish, merge_aggs, partials
 
 BOROUGH_HOURLY_DEMAND = Report(
@@ -119,3 +119,52 @@ def late_arrivals(deliveries: DataFrame) -> DataFrame:
         F.max("days_late").cast("bigint").alias("max_days_late"))
     return totals.select("delivery_month", "trips", "late_trips", ratio2("late_trips", "trips", 100).alias("late_pct"),
                          "median_days_late", "max_days_late").orderBy("delivery_month")
+
+
+def compare_fleets(first: DataFrame, second: DataFrame, zones: DataFrame) -> DataFrame:
+    """Featured trips and revenue of two fleets per pickup zone and month, and how the second's share changed in a year.
+
+    A fleet without trips has 0. ``share_change`` is NULL where the zone had no trips in that month a year
+    earlier. Trips from unknown zones drop out.
+    """
+    keys = ["PULocationID", "pickup_year", "pickup_month"]
+
+    def totals(trips: DataFrame, own: str, other: str) -> DataFrame:
+        zero = F.lit(0).cast("bigint")
+        return partials(trips, keys, ["total_amount"]).select(
+            *keys, F.col("n").alias(f"{own}_trips"), F.col("s_total_amount").alias(f"{own}_units"), zero.alias(f"{other}_trips"), zero.alias(f"{other}_units"))
+
+    both = totals(first, "first", "second").unionByName(totals(second, "second", "first")).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("first_trips", "second_trips", "first_units", "second_units")])
+    placed = both.join(zones.select("LocationID"), F.col("PULocationID") == F.col("LocationID")).select(
+        F.col("LocationID").alias("location_id"), "pickup_year", "pickup_month", "first_trips", "second_trips",
+        F.coalesce(total2("first_units"), F.lit(0.0)).alias("first_revenue_usd"), F.coalesce(total2("second_units"), F.lit(0.0)).alias("second_revenue_usd"),
+        ratio2("second_trips", "(first_trips + second_trips)", 100).alias("second_share_pct"))
+    # The same month of the year before is the month's row before this one, or there is none.
+    by = Window.partitionBy("location_id", "pickup_month").orderBy("pickup_year")
+    earlier = F.when(F.lag("pickup_year").over(by) == F.col("pickup_year") - 1, F.lag("second_share_pct").over(by))
+    return placed.withColumn("share_change", round2(F.col("second_share_pct") - earlier)).orderBy("location_id", "pickup_year", "pickup_month")
+
+
+def settle_refunds(featured: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per pickup month: trips, those paid back, revenue paid back and left, and refunds that match no trip.
+
+    A refund is a raw record with a negative total. It cancels one featured trip of the same vendor,
+    times and zones with the opposite total; a NULL in any of these matches nothing. Refunds are counted
+    per such key first, and only the counts meet the trips.
+    """
+    keys, months = ["VendorID", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"], ["pickup_year", "pickup_month"]
+    calendar = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
+    refunds = raw.where("total_amount < 0").select(*keys[:-1], (-F.col("total_amount")).alias("total_amount")).groupBy(*keys).agg(F.count(F.lit(1)).alias("refunds"))
+    cancelled = featured.select(*keys).join(refunds, keys).groupBy(*keys).agg(F.least(F.count(F.lit(1)), F.max("refunds")).alias("n"))
+    parts = [
+        partials(featured, months, ["total_amount"]).select(*months, F.col("n").alias("trips"), F.col("s_total_amount").alias("units")),
+        refunds.withColumns(calendar).select(*months, "refunds"),
+        cancelled.withColumns(calendar).select(*months, F.col("n").alias("cancelled"), (F.col("n") * units("total_amount")).alias("back"))]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    sums = every.groupBy(*months).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("trips", "units", "refunds", "cancelled", "back")])
+    return sums.select(*months, F.col("trips").alias("trip_count"), F.col("cancelled").alias("cancelled_trips"), total2("back").alias("cancelled_revenue_usd"),
+                       total2("(units - back)").alias("net_revenue_usd"), (F.col("refunds") - F.col("cancelled")).alias("unmatched_refunds")) \
+        .orderBy(*[F.col(c).asc_nulls_first() for c in months])

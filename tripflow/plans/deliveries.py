@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, enrich
@@ -90,3 +90,21 @@ class DeliveryStore:
         latest = self.ledger().groupBy("store_month").agg(F.max_by(F.struct("store_edition", "rows"), "store_edition").alias("latest")) \
             .where("latest.rows > 0").select("store_month", "latest.store_edition")
         return self._trips().join(F.broadcast(latest), PLACE, "left_semi").drop(*PLACE)
+
+
+def list_delivery_corrections(deliveries: DataFrame) -> DataFrame:
+    """The records that each corrected edition of a month added to and removed from the edition before it.
+
+    Records are equal if all their columns are, NULL and NaN included; repeats count. An added
+    record stands for one step up and a removed one for one step down, so equal records
+    cancel out per task before any is shuffled. Months with a single edition drop out at once.
+    """
+    own = [c for c in deliveries.columns if c not in ("delivery_month", "edition")]
+    month = F.trunc(F.col("delivery_month").cast("date"), "month").alias("delivery_month")
+    records = deliveries.select(month, *[c for c in deliveries.columns if c != "delivery_month"])
+    by = Window.partitionBy("delivery_month").orderBy("edition")
+    editions = records.select("delivery_month", "edition").distinct().withColumns({"lower": F.lag("edition").over(by), "higher": F.lead("edition").over(by)})
+    steps = editions.selectExpr("delivery_month", "edition", "stack(2, if(lower IS NULL, NULL, edition), 1, higher, -1) AS (corrected, step)").where("corrected IS NOT NULL")
+    changed = records.join(steps, ["delivery_month", "edition"]).groupBy("delivery_month", "corrected", *own).agg(F.sum("step").alias("steps")).where("steps <> 0")
+    return changed.select("delivery_month", F.col("corrected").alias("edition"), F.when(F.col("steps") > 0, "added").otherwise("removed").alias("change"), *own,
+                          F.explode(F.sequence(F.lit(1), F.abs("steps").cast("int"))).alias("repeat")).drop("repeat")

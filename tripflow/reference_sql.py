@@ -711,3 +711,43 @@ LOAD_MONTHLY_DELIVERIES_SQL = (
     BUILD_FEATURED_TRIPS_SQL.replace(RAW_TRIPS_SQL, _DELIVERED)
     .replace("SELECT VendorID", "SELECT delivery_month, edition, VendorID")
     .replace("total_amount, congestion_surcharge, airport_fee, trip_duration_minutes", "total_amount, hail_type, trip_duration_minutes"))
+
+COMPARE_FLEETS_SQL = f"""
+WITH fleets AS (
+  SELECT PULocationID AS id, pickup_year AS y, pickup_month AS m, total_amount AS a, 1 AS f FROM {_FEATURED}
+  UNION ALL SELECT PULocationID, pickup_year, pickup_month, total_amount, 2 FROM ({LOAD_MONTHLY_DELIVERIES_SQL}) d),
+shares AS (
+  SELECT id, y, m, count(*) FILTER (f = 1) AS n1, count(*) FILTER (f = 2) AS n2,
+         coalesce(round(sum({_d4('a')}) FILTER (f = 1), 2)::DOUBLE, 0) AS r1, coalesce(round(sum({_d4('a')}) FILTER (f = 2), 2)::DOUBLE, 0) AS r2,
+         CAST((20000 * count(*) FILTER (f = 2) + count(*)) // (2 * count(*)) AS DECIMAL(18,2)) / 100 AS share
+  FROM fleets JOIN zones ON id = LocationID GROUP BY id, y, m)
+SELECT s.id AS location_id, s.y AS pickup_year, s.m AS pickup_month, s.n1 AS first_trips, s.n2 AS second_trips,
+       s.r1 AS first_revenue_usd, s.r2 AS second_revenue_usd, s.share::DOUBLE AS second_share_pct, round(s.share - b.share, 2)::DOUBLE AS share_change
+FROM shares s LEFT JOIN shares b ON b.id = s.id AND b.m = s.m AND b.y = s.y - 1 ORDER BY s.id, s.y, s.m
+"""
+
+_EDITIONS = """WITH records AS (SELECT * REPLACE (CAST(date_trunc('month', delivery_month) AS DATE) AS delivery_month) FROM deliveries),
+pairs AS (SELECT * FROM (SELECT delivery_month AS m, edition AS high, lag(edition) OVER (PARTITION BY delivery_month ORDER BY edition) AS low
+                         FROM (SELECT DISTINCT delivery_month, edition FROM records)) WHERE low IS NOT NULL),
+higher AS (SELECT r.* FROM records r JOIN pairs ON delivery_month = m AND edition = high),
+lower AS (SELECT r.* REPLACE (high AS edition) FROM records r JOIN pairs ON delivery_month = m AND edition = low)"""
+
+LIST_DELIVERY_CORRECTIONS_SQL = f"""{_EDITIONS}
+SELECT delivery_month, edition, 'added' AS change, * EXCLUDE (delivery_month, edition) FROM (SELECT * FROM higher EXCEPT ALL SELECT * FROM lower)
+UNION ALL SELECT delivery_month, edition, 'removed', * EXCLUDE (delivery_month, edition) FROM (SELECT * FROM lower EXCEPT ALL SELECT * FROM higher)
+"""
+
+_REFUND_KEY = "VendorID, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID"
+
+#: Equal trips and equal refunds are numbered, and those of one number match.
+SETTLE_REFUNDS_SQL = f"""
+WITH trips1 AS (SELECT {_REFUND_KEY}, total_amount AS a, row_number() OVER (PARTITION BY {_REFUND_KEY}, total_amount) AS k FROM {_FEATURED}),
+refunds AS (SELECT {_REFUND_KEY}, -total_amount AS a, row_number() OVER (PARTITION BY {_REFUND_KEY}, total_amount) AS k FROM ({RAW_TRIPS_SQL}) r WHERE total_amount < 0),
+t AS (SELECT year(x.pickup_datetime) AS y, month(x.pickup_datetime) AS m, {_d4('x.a')} AS a, r.k IS NOT NULL AS back FROM trips1 x LEFT JOIN refunds r USING ({_REFUND_KEY}, a, k)),
+u AS (SELECT year(r.pickup_datetime) AS y, month(r.pickup_datetime) AS m, x.k IS NULL AS alone FROM refunds r LEFT JOIN trips1 x USING ({_REFUND_KEY}, a, k)),
+every AS (SELECT y, m, a, back, 1 AS n, 0 AS alone FROM t UNION ALL SELECT y, m, 0, false, 0, alone::INT FROM u)
+SELECT CAST(y AS INT) AS pickup_year, CAST(m AS INT) AS pickup_month, CAST(sum(n) AS BIGINT) AS trip_count, count(*) FILTER (back) AS cancelled_trips,
+       coalesce(round(sum(a) FILTER (back), 2), 0)::DOUBLE AS cancelled_revenue_usd, coalesce(round(sum(a) FILTER (NOT back), 2), 0)::DOUBLE AS net_revenue_usd,
+       CAST(sum(alone) AS BIGINT) AS unmatched_refunds
+FROM every GROUP BY y, m ORDER BY y NULLS FIRST, m NULLS FIRST
+"""
