@@ -6,6 +6,7 @@ The texts are invented for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -320,14 +321,97 @@ def test_search_matches_sorting_all_scores(spark):
     assert found == want
 
 
+def vocabulary_of(seed):
+    """Invented words that begin alike, some of them longer than the exact contexts reach, with counts in two groups."""
+    rng = random.Random(seed)
+    words = {b"", "naïve".encode(), b"a\x01b", b"a!", b"x" * 40, b"x" * 39 + b"y", *[bytes(rng.choices(b"abc", k=rng.randrange(1, 7))) for _ in range(150)]}
+    words = sorted(words, key=lambda w: w + b" ")
+    return words, np.array([[rng.randrange(4), rng.randrange(3) * rng.randrange(9)] for _ in words])
+
+
+def in_slices(words, counts, cuts):
+    """Each slice's words and its view of the whole vocabulary."""
+    parts = [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(words)])]
+    ends = []
+    for part in parts:
+        rows = context_mixing.beginnings(words[part])
+        to = [np.stack([np.bincount(context_mixing.shared_bits(rows, row), counts[part, g]) for g in range(2)], axis=1) for row in (rows[0], rows[-1])]
+        ends.append((rows[0], rows[-1], *to))
+    return [(words[part], context_mixing.WordsSoFar(words[part], counts[part], *edges)) for part, edges in zip(parts, context_mixing.link_slices(ends))]
+
+
+def all_counts(words, so_far):
+    sizes = np.array([len(w) + 1 for w in words])
+    found = np.zeros((9, sizes.sum(), 2))
+    inner, found[:, inner] = so_far.counts(np.arange(len(words)), sizes)
+    return found
+
+
+def test_slices_know_how_often_every_beginning_was_seen():
+    words, counts = vocabulary_of(4)
+    written = ["".join(f"{b:08b}" for b in w + b" ") for w in words]
+    for cuts in ([], [1], [40, 41, 90], list(range(7, len(words), 7))):
+        at = 0
+        for own, so_far in in_slices(words, counts, cuts):
+            found, byte = all_counts(own, so_far), 0
+            for w in own:
+                for place in range(len(w) + 1):
+                    for k in range(9):
+                        start = written[at][:place * 8 + k]
+                        want = sum(c for c, other in zip(counts, written) if other.startswith(start)) if place < context_mixing.DEPTH else 0
+                        assert (found[k, byte] == want).all()
+                    byte += 1
+                at += 1
+
+
+def plain_probability(model, word, group, words, counts):
+    """The same model, one bit after another."""
+    written = {w: "".join(f"{b:08b}" for b in w + b" ") for w in words}
+    log, slots = 0.0, [s for s, _ in context_mixing.bits([word])]
+    for place, byte in enumerate(word + b" "):
+        for k in range(8):
+            start = written[word][:place * 8 + k]
+            seen = [[sum(c[g] for w, c in zip(words, counts) for g in which if written[w].startswith(start + bit)) if place < context_mixing.DEPTH else 0
+                     for bit in "01"] for which in ((0, 1), (group,))]
+            odds = [math.log((b + 0.02) / (a + 0.02)) * (a + b) / (a + b + 0.4) for a, b in seen]
+            every, own = [sum(s > bound for bound in context_mixing.SEEN) for s in map(sum, seen)]
+            gate = (every * context_mixing.LEVELS + own) * 2 + (min(seen[1] if sum(seen[1]) else seen[0]) == 0)
+            mixed = float(np.dot([*model.odds[slots[k][:, place]], *odds], model.weights[:, gate]))
+            step = min(max(int((mixed + context_mixing.REACH) * context_mixing.STEPS / (2 * context_mixing.REACH)), 0), context_mixing.STEPS - 1)
+            one = (1 / (1 + math.exp(-min(max(mixed, -20), 20))) + model.adapted[gate, step]) / 2
+            one = min(max(one, 1e-6), 1 - 1e-6)
+            log += math.log(one if byte >> (7 - k) & 1 else 1 - one)
+    return log
+
+
+def taught_model(words, counts):
+    seen = np.zeros((2, context_mixing.SLOTS), "int64")
+    context_mixing.count_bits(words, seen)
+    (_, so_far), = in_slices(words, counts, [])
+    found = all_counts(words, so_far)
+    return context_mixing.learn(seen, words, counts[:, 1].astype(float), found.sum(axis=2), found[:, :, 1])
+
+
+def test_word_probabilities_match_a_plain_mixer():
+    words, counts = vocabulary_of(5)
+    model = taught_model(words, counts)
+    for own, so_far in in_slices(words, counts, [30, 77]):
+        logs = model.log_probs(own, so_far)
+        for i in range(0, len(own), 9):
+            for group in (0, 1):
+                assert logs[i, group] == pytest.approx(plain_probability(model, own[i], group, words, counts), rel=1e-5)
+
+
 def test_word_probabilities_add_up_to_at_most_one_and_prefer_seen_words():
-    words = [w.encode() for w in WORDS]
-    counts = np.zeros((2, context_mixing.SLOTS))
-    context_mixing.count_bits(words, np.ones(len(words)), counts)
-    model = context_mixing.learn(counts, words, np.ones(len(words)))
-    single = np.exp(model.log_probs([b"", *[bytes([i]) for i in range(256) if i != 32]])).sum()
-    assert 0 < single < 1
-    assert model.log_probs([b"lantern"])[0] > model.log_probs([b"lqxzern"])[0]
+    """All words of up to one byte are in the vocabulary, most of them never seen."""
+    short = [b"", *[bytes([i]) for i in range(256) if i != 32]]
+    words = sorted({*short, *[w.encode() for w in WORDS], b"lqxzern"}, key=lambda w: w + b" ")
+    counts = np.array([[0, 0] if w == b"lqxzern" or w in short[1:] else [3, 5] for w in words])
+    (_, so_far), = in_slices(words, counts, [])
+    logs = dict(zip(words, taught_model(words, counts).log_probs(words, so_far)))
+    for group in (0, 1):
+        assert 0 < sum(np.exp(logs[w][group]) for w in short) < 1
+        assert logs[b"lantern"][group] > logs[b"lqxzern"][group]
 
 
 def test_text_scores_match_counts(docs, rows):
