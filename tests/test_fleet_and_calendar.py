@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from trips_fixture import legacy_row
 
-from tripflow.operators import cleaning, demand, enrich, fleet, forecast, reports
+from tripflow import catalog
+from tripflow.operators import cleaning, demand, enrich, fares, fleet, forecast, reports
 from tripflow.plans.deliveries import DeliveryStore, list_delivery_corrections
 from tripflow.plans.mart import build_demand_mart, demand_mart
 from tripflow.schema import LEGACY_TRIP_SCHEMA
@@ -187,3 +188,42 @@ def test_fleets_side_by_side_with_the_year_before(spark, lookup):
     second = featured(spark, [(at("10:0:0"), 600, 1, 1), (at("10:0:0", 365), 600, 1, 1), (at("10:0:0", 365), 600, 2, 1)])
     assert plain(demand.compare_fleets(first, second, lookup)) == [
         (1, 2015, 1, 2, 1, 25.6, 12.8, 33.33, None), (1, 2016, 1, 1, 1, 12.8, 12.8, 50.0, 16.67), (2, 2016, 1, 0, 1, 0.0, 12.8, 100.0, None)]
+
+
+def test_routes_are_published_at_the_finest_period_that_hides_passengers(spark, lookup):
+    def trips(n: int, clock: str, day: int = 0, left: int = 1, reached: int = 2) -> list[tuple]:
+        hour = at(clock, day)
+        return [(hour + dt.timedelta(seconds=i), 600, left, reached) for i in range(n)]
+
+    rows = [*trips(10, "8:0:0"),                             # enough in their hour
+            *trips(9, "9:0:0"), *trips(1, "23:0:0"),         # enough on their day only
+            *trips(9, "9:0:0", 1), *trips(2, "9:0:0", 2),    # enough in their month only
+            *trips(9, "9:0:0", 40), *trips(1, "9:0:0", 40),  # nine trips, one of them copied
+            *trips(9, "8:0:0", left=2, reached=1), *trips(20, "8:0:0", reached=77), *trips(20, "8:0:0", left=None)]
+    found = fleet.route_counts(featured(spark, rows), lookup).orderBy("period")
+    assert plain(found) == [("day", DAY, 1, 2, 10, 10.0, 10.0), ("hour", at("8:0:0"), 1, 2, 10, 10.0, 10.0), ("month", DAY.replace(day=1), 1, 2, 11, 10.0, 10.0)]
+
+
+def test_fares_are_expected_from_earlier_trips_alone(spark):
+    """Invented fares: 3 dollars, 2 a mile and half a dollar a minute; code 2 costs 52; a few charges are wrong."""
+    rng = random.Random(8)
+    end, rows = DAY + dt.timedelta(days=60), []
+    for i in range(600):
+        miles, minutes, code = rng.randrange(1, 20) / 2, float(rng.randrange(3, 40)), (1, 2, None)[i % 3 if i % 7 else 0]
+        fare = 900.0 if i % 97 == 0 else 52.0 if code == 2 else 3 + 2 * miles + minutes / 2
+        rows.append((DAY + dt.timedelta(hours=i), DAY, 1, 2, code, miles, fare, minutes))
+    new = [(end, DAY, None, 2, code, 4.0, charged, 10.0) for code in (1, None, 2, 55) for charged in (16.0, 700.0)]
+    schema = "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID long, DOLocationID long, RatecodeID long, trip_distance double, fare_amount double, trip_duration_min double"
+    trips = spark.createDataFrame(rows + new, schema)
+    found = {(r.RatecodeID, r.fare_amount): r.expected_fare for r in fares.estimate_fares(trips, end, end + dt.timedelta(days=1)).collect()}
+    assert len(found) == 8
+    assert all(found[code, charged] == pytest.approx(want, abs=0.01) for code, want in ((1, 16.0), (None, 16.0), (2, 52.0)) for charged in (16.0, 700.0))
+    assert found[55, 16.0] == found[55, 700.0] > 0
+    nothing = fares.estimate_fares(trips, DAY - dt.timedelta(days=1), end)
+    assert nothing.count() == 600 and nothing.where("expected_fare <> 0 OR expected_fare IS NULL").isEmpty()
+
+
+def test_expected_fares_beat_the_usual_fare(spark, sf001):
+    trips = catalog.featured(spark, sf001)
+    errors = fares.fare_errors(catalog.estimate_fares(spark, sf001), trips, catalog.FORECAST_START).first()
+    assert errors.trips > 0 and errors.mean_error < errors.naive_mean_error / 4

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import streaming
-from .operators import cleaning, demand, enrich, fleet, forecast
+from .operators import cleaning, demand, enrich, fares, fleet, forecast
 from .operators import insights as ins
 from .operators import profile as prof
 from .operators import reports as rep
@@ -27,6 +27,7 @@ from .operators import zones as zn
 from .plans import deliveries, mart, monthly, stages
 from .schema import ZONE_SCHEMA
 from .session import materialize, work_dir
+from .sources.sinks import write_table
 from .sources.trips import normalize_columns, read_raw_trips, read_trip_table
 from .sources.zones import read_zones as _read_zones
 
@@ -587,3 +588,18 @@ def list_delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue without the trips that were paid back, and refunds that match no trip."""
     return demand.settle_refunds(featured(spark, data_dir), raw_trips(spark, data_dir))
+
+
+def publish_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write trips per route at the finest period that hides each passenger, and return them as written."""
+    out = f"{work_dir(spark, 'publish_route_counts')}/routes"
+    write_table(fleet.route_counts(featured(spark, data_dir), read_zones(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def estimate_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fares of the latest month's trips beside those to be expected; logs the mean error and a naive estimate's."""
+    trips = featured(spark, data_dir)
+    found = materialize(fares.estimate_fares(trips, FORECAST_START, FORECAST_END))
+    log.info("fare estimates: %s", fares.fare_errors(found, trips, FORECAST_START).first().asDict())
+    return found

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.features import micros
-from ..functions.money import ratio2
+from ..functions.money import mean2, ratio2, units
 from ..schema import FEATURED_COLUMNS, RAW_COLUMNS
 
 HOUR = 3_600_000_000
@@ -108,3 +108,29 @@ def route_travel_times(featured: DataFrame, zones: DataFrame) -> DataFrame:
     return times.join(start, "PULocationID").join(end, "DOLocationID").select(
         F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id"), "pickup_hour",
         "pickup_zone", "dropoff_zone", "trip_count", "median_minutes", "p90_minutes").orderBy("pickup_location_id", "dropoff_location_id", "pickup_hour")
+
+
+def route_counts(featured: DataFrame, zones: DataFrame, least: int = 10) -> DataFrame:
+    """Trips per route at the finest period that holds at least ``least`` of them, so that no row shows a single passenger.
+
+    A route is a pickup and a drop-off zone, both in ``zones``. Its hours with enough trips are
+    published; trips left over are added up per date, and those still left per month. What
+    is left then is withheld. Rows equal in every column count as one trip, and no trip is in two
+    rows. Windows run over totals per route and hour only.
+    """
+    own = [c for c in featured.columns if c not in DERIVED]
+    trips = featured.select(*own, "trip_duration_min").distinct()
+    day = F.col("pickup_datetime").cast("date")
+    hours = trips.groupBy("PULocationID", "DOLocationID", F.trunc(day, "MM").alias("month"), day.alias("day"), F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(units("fare_amount")).alias("fare"), F.sum(units("trip_duration_min")).alias("minutes"))
+    for side in ("PULocationID", "DOLocationID"):
+        hours = hours.join(zones.select(F.col("LocationID").alias(side)).distinct(), side, "left_semi")
+    route = ["PULocationID", "DOLocationID", "month"]
+    left = F.when(F.col("n") < least, F.col("n"))
+    by_day = hours.withColumn("of_day", F.sum(left).over(Window.partitionBy(*route, "day")))
+    period = F.when(F.col("n") >= least, "hour").when(F.col("of_day") >= least, "day").otherwise("month")
+    start = F.expr("CASE period WHEN 'hour' THEN CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) WHEN 'day' THEN CAST(day AS TIMESTAMP_NTZ) ELSE CAST(month AS TIMESTAMP_NTZ) END")
+    totals = by_day.withColumn("period", period).withColumn("period_start", start).groupBy(*route, "period", "period_start").agg(
+        *[F.sum(c).alias(c) for c in ("n", "fare", "minutes")]).where(F.col("n") >= least)
+    return totals.select("period", "period_start", F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id"),
+                         F.col("n").alias("trip_count"), mean2("fare", "n").alias("avg_fare_usd"), mean2("minutes", "n").alias("avg_duration_minutes"))

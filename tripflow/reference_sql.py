@@ -751,3 +751,16 @@ SELECT CAST(y AS INT) AS pickup_year, CAST(m AS INT) AS pickup_month, CAST(sum(n
        CAST(sum(alone) AS BIGINT) AS unmatched_refunds
 FROM every GROUP BY y, m ORDER BY y NULLS FIRST, m NULLS FIRST
 """
+
+PUBLISH_ROUTE_COUNTS_SQL = f"""
+WITH once AS (SELECT DISTINCT * FROM {_FEATURED} WHERE {_KNOWN_ROUTES}),
+hours AS (
+  SELECT *, count(*) OVER (PARTITION BY PULocationID, DOLocationID, date_trunc('hour', pickup_datetime)) AS n_hour FROM once),
+days AS (
+  SELECT *, count(*) FILTER (n_hour < 10) OVER (PARTITION BY PULocationID, DOLocationID, CAST(pickup_datetime AS DATE)) AS n_day FROM hours),
+placed AS (SELECT *, CASE WHEN n_hour >= 10 THEN 'hour' WHEN n_day >= 10 THEN 'day' ELSE 'month' END AS period FROM days)
+SELECT period, CAST(date_trunc(period, pickup_datetime) AS TIMESTAMP) AS period_start,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, count(*) AS trip_count,
+       {_mean2('fare_amount')} AS avg_fare_usd, {_mean2('trip_duration_min')} AS avg_duration_minutes
+FROM placed GROUP BY ALL HAVING count(*) >= 10
+"""
