@@ -503,3 +503,34 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
 def test_text_hashes_tell_checksums_apart(spark):
     found = spark.createDataFrame([("ä", 1), (None, 1)], "t string, i long").select(sharding.shard_key(F.col("t"), F.col("i")).alias("k")).collect()
     assert [r.k >> 31 for r in found] == [zlib.crc32("ä".encode()), 0]
+
+
+def test_columns_named_like_an_operators_own_come_back_unchanged(spark):
+    rng = random.Random(5)
+    texts = [sentence(rng, 30) for _ in range(20)]
+    names = ["row", "digest", "id", "name", "band", "slice", "place", "group", "range", "part", "key", "_row", "_group", "text_sha256"]
+    rows = [(i, t, "a" if i % 3 else "b", *[f"{n} {i}" for n in names]) for i, t in enumerate(texts + texts[:4])]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "source string", *[f"`{n}` string" for n in names]]))
+    sized = docs.withColumns({"length": F.lit(9).cast("long"), "start": F.lit(0).cast("long"), "at": F.xxhash64("doc_id").bitwiseAND(F.lit(1 << 40))})
+    found = {
+        "mix": mixing.sample_mix(sized, "length", "source", "doc_id", [1.0]),
+        "mixed": mixing.mix_documents(docs, [1.0]),
+        "copies": exact_dedup.drop_copies(docs),
+        "near": near_dedup.drop_near_duplicates(docs),
+        "shards": sharding.shard_by_bytes(sized, "at", "length", 3),
+        "packed": packing.pack(sized, 20),
+    }
+    for name, frame in found.items():
+        kept = frame.collect()
+        assert kept and all([r[n] for n in names] == [f"{n} {r.doc_id}" for n in names] for r in kept), name
+    assert {r.doc_id for r in found["copies"].collect()} == set(range(4, 24))
+    assert {r.doc_id for r in found["near"].collect()} == set(range(20))
+
+
+def test_search_in_small_blocks_finds_the_same(spark, monkeypatch):
+    rng = random.Random(6)
+    vectors = spark.createDataFrame([(i, [rng.randrange(-9, 9) for _ in range(5)]) for i in range(200)], "vec_id long, vector array<long>")
+    whole = vector_search.top_matches(vectors, F.col("vec_id") % 3 == 0, 7).collect()
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 150)
+    assert sorted(vector_search.top_matches(vectors, F.col("vec_id") % 3 == 0, 7).collect()) == sorted(whole)
+    assert len(whole) == 67 * 7

@@ -63,16 +63,21 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def one_row_each(docs: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """``docs`` with a single row of each ``key`` that ``repeated`` lists, and all other rows."""
-    return docs.join(repeated, key, "left_anti").union(docs.join(repeated, key, "left_semi").dropDuplicates([key]).select(key, *[c for c in docs.columns if c != key]))
+def with_digests(docs: DataFrame, text: str) -> DataFrame:
+    """``digest`` of the text, and ``row``, which holds all columns, whatever their names."""
+    return docs.select(text_digest(F.col(text)).alias("digest"), F.struct("*").alias("row"))
+
+
+def one_row_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """A single one of the ``rows`` of each ``digest`` that ``repeated`` lists, and all others."""
+    return rows.join(repeated, "digest", "left_anti").union(rows.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]))
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with exactly one row of each text, of the largest id; all columns stay. Ids may repeat or be null."""
     found = materialize(find_copies(docs, doc_id, text).select("doc_id", "text_sha256", "kept"))
-    dropped = found.where("not kept").select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_copied")).distinct()
-    rows = docs.select(text_digest(F.col(text)).alias("_digest"), "*")
-    rest = rows.join(dropped, (F.col("_digest") == F.col("_copied")) & F.col(doc_id).eqNullSafe(F.col("_dropped")), "left_anti")
-    repeated = found.where("kept").groupBy(F.col("text_sha256").alias("_digest")).count().where("count > 1").select("_digest")
-    return (rest if repeated.isEmpty() else one_row_each(rest, "_digest", repeated)).select(*docs.columns)
+    dropped = found.where("not kept").select("doc_id", "text_sha256").distinct()
+    rest = with_digests(docs, text).join(
+        dropped, (F.col("digest") == F.col("text_sha256")) & F.col("row")[doc_id].eqNullSafe(F.col("doc_id")), "left_anti")
+    repeated = found.where("kept").groupBy(F.col("text_sha256").alias("digest")).count().where("count > 1").select("digest")
+    return (rest if repeated.isEmpty() else one_row_each(rest, repeated)).select("row.*")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tripflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Size bands for each doubling of the size, and slices by hash in each band.
-BANDS, SLICES = 8, 16
+#: Size bands for each doubling of the size, slices by hash in each band at least, and rows that a slice may hold.
+BANDS, SLICES, SLICE_ROWS = 8, 16, 4_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -62,34 +62,36 @@ def sample_mix(docs: DataFrame, size: str, source: str, doc_id: str, weights: li
     lie between 0 and ``most`` rounded up; a source without words gets none. The
     same rows give the same copies again; of rows that tie in size and id, any
     may be the one taken more often. Columns named like the new ones are
-    replaced. ``docs`` is read three times. An empty table stays empty.
+    replaced. ``docs`` is read four times. An empty table stays empty.
     """
     docs = docs.drop("source_size", "target", "copies")
-    named = docs.withColumns({
-        "_null": F.col(source).isNull(),
-        "_name": F.coalesce(F.col(source), F.lit("")),
-        "_band": F.floor(F.log2(F.col(size) + 1) * BANDS),
-        "_slice": F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(SLICES)),
-    })
-    line = ["_null", "_name", "_band", "_slice"]
-    slices = named.groupBy(*line).agg(F.count("*").alias("_rows"), F.sum(size).alias("_size"))
-    sizes = slices.groupBy("_null", "_name").agg(F.sum("_size").alias("source_size"))
+    # Input columns travel as one, so that none can clash with a column made here.
+    named = docs.select(
+        F.struct("*").alias("row"), F.col(size).alias("size"), F.col(doc_id).alias("id"),
+        F.col(source).isNull().alias("unnamed"),
+        F.coalesce(F.col(source), F.lit("")).alias("name"),
+        F.floor(F.log2(F.col(size) + 1) * BANDS).alias("band"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(max(SLICES, docs.count() // SLICE_ROWS))).alias("slice"),
+    )
+    line = ["unnamed", "name", "band", "slice"]
+    slices = named.groupBy(*line).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
+    sizes = slices.groupBy("unnamed", "name").agg(F.sum("words").alias("source_size"))
     targets = source_targets(
-        sizes.select(F.when(~F.col("_null"), F.col("_name")).alias("source"), "source_size"), weights, share, most)
+        sizes.select(F.when(~F.col("unnamed"), F.col("name")).alias("source"), "source_size"), weights, share, most)
     targets = targets.select(
-        F.col("source").isNull().alias("_null"), F.coalesce("source", F.lit("")).alias("_name"), "source_size", "target")
-    before = Window.partitionBy("_null", "_name").orderBy(F.desc("_band"), "_slice").rowsBetween(Window.unboundedPreceding, -1)
+        F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"), "source_size", "target")
+    before = Window.partitionBy("unnamed", "name").orderBy(F.desc("band"), "slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        slices.withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .join(targets, ["_null", "_name"]).drop("_rows", "_size")
+        slices.withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+        .join(targets, ["unnamed", "name"]).drop("rows", "words")
     )
-    place = F.col("_start") + F.row_number().over(Window.partitionBy(*line).orderBy(F.desc(size), doc_id))
+    place = F.col("start") + F.row_number().over(Window.partitionBy(*line).orderBy(F.desc("size"), "id"))
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_null"), F.col("_name")), F.lit(1 << 30)) / (1 << 30)
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("unnamed"), F.col("name")), F.lit(1 << 30)) / (1 << 30)
     return (
-        named.join(starts, line).withColumn("_place", place)
-        .withColumn("copies", F.floor(F.col("_place") * due + offset) - F.floor((F.col("_place") - 1) * due + offset))
-        .select(*docs.columns, "source_size", "target", "copies")
+        named.join(starts, line).withColumn("place", place)
+        .withColumn("copies", F.floor(F.col("place") * due + offset) - F.floor((F.col("place") - 1) * due + offset))
+        .select("row.*", "source_size", "target", "copies")
     )
 
 
@@ -104,7 +106,6 @@ def mix_documents(docs: DataFrame, weights: list[float], doc_id: str = "doc_id",
     Rows that share an id are taken equally often, as the most taken of them.
     """
     sized = measured(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text")))
-    taken = sample_mix(sized, "size", "source", "doc_id", weights).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")) \
-        .where("_copies > 0").withColumnRenamed("doc_id", "_taken")
-    return docs.join(taken, F.col(doc_id).eqNullSafe(F.col("_taken"))) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = sample_mix(sized, "size", "source", "doc_id", weights).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    return docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id")).join(taken, F.col("id").eqNullSafe(F.col("doc_id"))) \
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

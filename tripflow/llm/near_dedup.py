@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.exact_dedup import one_row_each, text_digest
+from tripflow.llm.exact_dedup import one_row_each, text_digest, with_digests
 from tripflow.llm.shingles import mix, shingle_sets, super_minhash
 from tripflow.llm.tokens import in_portions
 from tripflow.session import materialize
@@ -213,14 +213,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc
     Ids may repeat or be null. Texts without words all stay.
     """
     if docs.groupBy(F.col(doc_id).alias("id")).count().where("count > 1 or id is null").isEmpty():
-        dropped = near_duplicates(docs, words, percent, doc_id, text).where("not kept").select(F.col("doc_id").alias("_dropped"))
-        return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
+        dropped = near_duplicates(docs, words, percent, doc_id, text).where("not kept").select(F.col("doc_id").alias(doc_id))
+        return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)
     # Where an id doesn't name one row, texts stand for themselves.
-    rows = docs.select(text_digest(F.col(text)).alias("_digest"), "*")
+    rows = with_digests(docs, text)
     found = materialize(
-        near_duplicates(rows, words, percent, "_digest", text).where("n_shingles > 0")
-        .groupBy(F.col("doc_id").alias("_digest"), "component_id").agg(F.count("*").alias("n")))
-    ids = rows.groupBy("_digest").agg(F.min(doc_id).alias("id"))
-    first = found.join(ids, "_digest").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_digest")).alias("first"))
-    dropped = found.select("_digest").join(first.select("first._digest"), "_digest", "left_anti")
-    return one_row_each(rows.join(dropped, "_digest", "left_anti"), "_digest", found.where("n > 1").select("_digest")).select(*docs.columns)
+        near_duplicates(rows.select("digest", F.col("row")[text].alias("text")), words, percent, "digest").where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("digest"), "component_id").agg(F.count("*").alias("n")))
+    ids = rows.groupBy("digest").agg(F.min(F.col("row")[doc_id]).alias("id"))
+    first = found.join(ids, "digest").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first"))
+    dropped = found.select("digest").join(first.select("first.digest"), "digest", "left_anti")
+    return one_row_each(rows.join(dropped, "digest", "left_anti"), found.where("n > 1").select("digest")).select("row.*")

@@ -93,11 +93,13 @@ def pack(pieces: DataFrame, room: int, seed: int = 5) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    schema = T.StructType([f for f in pieces.schema if f.name != "_group"]
-                          + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    dealt_by = "group"
+    while dealt_by.lower() in map(str.lower, pieces.columns):
+        dealt_by += "_"
+    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop(columns="_group").sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
+        group = group.drop(columns=dealt_by).sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
         turn = (group.groupby(["doc_id", "start"], dropna=False).cumcount() % APART).to_numpy()
         bins, offsets, used = np.zeros(len(group), "int64"), np.zeros(len(group), "int64"), 0
         for copy in range(APART):
@@ -108,8 +110,8 @@ def pack(pieces: DataFrame, room: int, seed: int = 5) -> DataFrame:
                 used += int(found.max()) + 1
         return group.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(pack_group, schema)
+    dealt = pieces.withColumn(dealt_by, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(groups)))
+    return dealt.groupBy(dealt_by).applyInPandas(pack_group, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -65,34 +65,35 @@ def shard_by_bytes(records: DataFrame, key: str, size: str, shards: int) -> Data
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, keys.to_numpy(), side="left").astype("int32"))
 
-    ranged = materialize(records.withColumn("_range", range_of(key)))
-    filled = {r: b for r, b in ranged.groupBy("_range").agg(F.sum(size)).collect()}
+    # Input columns travel as one, so that none can clash with a column made here.
+    ranged = materialize(records.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(size).alias("size"), range_of(key).alias("range")))
+    filled = {r: b for r, b in ranged.groupBy("range").agg(F.sum("size")).collect()}
     # An overfull range is cut into parts of its own, each about as large as a range should be.
     parts = [max(1, round(filled.get(r, 0) * ranges / total)) for r in range(len(bounds) + 1)]
-    part_count = F.element_at(F.lit(parts) if len(parts) > 1 else F.array(F.lit(parts[0])), F.col("_range") + 1)
-    ranged = ranged.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), F.col(key)), part_count).cast("int"))
+    part_count = F.element_at(F.lit(parts) if len(parts) > 1 else F.array(F.lit(parts[0])), F.col("range") + 1)
+    ranged = ranged.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), F.col("key")), part_count).cast("int"))
     spark = records.sparkSession
     starts, before = [], 0
-    for r, p, b in sorted(map(tuple, ranged.groupBy("_range", "_part").agg(F.sum(size)).collect())):
+    for r, p, b in sorted(map(tuple, ranged.groupBy("range", "part").agg(F.sum("size")).collect())):
         starts.append((r, p, before))
         before += b
-    starts = spark.createDataFrame(starts, "_range int, _part int, _start long")
+    starts = spark.createDataFrame(starts, "range int, part int, start long")
 
-    in_part = Window.partitionBy("_range", "_part").orderBy(key, size)
-    middle = F.col("_start") + F.sum(size).over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size) / 2
+    in_part = Window.partitionBy("range", "part").orderBy("key", "size")
+    middle = F.col("start") + F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     placed = materialize(
-        ranged.join(F.broadcast(starts), ["_range", "_part"])
+        ranged.join(F.broadcast(starts), ["range", "part"])
         .withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
-        .withColumn("_row", F.row_number().over(Window.partitionBy("_range", "_part", "shard").orderBy(key, size)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("range", "part", "shard").orderBy("key", "size")))
     )
     first, taken = [], {}
-    for r, p, s, n in sorted(map(tuple, placed.groupBy("_range", "_part", "shard").count().collect())):
+    for r, p, s, n in sorted(map(tuple, placed.groupBy("range", "part", "shard").count().collect())):
         first.append((r, p, s, taken.get(s, 0)))
         taken[s] = taken.get(s, 0) + n
-    first = spark.createDataFrame(first, "_range int, _part int, shard int, _first long")
+    first = spark.createDataFrame(first, "range int, part int, shard int, first long")
     return (
-        placed.join(F.broadcast(first), ["_range", "_part", "shard"])
-        .select(*records.columns, "shard", (F.col("_first") + F.col("_row") - 1).alias("slot"))
+        placed.join(F.broadcast(first), ["range", "part", "shard"])
+        .select("row.*", "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
     )
 
 
