@@ -7,10 +7,11 @@ import os
 import shutil
 
 from compare import diff
-from trips_fixture import legacy_row, write_legacy
+from pyspark.sql import functions as F
+from trips_fixture import boundary_trips, legacy_row, write_legacy
 from tripflow import catalog, streaming
-from tripflow.operators import cleaning
-from tripflow.sources.trips import read_raw_trips
+from tripflow.operators import cleaning, enrich
+from tripflow.sources.trips import read_raw_trips, to_raw_layout
 from tripflow.plans.monthly import (MonthlyReportStore, read_featured_months,
                                     rewrite_featured_months)
 
@@ -76,6 +77,29 @@ def test_rewrite_some_months_replaces_only_them(spark, sf001, scratch):
     assert not diff(back.collect(), featured.collect(), ordered=False)
 
 
+def test_months_keep_columns_that_only_some_of_them_have(spark, scratch):
+    trips = enrich.featured_trips(cleaning.clean_trips(to_raw_layout(boundary_trips(spark))))
+    rewrite_featured_months(trips, scratch)
+    later = trips.withColumns({"pickup_month": F.lit(2), "shift": F.lit("night")})
+    rewrite_featured_months(later, scratch)
+    back = read_featured_months(spark, scratch)
+    assert back.columns == [*trips.columns, "shift"]
+    counts = {(r.pickup_month, r["shift"]): r["count"] for r in back.groupBy("pickup_month", "shift").count().collect()}
+    assert counts == {(1, None): trips.count(), (2, "night"): trips.count()}
+
+
+def test_streams_and_outcomes_keep_columns_outside_the_layout(spark, scratch):
+    raw = boundary_trips(spark).withColumn("shift", F.lit("night"))
+    raw.coalesce(1).write.parquet(f"{scratch}/made")
+    os.makedirs(f"{scratch}/feed")
+    _copy_file(f"{scratch}/made", f"{scratch}/feed/trips_1.parquet")
+    streaming.stream_featured_trips(spark, f"{scratch}/feed", [("trips_*.parquet", raw.schema)], f"{scratch}/out", f"{scratch}/ck")
+    got = streaming.read_featured_table(spark, f"{scratch}/out")
+    outcomes = cleaning.rule_outcomes(to_raw_layout(raw))
+    assert outcomes.columns[-2:] == ["shift", "outcome"] and outcomes.where("shift = 'night'").count() == raw.count()
+    assert got.where("shift = 'night'").count() == got.count() == outcomes.where("outcome = 'keep'").count() > 0
+
+
 def test_streams_before_any_file_arrives(spark, scratch):
     feed = f"{scratch}/feed"
     os.makedirs(feed)

@@ -6,11 +6,13 @@ All trips and zones are made up. Four trips start on Monday 2015-01-05 at
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 from trips_fixture import legacy_row
 
-from tripflow.operators import cleaning, enrich, insights, reports, views, zones
+from tripflow.operators import cleaning, demand, enrich, insights, reports, views, zones
 from tripflow.plans import stages
 from tripflow.plans.monthly import upsert_monthly_analysis
 from tripflow.schema import LEGACY_TRIP_SCHEMA
@@ -55,6 +57,36 @@ def test_zone_reports_leave_out_the_unmatched_zone(trips, lookup):
     assert plain(zones.borough_analysis(trips, lookup)) == [("North", 2, 33.6, 15.0, 3.0), ("South", 1, 6.8, 5.0, 1.0)]
 
 
+def test_demand_breakdowns(spark, trips, lookup):
+    # All trips end in zone 236.
+    places = lookup.union(spark.createDataFrame([(236, "South", "Dock", "Out")], lookup.schema))
+    assert plain(demand.borough_hourly_demand(trips, places)) == [("North", 10, 2, 33.6, 15.0), ("South", 10, 1, 6.8, 5.0)]
+    assert plain(demand.borough_flows(trips, places)) == [("North", "South", 2, 33.6, 15.0, 3.0), ("South", "South", 1, 6.8, 5.0, 1.0)]
+    assert plain(demand.borough_flows(trips, lookup)) == []
+    # A trip without a recorded tip has no tip percentage and doesn't lower the mean.
+    assert plain(demand.service_zone_summary(trips, places)) == [("In", 2, 33.6, 15.0, 3.0, 20.0), ("Out", 1, 6.8, 5.0, 1.0, 20.0)]
+    monday = demand.weekday_hour_demand(trips).collect()
+    assert [(r.pickup_day_num, r.pickup_day_of_week, r.pickup_hour, r.trip_count, r.total_revenue_usd) for r in monday] == [(2, "Monday", 10, 4, 49.21)]
+    # 43.01 dollars over 10 miles and 50 minutes.
+    assert plain(demand.rate_code_fares(trips)) == [(1, 4, 49.21, 4.3, 0.86)]
+
+
+def test_rule_failures_by_month(spark):
+    rows = [(600, 1, 2.0, 10.0, 2.0, 12.8, 1), (0, 1, 2.0, 10.0, 2.0, 12.8, 1), (600, 0, 2.0, 10.0, 2.0, 12.8, 1), (60, 1, 1.67, 10.0, 2.0, 12.8, 1)]
+    raw = to_raw_layout(spark.createDataFrame([legacy_row(i, *row) for i, row in enumerate(rows)], LEGACY_TRIP_SCHEMA))
+    assert plain(cleaning.rule_failures_by_month(raw)) == [
+        (2015, 1, "valid_time", 4, 1), (2015, 1, "valid_passengers", 4, 1), (2015, 1, "valid_distance", 4, 0),
+        (2015, 1, "valid_fare", 4, 0), (2015, 1, "valid_total", 4, 0), (2015, 1, "valid_speed", 2, 1)]
+
+
+def test_late_arrivals_count_the_latest_edition(spark):
+    january, february = dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1)
+    rows = [(january, 1, january)] * 3 + [(january, 2, when) for when in (
+        dt.datetime(2015, 1, 3), dt.datetime(2014, 12, 31, 23), dt.datetime(2014, 12, 22), None)] + [(february, 1, february)]
+    deliveries = spark.createDataFrame(rows, "delivery_month timestamp_ntz, edition long, pickup_datetime timestamp_ntz")
+    assert plain(demand.late_arrivals(deliveries)) == [(january.date(), 4, 2, 50.0, 5.5, 10), (february.date(), 1, 0, 0.0, None, None)]
+
+
 def test_very_large_tips_count_in_full(spark):
     rows = [(600, 1, 2.0, 10.0, 2e14, 12.8, 1), (600, 1, 2.0, 10.0, 2.0, 12.8, 1)]
     row = reports.overall_metrics(featured(spark, rows, [1, 1])).first()

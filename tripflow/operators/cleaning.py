@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions import features as feat
 from ..functions import rules
 from ..functions.rules import DEFAULT, Thresholds
-from ..schema import RAW_COLUMNS
 from .enrich import with_speed
 
 
@@ -44,7 +43,7 @@ def clean_trips(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 
 
 def rule_outcomes(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """Every raw row with ``outcome``: the first rule it fails, or ``keep``.
+    """Every raw row, all columns, with ``outcome``: the first rule it fails, or ``keep``.
 
     The speed rule applies only to rows that pass the five cleaning rules, so
     rows labelled ``keep`` are exactly the featured trips.
@@ -56,7 +55,7 @@ def rule_outcomes(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
         outcome = (F.when(failed, F.lit(name)) if outcome is None
                    else outcome.when(failed, F.lit(name)))
     outcome = outcome.otherwise(F.lit("keep"))
-    return df.select(*[F.col(c) for c in RAW_COLUMNS], outcome.alias("outcome"))
+    return df.select(*[F.col(f"`{c}`") for c in raw.columns if c.lower() != "outcome"], outcome.alias("outcome"))
 
 
 def rule_failure_counts(raw: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:

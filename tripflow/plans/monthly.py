@@ -26,9 +26,9 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, enrich
 from ..operators.reports import MONTHLY_ANALYSIS, finish, merge_aggs, partials
-from ..schema import FEATURED_COLUMNS, FEATURED_TRIP_SCHEMA
+from ..schema import FEATURED_TRIP_SCHEMA
 from ..session import materialize
-from ..sources.trips import qualified, read_trip_table, to_raw_layout, trip_tables
+from ..sources.trips import qualified, read_stored_trips, read_trip_table, to_raw_layout, trip_tables
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,8 @@ def rewrite_featured_months(featured: DataFrame, path: str) -> None:
 
 
 def read_featured_months(spark: SparkSession, path: str) -> DataFrame:
-    """The month-partitioned featured table, in the featured column order."""
-    return spark.read.schema(FEATURED_TRIP_SCHEMA).parquet(path).select(*FEATURED_COLUMNS)
+    """The month-partitioned featured table, in the featured column order; other columns follow."""
+    return read_stored_trips(spark, path, FEATURED_TRIP_SCHEMA)
 
 
 class MonthlyReportStore:

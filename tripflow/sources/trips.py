@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ..schema import RAW_TRIP_SCHEMA, TIMESTAMP_ALIASES
 
@@ -163,6 +164,24 @@ def read_raw_trips(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     return read_layouts(spark, groups)
 
 
+def read_stored_trips(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A trip table that a job wrote: the columns of ``schema``, then all others that any of its files holds.
+
+    Empty if nothing was written yet.
+    """
+    if not trip_tables(spark, path, "*"):
+        return spark.createDataFrame([], schema)
+    known = {name.lower() for name in schema.fieldNames()}
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as err:
+        if "infer schema" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    whole = T.StructType([*schema, *[field for field in stored if field.name.lower() not in known]])
+    return spark.read.schema(whole).parquet(path).select(*[f"`{name}`" for name in whole.fieldNames()])
+
+
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """One trip table (file or folder) as stored, with its own column names and types."""
     return spark.read.parquet(path)

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import cleaning, enrich
 from ..operators.reports import (HOURLY_ANALYSIS, OVERALL_METRICS, Report, finish, partial_aggs,
                                  run_report, with_units)
 from ..schema import CLEAN_TRIP_SCHEMA, FEATURED_TRIP_SCHEMA, TRIP_LAYOUTS
-from ..sources.trips import to_raw_layout, trip_tables
+from ..sources.trips import read_stored_trips, to_raw_layout, trip_tables
 
 
 # Trip files taken in one micro-batch of a layout, by size: a backlog fills the cluster.
@@ -38,26 +37,29 @@ BATCH_BYTES = 64 << 30
 # Published results kept at a time, and the column that says which batch one is from.
 RESULT_SLOTS = 4
 BATCH = "result_batch"
+# A pattern of file names and the files' layout, by name or as a schema.
+Source = tuple[str, str | T.StructType]
 
 
-def raw_trip_stream(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def raw_trip_stream(spark: SparkSession, folder: str, sources: Sequence[Source],
                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
-    """A stream of raw trips in the unified layout.
+    """A stream of raw trips in the unified layout; columns outside it follow.
 
     ``sources`` lists ``(file name pattern, layout)`` pairs, the layout being
-    a key of :data:`tripflow.schema.TRIP_LAYOUTS`.
+    a key of :data:`tripflow.schema.TRIP_LAYOUTS` or the files' own schema.
+    A stream reads only the columns that its layout names.
     """
     streams = []
     for pattern, layout in sources:
         stream = (
-            spark.readStream.schema(TRIP_LAYOUTS[layout])
+            spark.readStream.schema(TRIP_LAYOUTS[layout] if isinstance(layout, str) else layout)
             .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{folder}/{{{pattern}}}")  # braces make a plain name a pattern too, as a stream needs
         )
         streams.append(to_raw_layout(stream))
     out = streams[0]
     for s in streams[1:]:
-        out = out.unionByName(s)
+        out = out.unionByName(s, allowMissingColumns=True)
     return out
 
 
@@ -74,7 +76,7 @@ def _append_to_table(df: DataFrame, table_path: str, checkpoint: str, once: bool
     return writer.start()
 
 
-def stream_clean_trips(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def stream_clean_trips(spark: SparkSession, folder: str, sources: Sequence[Source],
                        table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Clean arriving raw trips and append them to the clean table.
 
@@ -88,7 +90,7 @@ def stream_clean_trips(spark: SparkSession, folder: str, sources: Sequence[tuple
     return query
 
 
-def stream_featured_trips(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def stream_featured_trips(spark: SparkSession, folder: str, sources: Sequence[Source],
                           table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Clean, enrich and speed-filter arriving raw trips; append to the featured table."""
     stream = enrich.featured_trips(cleaning.clean_trips(raw_trip_stream(spark, folder, sources)))
@@ -98,7 +100,7 @@ def stream_featured_trips(spark: SparkSession, folder: str, sources: Sequence[tu
     return query
 
 
-def _running_report(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def _running_report(spark: SparkSession, folder: str, sources: Sequence[Source],
                     report: Report, result_path: str, checkpoint: str, once: bool) -> StreamingQuery:
     featured = enrich.featured_trips(cleaning.clean_trips(raw_trip_stream(spark, folder, sources)))
     keys = list(report.keys)
@@ -118,37 +120,26 @@ def _running_report(spark: SparkSession, folder: str, sources: Sequence[tuple[st
     return query
 
 
-def stream_hourly_demand(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def stream_hourly_demand(spark: SparkSession, folder: str, sources: Sequence[Source],
                          result_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the hourly demand and revenue report current as raw trips arrive."""
     return _running_report(spark, folder, sources, HOURLY_ANALYSIS, result_path, checkpoint, once)
 
 
-def stream_overall_metrics(spark: SparkSession, folder: str, sources: Sequence[tuple[str, str]],
+def stream_overall_metrics(spark: SparkSession, folder: str, sources: Sequence[Source],
                            result_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the one-row overall metrics current as raw trips arrive."""
     return _running_report(spark, folder, sources, OVERALL_METRICS, result_path, checkpoint, once)
 
 
-def _written(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean table a stream appended to; empty before the first batch."""
-    df = _written(spark, path, CLEAN_TRIP_SCHEMA)
-    return spark.createDataFrame([], CLEAN_TRIP_SCHEMA) if df is None else df
+    return read_stored_trips(spark, path, CLEAN_TRIP_SCHEMA)
 
 
 def read_featured_table(spark: SparkSession, path: str) -> DataFrame:
     """The featured table a stream appended to; empty before the first batch."""
-    df = _written(spark, path, FEATURED_TRIP_SCHEMA)
-    return spark.createDataFrame([], FEATURED_TRIP_SCHEMA) if df is None else df
+    return read_stored_trips(spark, path, FEATURED_TRIP_SCHEMA)
 
 
 def read_report(spark: SparkSession, path: str, report: Report) -> DataFrame:
