@@ -313,12 +313,20 @@ def test_search_matches_sorting_all_scores(spark):
     vectors[7:10] = [(7, None), (8, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (9, [float("nan")] * 6)]
     vectors[11] = (11, [float("inf")] * 6)
     frame = spark.createDataFrame([*vectors, vectors[20]], "vec_id long, embedding array<double>")
-    usable = {i: np.floor(64 * np.array(v)).astype(int) for i, v in vectors if i not in (7, 8, 9, 11)}
-    want = {q: sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:5] for q in usable if q % 20 == 0}
-    found = {}
-    for r in vector_search.top_matches(vector_search.quantize(frame), F.col("vec_id") % 20 == 0, 5).orderBy("query_id", "rank").collect():
-        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
-    assert found == want
+    usable = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v in [*vectors, vectors[20]] if i not in (7, 8, 9, 11)]
+    want = []
+    for row, (q, own) in enumerate(usable):
+        if q % 20 == 0:
+            best = sorted((-int(own @ v), i) for other, (i, v) in enumerate(usable) if other != row)[:5]
+            want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    found = vector_search.top_matches(vector_search.quantize(frame), F.col("vec_id") % 20 == 0, 5).collect()
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_search_tells_rows_that_share_an_id_apart(spark):
+    frame = spark.createDataFrame([(0, [1]), (0, [3]), (0, [3]), (1, [2])], "vec_id long, vector array<long>")
+    found = vector_search.top_matches(frame, F.col("vec_id") == 0, 2).collect()
+    assert sorted(map(tuple, found)) == sorted([(0, 1, 0, 3), (0, 2, 0, 3), *[(0, 1, 0, 9), (0, 2, 1, 6)] * 2])
 
 
 def vocabulary_of(seed):
