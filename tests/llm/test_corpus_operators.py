@@ -251,6 +251,21 @@ def test_languages_of_held_out_texts(spark):
     assert found[905].rejected and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_clusters_add_up_every_training_text(spark):
+    """Invented texts, more than fit one portion, in two languages of different size."""
+    rng = random.Random(8)
+    made = [("".join(rng.choices("abcde " if i % 9 else "vwxyz ", k=30)), "aa" if i % 9 else "zz") for i in range(3000)]
+    model = language_id.fit_languages(spark.createDataFrame(made, "text string, lang string"))
+    texts = np.array([text for text, _ in made], object)
+    vectors = language_id.weighted(language_id.trigram_counts(texts.tolist()), model.idf)
+    for lang in ("aa", "zz"):
+        own = vectors[[l == lang for _, l in made]]
+        centroids = model.centroids[model.languages == lang]
+        closest = (own @ centroids.T).argmax(axis=1)
+        means = language_id.scaled(np.stack([own[closest == i].sum(axis=0) for i in range(len(centroids))]))
+        assert len(centroids) == 4 and ((means * centroids).sum(axis=1) > 0.97).all()
+
+
 def test_unknown_languages_are_rejected_at_any_length(spark):
     """An invented language to learn, and texts of random letters of the same and other scripts."""
     rng = random.Random(12)
