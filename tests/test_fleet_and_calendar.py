@@ -223,6 +223,12 @@ def test_fares_are_expected_from_earlier_trips_alone(spark):
     assert nothing.count() == 600 and nothing.where("expected_fare <> 0 OR expected_fare IS NULL").isEmpty()
 
 
+def test_trips_are_not_dealt_out_by_rate_code(spark, sf001):
+    found = fares.estimate_fares(catalog.featured(spark, sf001), catalog.FORECAST_START, catalog.FORECAST_END)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_expected_fares_beat_the_usual_fare(spark, sf001):
     trips = catalog.featured(spark, sf001)
     errors = fares.fare_errors(catalog.estimate_fares(spark, sf001), trips, catalog.FORECAST_START).first()

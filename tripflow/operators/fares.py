@@ -52,7 +52,8 @@ def _priced(trips: DataFrame, fares: DataFrame) -> DataFrame:
     terms = {name: F.coalesce(F.col(f"own.{name}"), F.lit(general[name] if general else 0.0)) for name in ("base", "mile", "minute")}
     own = fares.where("NOT every").select(F.col("RatecodeID").alias("code"), F.struct("base", "mile", "minute").alias("own"))
     price = terms["base"] + terms["mile"] * F.col(X) + terms["minute"] * F.col(Z)
-    found = trips.join(own, F.col("RatecodeID").eqNullSafe(F.col("code")), "left")
+    # Nearly all trips have one rate code: dealt out by code, one task would read them all.
+    found = trips.join(F.broadcast(own), F.col("RatecodeID").eqNullSafe(F.col("code")), "left")
     return found.withColumn("expected_fare", F.round(F.greatest(price, F.lit(0.0)), 2)).drop("code", "own")
 
 
