@@ -114,3 +114,9 @@ def test_streams_before_any_file_arrives(spark, scratch):
 
 def test_monthly_store_before_any_file(spark, scratch):
     assert MonthlyReportStore(spark, scratch).report().count() == 0
+
+
+def test_months_have_few_files_however_many_tasks_hold_them(spark, sf0001, scratch):
+    rewrite_featured_months(catalog.featured(spark, sf0001).repartition(12), scratch)
+    months = glob.glob(f"{scratch}/pickup_year=*/pickup_month=*")
+    assert months and all(len(glob.glob(f"{month}/*.parquet")) == 1 for month in months)

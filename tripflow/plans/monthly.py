@@ -45,10 +45,10 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def rewrite_featured_months(featured: DataFrame, path: str) -> None:
     """Replace the stored months present in ``featured``; other months stay as they are.
 
-    Spark sorts each task's rows by month before writing, so a task keeps one
-    file open at a time however many months it holds.
+    Rows are brought together by month first, in parts of bounded size. So a month
+    has few files, and what a task sorts doesn't grow with the trips.
     """
-    _dynamic_overwrite(featured, path, MONTH_KEYS)
+    _dynamic_overwrite(featured.hint("rebalance", *map(F.col, MONTH_KEYS)), path, MONTH_KEYS)
 
 
 def read_featured_months(spark: SparkSession, path: str) -> DataFrame:
