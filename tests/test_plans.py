@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tripflow import catalog
 from tripflow.operators import reports as rep
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Plans show the scans, not tables that other tests have cached."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
