@@ -364,10 +364,14 @@ def in_slices(words, counts, cuts):
 
 
 def all_counts(words, so_far):
-    sizes = np.array([len(w) + 1 for w in words])
-    found = np.zeros((9, sizes.sum(), 2))
-    inner, found[:, inner] = so_far.counts(np.arange(len(words)), sizes)
-    return found
+    """For each byte of each word; the bytes that a word shares with the one before have that one's counts."""
+    new, found, last = so_far.counts(slice(None)).transpose(0, 2, 1)[:, :, :2], [], np.zeros((9, 0, 2))
+    for i, w in enumerate(words):
+        own = new[:, so_far.word == i]
+        last = np.concatenate([last[:, :len(w) + 1 - own.shape[1]], own], axis=1)
+        assert last.shape[1] == len(w) + 1
+        found.append(last)
+    return np.concatenate(found, axis=1)
 
 
 def test_slices_know_how_often_every_beginning_was_seen():
@@ -411,8 +415,42 @@ def taught_model(words, counts):
     seen = np.zeros((2, context_mixing.SLOTS), "int64")
     context_mixing.count_bits(words, seen)
     (_, so_far), = in_slices(words, counts, [])
-    found = all_counts(words, so_far)
-    return context_mixing.learn(seen, words, counts[:, 1].astype(float), found.sum(axis=2), found[:, :, 1])
+    teacher = context_mixing.Teacher(seen)
+    for _ in range(2):
+        teacher.learn(teacher.lessons(words, counts, so_far))
+    return teacher.model()
+
+
+def test_the_mixer_never_overshoots():
+    """Where all went the same way, a full Newton step would throw the weights far off."""
+    teacher = context_mixing.Teacher(np.zeros((2, context_mixing.SLOTS)))
+    x, bit = np.full((context_mixing.INPUTS, 2), 4, "float32"), np.array([1, 0])
+    for _ in range(3):
+        sums = np.zeros((context_mixing.GATES, context_mixing.LESSON))
+        teacher._add(sums, x, np.zeros(2, "int64"), bit, np.array([1e6, 1e6]))
+        teacher.learn(sums)
+        assert abs(teacher.weights[:, 0]).max() < 1
+
+
+def test_bit_counts_match_counting_each_word():
+    words, _ = vocabulary_of(6)
+    seen, want = np.zeros((2, 2, context_mixing.SLOTS), "int64")
+    context_mixing.count_bits(words, seen)
+    for slots, bit in context_mixing.bits(words):
+        np.add.at(want, (bit, slots), 1)
+    assert (seen == want).all()
+
+
+def test_every_occurrence_of_every_word_teaches_the_mixer(spark):
+    """Invented words, more than a few thousand, so that leaving any out shows."""
+    rng = random.Random(3)
+    made = [" ".join(f"{rng.randrange(40_000):x}" for _ in range(3000)) for _ in range(10)]
+    docs = spark.createDataFrame([(t, "ab"[i % 2], True) for i, t in enumerate(made)], "text string, grp string, training boolean")
+    slices = lm_scoring.count_words(docs, ["a", "b"], False, 4).withColumn("slice", F.spark_partition_id())
+    edges = spark.sparkContext.broadcast(lm_scoring._edges(slices, 2))
+    teacher = context_mixing.Teacher(np.zeros((2, context_mixing.SLOTS)))
+    taught = lm_scoring.lessons(slices, edges, teacher)[:, -2 * context_mixing.STEPS:].sum()
+    assert taught == 8 * sum(len(t) + 2 for t in made)
 
 
 def test_word_probabilities_match_a_plain_mixer():
