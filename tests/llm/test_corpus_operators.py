@@ -185,6 +185,24 @@ def test_piecewise_ids_equal_those_of_the_whole_text(name, special):
     assert [x.tolist() for x in np.split(ids, ends[:-1])] == [whole_ids(name, t, 7, special) for t in texts]
 
 
+def test_words_are_remembered_up_to_the_given_number():
+    few, many = (tokens.PieceEncoder(tokenizer("byte_bpe_50k.json"), most_pieces=n) for n in (3, 100))
+    for text in ("a b c d", "e f g h", "a b c d"):
+        for encoder in (few, many):
+            assert encoder.encode([text], 7)[0].tolist() == whole_ids("byte_bpe_50k.json", text, 7)
+    assert (len(few.known), len(many.known)) == (4, 8)
+
+
+def test_token_files_encode_each_word_once(monkeypatch):
+    """The words are made up: more than packing remembers, in two portions of text."""
+    learnt = []
+    monkeypatch.setattr(tokens.PieceEncoder, "_learn", lambda self, pieces, learn=tokens.PieceEncoder._learn: (learnt.append(len(pieces)), learn(self, pieces)))
+    text = "".join(f" {i:x}" for i in range(tokens.MOST_PIECES + 1))
+    encoder = tokens.PieceEncoder(tokenizer("byte_bpe_50k.json"), most_pieces=token_files.MOST_PIECES)
+    first, again = encoder.encode([text], 0)[0], encoder.encode([text], 0)[0]
+    assert learnt == [tokens.MOST_PIECES + 1] and (first == again).all()
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(4)
     for ids in (np.zeros(0, int), np.zeros(700, int), rng.integers(0, 2**32, 999), rng.integers(0, 50_000, 5000),

@@ -26,6 +26,8 @@ RUN = 256
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4])
 WIDTHS = 60 // COUNTS
 ESCAPE = (1 << int(WIDTHS[-1])) - 1
+#: Pieces of text a worker remembers, about 220 MB: new ones take most of the time.
+MOST_PIECES = 1_200_000
 
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -114,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
             for portion in in_portions(texts):
-                ids, ends = encoder(tokenizer, special).encode(texts[portion], end_id)
+                ids, ends = encoder(tokenizer, special, MOST_PIECES).encode(texts[portion], end_id)
                 words, firsts, escaped = encode_block(ids)
                 yield pd.DataFrame({
                     "part": [part], "start": [start], "n_ids": [len(ids)], "doc_ids": [names[portion]],
